@@ -16,7 +16,7 @@ from tallyhouse.scope import REPORTING_PERIOD, Scope
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.files import is_complete
 from tallyhouse.sources.raw import read_updates
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.scratch import new_folder, scratch_block
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import open_tables
 
@@ -56,10 +56,11 @@ def refresh_monthly_revenue(
     scope: Scope = REPORTING_PERIOD,
 ) -> DataFrame:
     """Store the monthly mart, then replace just the months that the change feed touches."""
-    tables = open_tables(spark, data_dir, reused=[ORDERS])
     mart = MonthlyMart(spark, f"{output_dir or new_folder(spark, 'mart')}/monthly_mart", scope)
-    mart.start(tables)
-    mart.refresh(tables, read_updates(spark, data_dir))
+    with scratch_block(spark):
+        tables = open_tables(spark, data_dir, reused=MonthlyMart.INPUT_COLUMNS)
+        mart.start(tables)
+        mart.refresh(tables, read_updates(spark, data_dir))
     return with_doubles(mart.read())
 
 

@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import model
 from tallyhouse.changes.feed import latest_updates
 from tallyhouse.functions.orders import order_month
-from tallyhouse.model import BIGINT, BOOLEAN, MONEY_TOTAL, ORDERS, TIME, TableSet, schema_of
+from tallyhouse.model import BIGINT, ORDERS, PERSON, PURCHASED, TIME, TableSet, schema_of
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.sales.marts import monthly_revenue
 from tallyhouse.scope import REPORTING_PERIOD, Scope
@@ -88,15 +89,21 @@ class OrderStore:
 class MonthlyMart:
     """The stored monthly revenue mart, in which months are replaced one by one."""
 
+    INPUT_COLUMNS = {
+        ORDERS: ("order_id", "customer_id", "order_status", PURCHASED),
+        model.CUSTOMERS: ("customer_id", PERSON),
+        model.ITEMS: ("order_id", "price", "freight_value"),
+    }
+
     def __init__(self, spark: SparkSession, folder: str, scope: Scope = REPORTING_PERIOD):
         schema = schema_of(
             {
                 "order_month": TIME,
                 "total_orders": BIGINT,
                 "total_customers": BIGINT,
-                "total_revenue": MONEY_TOTAL,
-                "avg_item_value": MONEY_TOTAL,
-                "refreshed": BOOLEAN,
+                "total_revenue": model.MONEY_TOTAL,
+                "avg_item_value": model.MONEY_TOTAL,
+                "refreshed": model.BOOLEAN,
             }
         )
         self.table = KeyedTable(spark, folder, schema, ["order_month"])
@@ -112,13 +119,14 @@ class MonthlyMart:
 
         An update can move an order's purchase time, so it touches the month before and after.
         """
-        latest = materialize(latest_updates(updates).select(ORDERS.columns))
-        replaced = tables[ORDERS].join(latest, "order_id", "left_semi")
+        orders = tables[ORDERS].select(*self.INPUT_COLUMNS[ORDERS])
+        latest = materialize(latest_updates(updates).select(orders.columns))
+        replaced = orders.join(latest, "order_id", "left_semi")
         touched = materialize(
             replaced.union(latest).select(order_month().alias("order_month")).distinct()
         )
 
-        merged = tables[ORDERS].join(latest, "order_id", "left_anti").union(latest)
+        merged = orders.join(latest, "order_id", "left_anti").union(latest)
         affected = spread_join(
             merged.withColumn("order_month", order_month()),
             touched,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -15,9 +16,13 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run the steps side by side, wait for all of them, and raise the first failure, if any."""
+    """Run the steps side by side, wait for all of them, and raise the first failure, if any.
+
+    Each step inherits the caller's job group, scheduler pool and scratch block.
+    """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [step.result() for step in running]
 
 

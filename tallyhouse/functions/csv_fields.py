@@ -18,7 +18,6 @@ MISSING_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 _WHOLE_NUMBER = r"\A-?\d++(?:\.0++)?\z"
-_NUMBER_BELOW_10_POW_15 = r"\A-?0*\d{1,15}(?:\.\d++)?\z"
 
 
 def split_record(record: Column) -> Column:
@@ -46,7 +45,7 @@ def parse_field(field: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.IntegralType):
         return F.when(field.rlike(_WHOLE_NUMBER), F.substring_index(field, ".", 1).try_cast(kind))
     if isinstance(kind, T.DecimalType):
-        return F.when(field.rlike(_NUMBER_BELOW_10_POW_15), field.try_cast(kind))
+        return F.when(field.rlike(_NUMBER), field.try_cast(kind))
     if isinstance(kind, T.TimestampNTZType):
         return parse_time(field)
     return field if isinstance(kind, T.StringType) else field.try_cast(kind)

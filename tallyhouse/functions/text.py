@@ -13,7 +13,10 @@ _DIGEST_LENGTH = 64
 
 def strip(text: Column | str) -> Column:
     """The text without outer white space. Null stays null and blank text becomes empty."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming by a character set is slow, and most texts have visible ASCII at both ends.
+    is_tidy = (text >= "!") & (text <= "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def tidy_lower(text: Column | str) -> Column:

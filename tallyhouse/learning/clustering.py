@@ -103,7 +103,9 @@ def _grid_centres(people: DataFrame, point: Sequence[Column], count: int, seed:
         .sortWithinPartitions("cell")
         .select(array_to_vector(F.col("cell")).alias("features"), "count")
     )
-    fitted = KMeans(k=count, seed=seed, weightCol="count", maxIter=50, tol=0.05).fit(cells)
+    # The default solver fails when there are fewer cells than clusters.
+    k_means = KMeans(k=count, seed=seed, weightCol="count", maxIter=50, tol=0.05, solver="row")
+    fitted = k_means.fit(cells)
     return [(centre / CELLS_PER_DEVIATION).tolist() for centre in fitted.clusterCenters()]
 
 
@@ -122,11 +124,12 @@ def fit_clusters(metrics: DataFrame, count: int = 5, seed: int = 0) -> Clusterin
             .collect()
         )
         centres = [row.centre for row in clusters]
-        divisible = [(centre, [low, high]) for _, centre, low, high in clusters if low != high]
-        if len(centres) < count and divisible:
-            # Two distinct members of one cluster take its place.
-            centre, members = divisible[0]
-            anchors = [other for other in centres if other != centre] + members
+        mixed = [(low, high) for _, _, low, high in clusters if low != high]
+        if len(centres) < count and mixed:
+            # A member of a mixed cluster, as far as can be from all centres, starts a new one.
+            members = (member for extremes in mixed for member in extremes)
+            loner = max(members, key=lambda member: min(math.dist(member, c) for c in centres))
+            anchors = [*centres, loner]
             continue
         strays = F.avg((_nearest(point, centres) != cluster).cast("int"))
         if len(centres) == len(anchors) and people.agg(strays).first()[0] <= SETTLED_SHARE:

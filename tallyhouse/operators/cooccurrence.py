@@ -9,7 +9,7 @@ own yields no pairs at all, and neither does a member that was bought once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import spread_join
@@ -26,51 +26,48 @@ def repeated_pairs(contents: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
     number of baskets, `baskets_a` and `baskets_b`.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    members = materialize(
+    members = (
         spread_join(contents, sizes, "basket")
         .groupBy("member")
         .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))
         .where(F.col("baskets") > 1)
     )
     remaining = spread_join(contents, members, "member").where("basket != largest.basket")
-    pairs = _meetings(materialize(remaining.select("basket", "member")), tile_size)
-    for side in ("a", "b"):
-        of_side = members.toDF(*(f"{name}_{side}" for name in members.columns))
-        pairs = spread_join(pairs, of_side, f"member_{side}")
 
     # Only the smaller of the two baskets that were set aside can hold both members.
     a_is_smaller = F.col("largest_a") <= F.col("largest_b")
-    to_check = pairs.withColumns(
-        {
-            "basket": F.least("largest_a", "largest_b")["basket"],
-            "member": F.when(a_is_smaller, F.col("member_b")).otherwise(F.col("member_a")),
-        }
+    to_look_up = [
+        F.least("largest_a", "largest_b")["basket"].alias("basket"),
+        F.when(a_is_smaller, F.col("member_b")).otherwise(F.col("member_a")).alias("member"),
+    ]
+    candidates = (
+        _meetings(materialize(remaining), tile_size)
+        .groupBy("member_a", "member_b", "baskets_a", "baskets_b", *to_look_up)
+        .agg(F.count("*").alias("meetings"))
     )
     present = contents.withColumn("present", F.lit(1))
-    shared = F.col("meetings") + F.coalesce("present", F.lit(0))
+    shared = F.col("meetings") + F.zeroifnull("present")
     return (
-        spread_join(to_check, present, ["basket", "member"], "left")
+        spread_join(candidates, present, ["basket", "member"], "left")
         .select("member_a", "member_b", shared.alias("shared"), "baskets_a", "baskets_b")
         .where(F.col("shared") > 1)
     )
 
 
-def _meetings(contents: DataFrame, tile_size: int) -> DataFrame:
-    """How often each two members meet in the given remains of baskets."""
+def _meetings(remaining: DataFrame, tile_size: int) -> DataFrame:
+    """A row each time that two members meet in what remains of a basket."""
     tile_counts = (
-        contents.groupBy("basket")
+        remaining.groupBy("basket")
         .count()
         .where(F.col("count") > 1)
         .select("basket", F.ceil(F.col("count") / tile_size).alias("tiles"))
     )
-    tiled = spread_join(contents, tile_counts, "basket")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    own_tile = F.pmod(F.xxhash64("member"), F.col("tiles"))
-    visitors = tiled.select("basket", every_tile.alias("tile"), F.col("member").alias("member_a"))
-    hosts = tiled.select("basket", own_tile.alias("tile"), F.col("member").alias("member_b"))
-    return (
-        spread_join(visitors, hosts, ["basket", "tile"])
-        .where(F.col("member_a") < F.col("member_b"))
-        .groupBy("member_a", "member_b")
-        .agg(F.count("*").alias("meetings"))
-    )
+    tiled = spread_join(remaining, tile_counts, "basket")
+
+    def side(suffix: str, tile: Column) -> DataFrame:
+        own = [F.col(name).alias(name + suffix) for name in ("member", "baskets", "largest")]
+        return tiled.select("basket", tile.alias("tile"), *own)
+
+    visitors = side("_a", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    hosts = side("_b", F.pmod(F.xxhash64("member"), F.col("tiles")))
+    return spread_join(visitors, hosts, ["basket", "tile"]).where("member_a < member_b")

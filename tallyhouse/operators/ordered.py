@@ -2,12 +2,13 @@
 
 A window sends a whole group to one task. These operators cut the sorted rows into slices of
 about equal size instead, apply the window inside each slice, and then correct it with a summary
-of the group's other slices. A group has at most one summary row per slice.
+of the group's other slices. Only a group that a cut runs through needs correcting, so there are at
+most two corrections per cut, however many rows and groups there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,6 +33,20 @@ def _sum_before(value: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(_before(window)), F.lit(0))
 
 
+def _with_corrections(
+    sliced: DataFrame, summaries: DataFrame, group: Sequence[str], corrections: Mapping[str, Column]
+) -> DataFrame:
+    """Attach windows over the per-slice `summaries`; they are null for a group in one slice."""
+    slice_count = F.count("*").over(Window.partitionBy(*group))
+    at_cuts = (
+        summaries.withColumns({**corrections, "_slice_count": slice_count})
+        .where(F.col("_slice_count") > 1)
+        .select(*group, _SLICE, *corrections)
+    )
+    # Bounded by twice the number of shuffle partitions.
+    return spread_join(sliced, F.broadcast(at_cuts), [*group, _SLICE], "left", match_nulls=True)
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
 ) -> DataFrame:
@@ -40,21 +55,18 @@ def running_totals(
     `order` must tell the rows of a group apart. With no `group`, the table is one group.
     """
     sliced = _slices(rows, group, order)
-    whole_group = Window.partitionBy(*group)
-    offsets = (
-        sliced.groupBy(*group, _SLICE)
-        .agg(*(F.sum(name).alias(name) for name in weights))
-        .select(
-            *group,
-            _SLICE,
-            *(_sum_before(w, whole_group.orderBy(_SLICE)).alias(f"{w}_before") for w in weights),
-            *(F.sum(w).over(whole_group).alias(f"{w}_total") for w in weights),
-        )
-    )
-    within_slice = Window.partitionBy(*group, _SLICE).orderBy(*order)
-    return spread_join(sliced, offsets, [*group, _SLICE], match_nulls=True).withColumns(
-        {f"{w}_before": F.col(f"{w}_before") + _sum_before(w, within_slice) for w in weights}
-    )
+    summaries = sliced.groupBy(*group, _SLICE).agg(*(F.sum(name).alias(name) for name in weights))
+    in_group, in_slice = Window.partitionBy(*group), Window.partitionBy(*group, _SLICE)
+    by_slice, by_row = in_group.orderBy(_SLICE), in_slice.orderBy(*order)
+    corrections, totals = {}, {}
+    for name in weights:
+        earlier, elsewhere = f"_{name}_earlier", f"_{name}_elsewhere"
+        corrections[earlier] = _sum_before(name, by_slice)
+        corrections[elsewhere] = F.sum(name).over(in_group) - F.col(name)
+        totals[f"{name}_before"] = F.zeroifnull(earlier) + _sum_before(name, by_row)
+        totals[f"{name}_total"] = F.zeroifnull(elsewhere) + F.sum(name).over(in_slice)
+    corrected = _with_corrections(sliced, summaries, group, corrections).withColumns(totals)
+    return corrected.select(*rows.columns, *totals)
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], measure: str, name: str) -> DataFrame:
@@ -67,17 +79,16 @@ def with_rank(rows: DataFrame, group: Sequence[str], measure: str, name: str) ->
 
 
 def medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Each group's `row_count` and the exact median of each column, which must not hold nulls."""
-    values = F.posexplode(F.array(*columns)).alias("_column", "_value")
-    levels = (
-        rows.select(*group, values)
-        .groupBy(*group, "_column", "_value")
-        .agg(F.count("*").alias("_rows"))
+    """Each group's `row_count` and each column's exact median, for distinct rows without nulls."""
+    values = rows.select(
+        *group,
+        *columns,
+        F.posexplode(F.array(*columns)).alias("_column", "_value"),
+        F.lit(1).alias("_rows"),
     )
-    placed = running_totals(levels, [*group, "_column"], ["_value"], ["_rows"])
-    # One level spans the middle of an odd group; in an even group, two may meet there.
-    before = F.col("_rows_before")
-    middle = placed.where(F.col("_rows_total").between(2 * before, 2 * (before + F.col("_rows"))))
+    placed = running_totals(values, [*group, "_column"], ["_value", *columns], ["_rows"])
+    # One row lies at the middle of an odd group, and two lie half a step from that of an even one.
+    middle = placed.where(F.abs(2 * F.col("_rows_before") + 1 - F.col("_rows_total")) <= 1)
     return middle.groupBy(*group).agg(
         F.max("_rows_total").alias("row_count"),
         *(
@@ -105,37 +116,32 @@ def runs(
         .withColumn("_no", F.row_number().over(within_slice))
         .withColumn("_end", F.lead(time).over(within_slice))
     )
+    summaries = starts.groupBy(*group, _SLICE).agg(
+        F.count("*").alias("_runs"),
+        F.min_by(boxed, "_no").alias("_first"),
+        F.max_by(boxed, "_no").alias("_last"),
+        F.min(time).alias("_first_start"),
+        F.min("_end").alias("_second_start"),
+    )
 
     # A slice's first run is not new if it carries on the last run of the slice before it.
     forward = Window.partitionBy(*group).orderBy(_SLICE)
     backward = Window.partitionBy(*group).orderBy(F.desc(_SLICE))
-    carried_on = F.col("_carried_on")
-    first_new_start = F.when(carried_on, F.col("_second_start")).otherwise(F.col("_first_start"))
-    seams = (
-        starts.groupBy(*group, _SLICE)
-        .agg(
-            F.count("*").alias("_runs"),
-            F.min_by(boxed, "_no").alias("_first"),
-            F.max_by(boxed, "_no").alias("_last"),
-            F.min(time).alias("_first_start"),
-            F.min("_end").alias("_second_start"),
-        )
-        .withColumn("_carried_on", F.col("_first").eqNullSafe(F.lag("_last").over(forward)))
-        .select(
-            *group,
-            _SLICE,
-            carried_on,
-            _sum_before(F.col("_runs") - carried_on.cast("int"), forward).alias("_runs_before"),
-            F.min(first_new_start).over(_before(backward)).alias("_next_start"),
-        )
-    )
-    number = F.col("_no") - carried_on.cast("int")
+    carries_on = F.col("_first").eqNullSafe(F.lag("_last").over(forward))
+    summaries = summaries.withColumn("_carried", carries_on.cast("int"))
+    carried = F.zeroifnull("_carried")
+    first_new_start = F.when(carried > 0, F.col("_second_start")).otherwise(F.col("_first_start"))
+    corrections = {
+        "_carried": carried,
+        "_runs_before": _sum_before(F.col("_runs") - carried, forward),
+        "_next_start": F.min(first_new_start).over(_before(backward)),
+    }
     return (
-        spread_join(starts, seams, [*group, _SLICE], match_nulls=True)
-        .where(number > 0)
+        _with_corrections(starts, summaries, group, corrections)
+        .where(F.col("_no") > carried)
         .select(
             *group,
-            (F.col("_runs_before") + number).alias("run_no"),
+            (F.zeroifnull("_runs_before") + F.col("_no") - carried).alias("run_no"),
             value,
             F.col(time).alias("run_start"),
             F.coalesce("_end", "_next_start").alias("run_end"),

@@ -26,6 +26,11 @@ def constant_rows(spark: SparkSession, lines: Iterable[Line]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(_as_array(lines)))
 
 
+def as_count(count: int) -> Column:
+    """A constant with the type of Spark's own counts."""
+    return F.lit(count).cast("bigint")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same columns."""
     return reduce(DataFrame.unionByName, parts)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse import model
 from tallyhouse.concurrency import map_together, run_together
 from tallyhouse.customers import rfm
-from tallyhouse.model import TableSet
-from tallyhouse.operators.reports import Line, constant_rows
+from tallyhouse.model import DELIVERED, ESTIMATED, PERSON, PURCHASED, TableSet
+from tallyhouse.operators.reports import Line, as_count, constant_rows
 from tallyhouse.sales import marts, reports
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 from tallyhouse.sources.csv_files import read_export, write_csv
@@ -39,7 +39,15 @@ REPORTS = {
 }
 
 # What the marts and the reports read.
-REPORTED_TABLES = tuple(t for t in model.TABLES if t not in (model.GEOLOCATION, model.PAYMENTS))
+REPORTED_COLUMNS = {
+    model.CUSTOMERS: ("customer_id", PERSON, "customer_city", "customer_state"),
+    model.SELLERS: ("seller_id", "seller_city", "seller_state"),
+    model.PRODUCTS: ("product_id", "product_category_name"),
+    model.TRANSLATION: ("product_category_name", "product_category_name_english"),
+    model.ORDERS: ("order_id", "customer_id", "order_status", PURCHASED, DELIVERED, ESTIMATED),
+    model.ITEMS: (*model.ITEMS.key, "product_id", "seller_id", "price", "freight_value"),
+    model.REVIEWS: ("order_id", "review_score"),
+}
 
 # The exports whose revenue is not in a column named total_revenue.
 _REVENUE_COLUMNS = {"orders_fact": "total_value", "rfm_segments": "monetary"}
@@ -77,7 +85,7 @@ def manifest(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFram
         row_count, revenue = written.agg(F.count("*"), F.sum(amount)).first()
         return {
             "export_name": name,
-            "row_count": F.lit(row_count).cast("bigint"),
+            "row_count": as_count(row_count),
             "revenue": F.lit(revenue).cast("double"),
         }
 
@@ -101,7 +109,7 @@ def export_reports(spark: SparkSession, tables: TableSet, folder: str) -> DataFr
     return constant_rows(
         spark,
         (
-            {"report_name": name, "report_no": number, "row_count": F.lit(size).cast("bigint")}
+            {"report_name": name, "report_no": number, "row_count": as_count(size)}
             for number, (name, size) in enumerate(sizes, start=1)
         ),
     )

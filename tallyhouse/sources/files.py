@@ -5,18 +5,20 @@ from __future__ import annotations
 import hashlib
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _DONE_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's FileSystem and Path for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -40,7 +42,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(child.getPath().getName() for child in system.listStatus(location))
@@ -48,7 +50,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of the files at or under a path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     listing = system.listFiles(location, True)
     entries = []
     while listing.hasNext():
@@ -59,14 +61,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, replacing its earlier content."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(bytearray(text.encode()))
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a short text file; None if it is absent."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     with closing(system.open(location)) as stream:

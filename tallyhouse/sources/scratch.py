@@ -5,12 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("scratch_block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,9 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
                 raise RuntimeError(
                     f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
                 )
-            folder = tempfile.mkdtemp(prefix="tallyhouse-")
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+            folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -41,9 +46,26 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, for several readers, as a Parquet table in the shared folder.
 
     Each reader then scans only the columns it needs, the planner sees the table's true size, and
-    a lost executor costs no recomputation.
+    a lost executor costs no recomputation. The table lasts to the end of the surrounding
+    `scratch_block` or, outside any, of the application.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    spark, block = rows.sparkSession, _block_folder.get()
+    path = f"{block}/{uuid.uuid4().hex}" if block else new_folder(spark, "scratch")
     rows.write.parquet(path, partitionBy=partition_by)
+    if not block:
+        system, location = locate(spark, path)
+        system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Gather the tables materialized in a block in a new folder, and remove it afterwards."""
+    folder = new_folder(spark, "scratch")
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        system, location = locate(spark, folder)
+        system.delete(location, True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,11 +21,12 @@ def landing_stream(
 def backfill_stream(history: DataFrame, folder: str, batches: int) -> DataFrame:
     """A table at rest as a stream of several batches, to bring a new view up to date.
 
-    The rows are dealt evenly into files in `folder`, each about the size of one scan task. A
-    folder that was filled before is kept, so that the view's checkpoint stays valid.
+    The rows are copied to `folder` without a shuffle. A folder that was filled before is kept, so
+    that the view's checkpoint stays valid.
     """
     spark = history.sparkSession
-    files_per_batch = max(history.rdd.getNumPartitions() // batches, 1)
     if not files.is_complete(spark, folder):
-        files.replacing_writer(history.repartition(batches * files_per_batch)).parquet(folder)
-    return landing_stream(spark, folder, history.schema, files_per_batch)
+        rows_per_batch = math.ceil(history.count() / batches)
+        files.replacing_writer(history).option("maxRecordsPerFile", rows_per_batch).parquet(folder)
+    file_count = sum(name.endswith(".parquet") for name in files.child_names(spark, folder))
+    return landing_stream(spark, folder, history.schema, math.ceil(file_count / batches))

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cleaning.rules import clean
 from tallyhouse.concurrency import map_together
-from tallyhouse.model import REVIEWS, Table, TableSet
+from tallyhouse.model import Table, TableSet
 from tallyhouse.sources.raw import open_raw
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def open_tables(spark: SparkSession, folder: str, reused: Sequence[Table] = ()) -> TableSet:
+def open_tables(
+    spark: SparkSession, folder: str, reused: Mapping[Table, Sequence[str]] | None = None
+) -> TableSet:
     """The tables of a loaded warehouse as they are, or raw tables cleaned as they are read.
 
-    Raw tables listed in `reused` are cleaned once, right away, for a job that reads them several
-    times; of reused reviews, only the order and the score are kept.
+    A job that reads some tables several times lists the columns it needs of them in `reused`; raw
+    ones are then cleaned once, right away, and stored with just those columns.
 
     Cleaning has to see every copy of a key before any filter applies. On a large data set, load
     the warehouse once and analyse that: its scans take the status and period filters directly.
@@ -26,12 +28,11 @@ def open_tables(spark: SparkSession, folder: str, reused: Sequence[Table] = ())
     warehouse = Warehouse(spark, folder)
     if warehouse.exists():
         return warehouse.tables()
+    reused = reused or {}
 
     def prepare(table: Table, raw: DataFrame) -> DataFrame:
         rows = clean(table, raw)
-        if table not in reused:
-            return rows
-        return materialize(rows.select("order_id", "review_score") if table is REVIEWS else rows)
+        return materialize(rows.select(*reused[table])) if table in reused else rows
 
     tables = open_raw(spark, folder).map(prepare)
     map_together(spark, tables.__getitem__, reused)
