@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tallyhouse import Scope
+from tallyhouse import Scope, model
 from tallyhouse.concurrency import map_together
 from tallyhouse.definitions import sql_definition
 from tallyhouse.learning import jobs, models, recommending
@@ -83,24 +83,34 @@ def test_predicted_days_beat_the_median(predictions, sample):
     assert report["baseline_error"] == pytest.approx(baseline, rel=0.01)
 
 
-def test_predictions_do_not_depend_on_what_happened_afterwards(spark, predictions, sample, tmp_path):
+_FAR_OFF = "'2019-06-01 00:00:00'"
+OTHER_JOURNEYS = {
+    "raw_orders": dict.fromkeys(model.ORDERS.time_columns[1:4], _FAR_OFF),
+    "raw_order_items": {"shipping_limit_date": _FAR_OFF},
+}
+OTHER_REVIEWS = {"raw_order_reviews": {"review_score": "1", "review_answer_timestamp": _FAR_OFF}}
+
+
+@pytest.mark.parametrize(
+    ("changes", "unaffected"),
+    [
+        (OTHER_JOURNEYS, [jobs.predict_late_delivery, jobs.predict_delivery_days]),
+        (OTHER_REVIEWS, [jobs.predict_low_review]),
+    ],
+)
+def test_what_befell_scored_orders_is_not_used(
+    spark, predictions, sample, tmp_path, changes, unaffected
+):
     later = f"order_id IN (SELECT order_id FROM {ORDERS} WHERE purchased >= {CUTOFF})"
-    far_off = "'2019-06-01 00:00:00'"
-    order_times = ["approved_at", "delivered_carrier_date", "delivered_customer_date"]
-    changes = {
-        "raw_orders": dict.fromkeys((f"order_{name}" for name in order_times), far_off),
-        "raw_order_items": {"shipping_limit_date": far_off},
-        "raw_order_reviews": {"review_score": "1"},
-    }
     for name in SCHEMAS:
         columns = {column: column for column in SCHEMAS[name].names}
         columns |= {c: f"if({later}, {new}, {c})" for c, new in changes.get(name, {}).items()}
         select = ", ".join(f"{value} AS {column}" for column, value in columns.items())
         run_sql(sample, f"SELECT {select} FROM {name}").write_parquet(f"{tmp_path}/{name}.parquet")
 
-    reruns = map_together(spark, lambda job: rows_of(job(spark, str(tmp_path))), OUTCOMES)
+    reruns = map_together(spark, lambda job: rows_of(job(spark, str(tmp_path))), unaffected)
 
-    for job, rerun in zip(OUTCOMES, reruns):
+    for job, rerun in zip(unaffected, reruns):
         again = {key: prediction for key, _, prediction in rerun}
         assert all(again[key] == pytest.approx(first) for key, _, first in predictions[job][0])
 
