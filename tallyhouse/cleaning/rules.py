@@ -1,14 +1,13 @@
-"""How each raw table is cleaned.
+"""How the raw tables are cleaned.
 
-Screening a table standardises its values, collapses the copies of a key into the first of them,
-and gives every remaining row a verdict. `clean` keeps the accepted rows; staging also stores the
-rejected ones and reports on both.
+A table's values are standardised, the copies of a key collapse into the first of them, and what
+remains is judged; a later copy never takes a rejected row's place. `clean` gives the accepted
+rows. `screen` also keeps the rejected ones and the counts, for the quarantine and the reports.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +17,9 @@ from tallyhouse import model
 from tallyhouse.functions.orders import item_value
 from tallyhouse.functions.text import stand_in, tidy_lower, tidy_upper
 from tallyhouse.functions.times import parse_time
-from tallyhouse.model import DELIVERED, LINE_NO, PURCHASED, Table
+from tallyhouse.model import DELIVERED, ITEMS, LINE_NO, ORDERS, PURCHASED, REVIEWS, Table
 from tallyhouse.operators.dedup import keep_first
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.reports import stack
 from tallyhouse.operators.screening import REASON, accepted, first_fault
 
 # How many raw rows a screened row stands for.
@@ -28,152 +27,111 @@ COPIES = "copies"
 # Whether an order's delivery time was removed for lying before its purchase.
 DELIVERY_BLANKED = "delivery_blanked"
 
-COMMENTS = ("review_comment_title", "review_comment_message")
+_COMMENTS = ("review_comment_title", "review_comment_message")
 
 
-def _parse_times(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumns({name: parse_time(F.col(name)) for name in table.time_columns})
+def _category(name: str) -> Column:
+    return F.coalesce(tidy_lower(name), F.lit(model.UNKNOWN_CATEGORY))
 
 
-def _one_per_key(
-    rows: DataFrame, table: Table, faults: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Keep each key's first row and judge only that: a later copy never takes its place."""
-    keyless = reduce(operator.or_, map(F.isnull, table.key))
-    firsts = keep_first(rows.where(~keyless), table.key, LINE_NO, F.count("*").alias(COPIES))
-    return firsts.withColumn(REASON, first_fault(faults or {})).unionByName(
-        rows.where(keyless).withColumns({COPIES: F.lit(1), REASON: F.lit("null_key")})
-    )
-
-
-def _tidy_place(rows: DataFrame, owner: str) -> DataFrame:
-    city, state = f"{owner}_city", f"{owner}_state"
-    return rows.withColumns({city: tidy_lower(city), state: tidy_upper(state)})
-
-
-def screen_customers(raw: DataFrame) -> DataFrame:
-    """Lower-case cities, upper-case states, one row per customer id. A person may have many."""
-    return _one_per_key(_tidy_place(raw, "customer"), model.CUSTOMERS)
-
-
-def screen_sellers(raw: DataFrame) -> DataFrame:
-    """Lower-case cities, upper-case states, one row per seller."""
-    return _one_per_key(_tidy_place(raw, "seller"), model.SELLERS)
+def _empty_if_null(name: str) -> Column:
+    return F.coalesce(name, F.lit(""))
 
 
-def screen_products(raw: DataFrame) -> DataFrame:
-    """Lower-case categories, 'unknown' for a null one. Missing attributes stay missing."""
-    category = F.coalesce(tidy_lower("product_category_name"), F.lit(model.UNKNOWN_CATEGORY))
-    return _one_per_key(raw.withColumn("product_category_name", category), model.PRODUCTS)
-
-
-def screen_translation(raw: DataFrame) -> DataFrame:
-    """Standardise the native name like a product's category; reject later rows for a name."""
-    name = "product_category_name"
-    rows = raw.withColumn(name, tidy_lower(name))
-    firsts = rows.groupBy(name).agg(F.min(LINE_NO).alias("first_line"))
-    faults = {"null_key": F.isnull(name), "duplicate_key": F.col(LINE_NO) > F.col("first_line")}
-    return (
-        spread_join(rows, firsts, name, "left")
-        .withColumns({COPIES: F.lit(1), REASON: first_fault(faults)})
-        .drop("first_line")
-    )
-
-
-def screen_geolocation(raw: DataFrame) -> DataFrame:
-    """Standardise cities and upper-case states, untrimmed. Every point stays."""
-    return raw.withColumns(
-        {
-            "geolocation_city": tidy_lower("geolocation_city"),
-            "geolocation_state": F.upper("geolocation_state"),
-            COPIES: F.lit(1),
-            REASON: first_fault({}),
-        }
-    )
+# What becomes of each text column. Times are parsed, and all other columns pass through.
+_TEXT_RULES = {
+    model.CUSTOMERS: {"customer_city": tidy_lower, "customer_state": tidy_upper},
+    model.SELLERS: {"seller_city": tidy_lower, "seller_state": tidy_upper},
+    model.PRODUCTS: {"product_category_name": _category},
+    model.TRANSLATION: {"product_category_name": tidy_lower},
+    model.GEOLOCATION: {"geolocation_city": tidy_lower, "geolocation_state": F.upper},
+    model.REVIEWS: dict.fromkeys(_COMMENTS, _empty_if_null),
+}
 
 
 def repair_orders(orders: DataFrame) -> DataFrame:
-    """Standardise the status of typed orders and blank a delivery that precedes the purchase."""
+    """Standardise the status of typed orders, and blank a delivery that precedes the purchase."""
+    too_early = (F.col(DELIVERED) < F.col(PURCHASED)).eqNullSafe(True)
     return orders.withColumns(
         {
             "order_status": tidy_lower("order_status"),
-            DELIVERED: F.when(~_delivered_too_early(), F.col(DELIVERED)),
+            DELIVERED: F.when(~too_early, F.col(DELIVERED)),
+            DELIVERY_BLANKED: too_early,
         }
     )
 
 
-def _delivered_too_early() -> Column:
-    return (F.col(DELIVERED) < F.col(PURCHASED)).eqNullSafe(True)
-
-
-def screen_orders(raw: DataFrame) -> DataFrame:
-    """Parse the times, repair status and delivery, one row per order."""
-    typed = _parse_times(raw, model.ORDERS).withColumn(DELIVERY_BLANKED, _delivered_too_early())
-    return _one_per_key(repair_orders(typed), model.ORDERS)
+def standardise(table: Table, raw: DataFrame) -> DataFrame:
+    """Every raw row with its texts tidied and its times parsed. Also works on a stream."""
+    texts = {name: rule(name) for name, rule in _TEXT_RULES.get(table, {}).items()}
+    times = {name: parse_time(F.col(name)) for name in table.time_columns}
+    rows = raw.withColumns(texts | times)
+    return repair_orders(rows) if table is ORDERS else rows
 
 
-def screen_items(raw: DataFrame) -> DataFrame:
-    """One row per item, with its total. A negative amount rejects it; zero and null pass."""
-    faults = {"negative_amount": (F.col("price") < 0) | (F.col("freight_value") < 0)}
-    screened = _one_per_key(_parse_times(raw, model.ITEMS), model.ITEMS, faults)
-    return screened.withColumn("total_item_value", item_value())
+def verdict(table: Table) -> Column:
+    """Why a standardised row's values are rejected; null if they are not."""
+    if table is ITEMS:
+        return first_fault({"negative_amount": F.least("price", "freight_value") < 0})
+    if table is REVIEWS:
+        in_range = F.col("review_score").between(model.LOWEST_SCORE, model.HIGHEST_SCORE)
+        return first_fault(
+            {"invalid_score": ~in_range.eqNullSafe(True), "null_order_id": F.isnull("order_id")}
+        )
+    return first_fault({})
 
 
-def screen_payments(raw: DataFrame) -> DataFrame:
-    """One row per payment, untouched."""
-    return _one_per_key(raw, model.PAYMENTS)
+def review_identity() -> list[Column]:
+    """What standardised reviews share if they are exact repeats. Long comments count by digest."""
+    plain = [F.col(name) for name in REVIEWS.columns if name not in _COMMENTS]
+    return [*plain, *(stand_in(F.col(name)).alias(f"{name}_key") for name in _COMMENTS)]
 
 
-def judge_reviews(raw: DataFrame) -> DataFrame:
-    """Parse times, fill comments and give each review its verdict. Also works on a stream."""
-    in_range = F.col("review_score").between(model.LOWEST_SCORE, model.HIGHEST_SCORE)
-    faults = {"invalid_score": ~in_range.eqNullSafe(True), "null_order_id": F.isnull("order_id")}
-    typed = _parse_times(raw, model.REVIEWS).fillna("", COMMENTS)
-    return typed.withColumn(REASON, first_fault(faults))
+def _has_key(table: Table) -> Column:
+    return reduce(operator.and_, map(F.isnotnull, table.key))
 
 
-def review_identity() -> list[Column]:
-    """What two judged reviews share if they are exact repeats. Long comments count by digest."""
-    plain = [F.col(name) for name in model.REVIEWS.columns if name not in COMMENTS]
-    return [*plain, *(stand_in(F.col(name)).alias(f"{name}_key") for name in COMMENTS)]
+def first_copies(table: Table, raw: DataFrame) -> DataFrame:
+    """The standardised first row of each whole key, with its number of copies.
 
+    Reviews have no key, so only their exact repeats collapse. An analysis that reads just their
+    scores shuffles the comments' digests, never the comments. Geolocation points all stay.
+    """
+    rows, copies = standardise(table, raw), F.count("*").alias(COPIES)
+    if table.key:
+        return keep_first(rows.where(_has_key(table)), table.key, LINE_NO, copies)
+    if table is REVIEWS:
+        comments = [F.first(name).alias(name) for name in _COMMENTS]
+        return rows.groupBy(review_identity()).agg(*comments, copies).select(*rows.columns, COPIES)
+    return rows.withColumn(COPIES, F.lit(1))
 
-def screen_reviews(raw: DataFrame) -> DataFrame:
-    """Remove exact repeats only: a review id is no key, and an order may have several reviews.
 
-    An analysis that reads only scores shuffles the comments' digests, never the comments.
-    """
-    return (
-        judge_reviews(raw)
-        .groupBy(*review_identity(), REASON)
-        .agg(*(F.first(name).alias(name) for name in COMMENTS), F.count("*").alias(COPIES))
-        .select(*model.REVIEWS.columns, COPIES, REASON)
-    )
+def _cleaned_columns(table: Table) -> list[Column | str]:
+    total = [item_value().alias("total_item_value")] if table is ITEMS else []
+    return [*table.columns, *total]
 
 
-_SCREENS: dict[Table, Callable[[DataFrame], DataFrame]] = {
-    model.CUSTOMERS: screen_customers,
-    model.SELLERS: screen_sellers,
-    model.PRODUCTS: screen_products,
-    model.TRANSLATION: screen_translation,
-    model.GEOLOCATION: screen_geolocation,
-    model.ORDERS: screen_orders,
-    model.ITEMS: screen_items,
-    model.PAYMENTS: screen_payments,
-    model.REVIEWS: screen_reviews,
-}
+def clean(table: Table, raw: DataFrame) -> DataFrame:
+    """The cleaned table. Nothing is computed or written until the result is used."""
+    return first_copies(table, raw).where(verdict(table).isNull()).select(_cleaned_columns(table))
 
 
 def screen(table: Table, raw: DataFrame) -> DataFrame:
-    """The table's standardised rows, each with its number of copies and its verdict."""
-    return _SCREENS[table](raw)
+    """The table's accepted and rejected rows, each with its number of copies and its verdict."""
 
+    def reject(rows: DataFrame, reason: str) -> DataFrame:
+        return standardise(table, rows).withColumns({COPIES: F.lit(1), REASON: F.lit(reason)})
 
-def cleaned_rows(screened: DataFrame) -> DataFrame:
-    """The accepted rows of a screened table, without the bookkeeping columns."""
-    return accepted(screened).drop(LINE_NO, COPIES, DELIVERY_BLANKED)
+    judged = first_copies(table, raw).withColumn(REASON, verdict(table))
+    if table is model.TRANSLATION:
+        # A second English name for a category is a conflict to look into, not a mere repeat.
+        later = raw.where(_has_key(table)).join(judged, LINE_NO, "left_anti")
+        judged = stack([judged.withColumn(COPIES, F.lit(1)), reject(later, "duplicate_key")])
+    if table.key:
+        judged = stack([judged, reject(raw.where(~_has_key(table)), "null_key")])
+    return judged
 
 
-def clean(table: Table, raw: DataFrame) -> DataFrame:
-    """The cleaned table. Nothing is computed or written until the result is used."""
-    return cleaned_rows(screen(table, raw))
+def cleaned_rows(table: Table, screened: DataFrame) -> DataFrame:
+    """What `clean` gives, taken from the screened table."""
+    return accepted(screened).select(_cleaned_columns(table))

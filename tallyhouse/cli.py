@@ -44,9 +44,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--end", type=day, help="the day after the last one, or 'any'")
             command.set_defaults(**asdict(parameter.default))
         elif name in _OPTIONS:
-            required = parameter.default is parameter.empty
-            flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, required=required, default=parameter.default, **_OPTIONS[name])
+            command.add_argument(
+                "--" + name.replace("_", "-"),
+                required=parameter.default is parameter.empty,
+                default=parameter.default,
+                **_OPTIONS[name],
+            )
     command.add_argument("--save", metavar="DIR", help="write the result to DIR/<job> as CSV")
     command.add_argument("--show", type=int, default=20, help="rows of the result to print")
 
@@ -55,8 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description="Marketplace analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser

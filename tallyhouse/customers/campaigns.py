@@ -18,7 +18,7 @@ from tallyhouse.sources.scratch import materialize
 
 
 def winback_targets(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
-    """Valuable people who have lapsed, with their latest state and the category they spent most on."""
+    """Valuable people who have lapsed, with their latest state and favourite category."""
     values = materialize(rfm.order_values(tables, scope, "customer_state"))
     latest_state = F.max_by("customer_state", F.struct(PURCHASED, "order_id"))
     targets = (

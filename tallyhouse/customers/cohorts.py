@@ -42,12 +42,13 @@ def assign_cohorts(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFra
 def cohort_counts(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
     """The people who bought in each cohort and month. A month without any has no row."""
     # A person's set of months is bounded by the calendar, however many orders they place.
-    months = F.collect_set(order_month()).alias("months")
-    active = (
+    people = (
         with_person(scope.orders(tables), tables)
         .groupBy(PERSON)
-        .agg(months)
-        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("order_month"))
+        .agg(F.collect_set(order_month()).alias("months"))
+    )
+    active = people.select(
+        F.array_min("months").alias("cohort_month"), F.explode("months").alias("order_month")
     )
     return _with_index(active).groupBy(*_CELL).agg(F.count("*").alias("customers"))
 

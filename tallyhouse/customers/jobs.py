@@ -184,7 +184,7 @@ def approx_customer_reach(
     output_dir: str | None = None,
     scope: Scope = REPORTING_PERIOD,
 ) -> DataFrame:
-    """Store a sketch of the buyers of each month and state, and estimate every roll-up from them."""
+    """Store sketches of the buyers per month and state, and estimate every roll-up from them."""
     path = f"{output_dir or new_folder(spark, 'reach')}/reach_summaries"
     summaries = reach.reach_summaries(open_tables(spark, data_dir), scope)
     replacing_writer(summaries).parquet(path)

@@ -15,7 +15,7 @@ MISSING_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes, commas and line breaks.
 # Possessive repeats keep matching linear and off the call stack, however long a comment is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 _NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 _WHOLE_NUMBER = r"\A-?\d++(?:\.0++)?\z"
 
@@ -31,8 +31,13 @@ def split_record(record: Column) -> Column:
         unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, unquote))
+    def unquote_if_whole(fields: Column) -> Column:
+        # The search stops at broken quoting, and the fields then fall short of the record.
+        return F.when(F.array_join(fields, ",") == record, F.transform(fields, unquote))
+
+    found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    # Passing the fields through a one-element array has the search run only once.
+    return F.transform(F.array(found), unquote_if_whole)[0]
 
 
 def null_if_missing(field: Column, missing_words: Sequence[str] = MISSING_WORDS) -> Column:

@@ -77,7 +77,7 @@ def fit_probability(examples: Examples) -> PipelineModel:
 
 
 def fit_duration(examples: Examples) -> PipelineModel:
-    """Regression on a duration's logarithm, which aims at the median and so at a small mean error."""
+    """Regression on a duration's logarithm, which aims at the median despite a long tail."""
     return _fit(examples, "gaussian", f"log1p({examples.label})", "greatest(expm1(fitted), 0)")
 
 

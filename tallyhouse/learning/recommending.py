@@ -50,7 +50,7 @@ def purchases(tables: TableSet, scope: Scope, cutoff: date) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recommender:
-    """Who owns what, and each product's `place` and `share` on its shelves (null: the catalogue)."""
+    """Who owns what, and each product's `place` and `share` per shelf (null: the catalogue)."""
 
     owned: DataFrame
     shelves: DataFrame

@@ -18,7 +18,7 @@ from tallyhouse.sources.scratch import materialize
 
 
 def zip_locations(geolocation: DataFrame) -> DataFrame:
-    """One position per zip prefix: the medians of its distinct points, which outliers barely move."""
+    """One position per zip prefix: the medians of its distinct points, robust to outliers."""
     points = (
         geolocation.select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
         .toDF("zip_code_prefix", "lat", "lng")

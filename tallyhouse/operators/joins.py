@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+
+def _hash(columns: Iterable[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast("string") for name in columns))
 
 
 def spread_join(
@@ -25,13 +28,9 @@ def spread_join(
     Joining on the key's hash as well matches the same rows but gives the join its own shuffles.
     No broadcast is forced: Spark chooses one when it finds a side below its size threshold.
     """
-    key = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*(F.col(name).cast("string") for name in key))
-    left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
-    if not match_nulls:
-        return left.join(right, [_KEY_HASH, *key], how).drop(_KEY_HASH)
-
-    twins = {name: f"_right_{name}" for name in (_KEY_HASH, *key)}
-    same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
-    return joined.drop(_KEY_HASH, *twins.values())
+    twins = {name: f"_right_{name}" for name in ([on] if isinstance(on, str) else on)}
+    equal = F.equal_null if match_nulls else operator.eq
+    same_hash = _hash(twins) == _hash(twins.values())
+    same_key = [equal(F.col(name), F.col(twin)) for name, twin in twins.items()]
+    joined = left.join(right.withColumnsRenamed(twins), [same_hash, *same_key], how)
+    return joined.drop(*twins.values())

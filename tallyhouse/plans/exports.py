@@ -46,7 +46,7 @@ REPORTED_COLUMNS = {
     model.TRANSLATION: ("product_category_name", "product_category_name_english"),
     model.ORDERS: ("order_id", "customer_id", "order_status", PURCHASED, DELIVERED, ESTIMATED),
     model.ITEMS: (*model.ITEMS.key, "product_id", "seller_id", "price", "freight_value"),
-    model.REVIEWS: ("order_id", "review_score"),
+    model.REVIEWS: ("review_id", "order_id", "review_score"),
 }
 
 # The exports whose revenue is not in a column named total_revenue.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import model
-from tallyhouse.cleaning.rules import judge_reviews, review_identity
+from tallyhouse.cleaning.rules import review_identity, standardise
 from tallyhouse.functions.times import parse_time
 from tallyhouse.model import Table, TableSet
 from tallyhouse.operators.reports import Line, report_rows, stack
@@ -65,5 +65,6 @@ def audit_all_repeats(raw: TableSet) -> DataFrame:
         table: audit_repeats(raw[table], table.key, table.columns[len(table.key) :])
         for table in (model.CUSTOMERS, model.SELLERS, model.PRODUCTS, model.ORDERS, model.ITEMS)
     }
-    audits[model.REVIEWS] = audit_repeats(judge_reviews(raw[model.REVIEWS]), review_identity())
+    reviews = standardise(model.REVIEWS, raw[model.REVIEWS])
+    audits[model.REVIEWS] = audit_repeats(reviews, review_identity())
     return stack(_named(table, audit) for table, audit in audits.items())

@@ -53,8 +53,8 @@ class Warehouse:
 
     def register(self, database: str) -> None:
         """List the tables in a database of the session's catalog, for SQL clients."""
-        place = {"database": database, "folder": self.folder}
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder", place)
+        create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder"
+        self.spark.sql(create, {"database": database, "folder": self.folder})
         for table in TABLES:
             name = f"{database}.{table.name}"
             if self.spark.catalog.tableExists(name):

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.cleaning.rules import judge_reviews, repair_orders, review_identity
+from tallyhouse.cleaning.rules import repair_orders, review_identity, standardise, verdict
 from tallyhouse.functions.numbers import rounded_percent
 from tallyhouse.functions.orders import is_late, is_low_score
 from tallyhouse.functions.times import month_start
 from tallyhouse.model import BIGINT, BOOLEAN, DELIVERED, INTEGER, REVIEWS, TEXT, TIME, schema_of
-from tallyhouse.operators.screening import accepted, rejected
+from tallyhouse.operators.screening import REASON, accepted, rejected
 from tallyhouse.sources.files import replacing_writer
 from tallyhouse.streaming.view import KeyedView, StreamView
 
@@ -20,6 +20,10 @@ MATCH_DAYS = 14
 _ANSWERED = "review_answer_timestamp"
 
 
+def _judged(raw_reviews: DataFrame) -> DataFrame:
+    return standardise(REVIEWS, raw_reviews).withColumn(REASON, verdict(REVIEWS))
+
+
 def _unseen_reviews(judged: DataFrame) -> DataFrame:
     """Each accepted review the first time it comes. The state holds no long comment."""
     identified = accepted(judged).withColumn("identity", F.struct(*review_identity()))
@@ -33,7 +37,7 @@ class ReviewScores(KeyedView):
     values = {"review_count": BIGINT}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = judge_reviews(stream)
+        judged = _judged(stream)
         return _unseen_reviews(judged).unionByName(rejected(judged), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -91,7 +95,7 @@ class DeliveryReviews(StreamView):
             .withColumn("fortnight", reach)
         )
         reviews = (
-            _unseen_reviews(judge_reviews(raw_reviews).dropna(subset=_ANSWERED))
+            _unseen_reviews(_judged(raw_reviews).dropna(subset=_ANSWERED))
             .select("order_id", "review_id", "review_score", _ANSWERED)
             .withColumn("fortnight", fortnight(_ANSWERED))
         )

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyhouse import model
-from tallyhouse.cleaning.rules import screen
+from tallyhouse.cleaning.rules import first_copies, verdict
 from tallyhouse.concurrency import map_together
 from tallyhouse.customers import rfm
 from tallyhouse.enrichment import item_totals
 from tallyhouse.functions.orders import order_month
 from tallyhouse.model import BIGINT, LINE_NO, MONEY_TOTAL, PERSON, PURCHASED, TEXT, TIME
 from tallyhouse.operators.joins import spread_join
-from tallyhouse.operators.screening import REASON
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.scratch import materialize
@@ -38,16 +37,11 @@ class Ledger:
     ):
         types = {name: source.types[name] for name in source.key} | {LINE_NO: BIGINT}
         types |= dict.fromkeys(["entry", "replaced"], model.schema_of(entry))
-        self.source = source
         self.table = KeyedTable(spark, f"{folder}/ledger", model.schema_of(types), source.key)
 
-    def first_copies(self, batch: DataFrame) -> DataFrame:
-        """The batch's own first copy of each key, standardised and with its verdict."""
-        return screen(self.source, batch).dropna(subset=list(self.source.key))
-
     def post(self, number: int, batch: DataFrame, entries: DataFrame) -> DataFrame:
-        """Store the batch's entries that beat the stored ones; return them with those `replaced`."""
-        key = list(self.source.key)
+        """Store and return the entries that beat the stored ones, each with what it `replaced`."""
+        key = list(self.table.key)
         stored = self.table.lookup(batch, before=number).select(
             *key, F.col(LINE_NO).alias("stored_line"), F.col("entry").alias("replaced")
         )
@@ -75,8 +69,8 @@ class SellerRevenue(KeyedView):
         self.orders = materialize(scope.orders(tables).select("order_id", month, in_scope))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        items = spread_join(self.ledger.first_copies(batch), self.orders, "order_id", "left")
-        counts = F.col("in_scope") & F.isnull(REASON) & F.isnotnull("seller_id")
+        items = spread_join(first_copies(model.ITEMS, batch), self.orders, "order_id", "left")
+        counts = F.col("in_scope") & verdict(model.ITEMS).isNull() & F.isnotnull("seller_id")
         entries = items.withColumn("entry", F.when(counts, F.struct(*self.key, "price")))
 
         signed = F.explode(F.create_map(F.lit(1), "entry", F.lit(-1), "replaced"))
@@ -126,7 +120,7 @@ class CustomerMetrics(KeyedView):
         self.customers, self.item_totals = map_together(spark, materialize, at_rest)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        orders = self.ledger.first_copies(batch).join(self.item_totals, "order_id", "left")
+        orders = first_copies(model.ORDERS, batch).join(self.item_totals, "order_id", "left")
         is_sale = F.col("is_known") & F.isnotnull("item_count") & F.isnotnull(PURCHASED)
         entries = spread_join(orders, self.customers, "customer_id", "left").withColumn(
             "entry", F.when(is_sale & self.scope.covers(), F.struct(*self._ENTRY))

@@ -15,8 +15,8 @@ ORDER_COUNT = 420
 LONG_ID = "x" * 41
 
 _ODD_IDS = [None, LONG_ID, "stray"]
-_STATES = ["QA", "QA", " qa\n", "VE", " ve", "KD", "QAX", " ", "NA", None]
-_CITIES = ["Vila Ré", "\t VILA RÉ ", 'a,"b"', "line\r\nbreak", "\x1fport ", "", None]
+_STATES = ["QA", "QA", " qa\n", "VE", "\u00a0ve", "KD", "QAX", " ", "NA", None]
+_CITIES = ["Vila Ré", "\t VILA RÉ\u2003", 'a,"b"', "line\r\nbreak", "\x1fport ", "", None]
 _CATEGORIES = ["livros", " LIVROS\t", "jogos", "sons", "raro", " ", None]
 _STATUSES = ["delivered"] * 12 + [" Delivered\n", "shipped", "CANCELED", " ", None]
 _BAD_TIMES = ["2017-02-30 10:00:00", "2018-05-17", "soon", " 2017-03-01 10:00:00", "", None]

@@ -19,10 +19,11 @@ def shop_with_updates(folder, *updates):
 
 
 def test_new_orders_are_appended_cleaned_and_only_once(spark, tmp_path):
+    impossible = {PURCHASED: "2018-09-02", DELIVERED: "2018-09-01"}
     data = shop_with_updates(
         tmp_path / "data",
         {"order_id": "o1", "order_status": "canceled"},
-        {"order_id": "n1", "order_status": " Shipped", PURCHASED: "2018-09-02", DELIVERED: "2018-09-01"},
+        {"order_id": "n1", "order_status": " Shipped", **impossible},
         {"order_id": "n2", "customer_id": "ghost"},
     )
     out = str(tmp_path / "out")
@@ -30,10 +31,8 @@ def test_new_orders_are_appended_cleaned_and_only_once(spark, tmp_path):
     wanted = [*expected(data, "clean_orders"), added]
 
     jobs.append_new_orders(spark, data, out)
-    refused = spark.read.parquet(f"{out}/quarantine/new_orders")
-    assert_rows(
-        rows_of(refused, "order_id", "outcome"), [("o1", "duplicate_key"), ("n2", "unknown_customer")]
-    )
+    refused = rows_of(spark.read.parquet(f"{out}/quarantine/new_orders"), "order_id", "outcome")
+    assert dict(refused) == {"o1": "duplicate_key", "n2": "unknown_customer"}
     assert_rows(rows_of(Warehouse(spark, out).read(model.ORDERS)), wanted)
 
     assert jobs.append_new_orders(spark, data, out).where("outcome = 'appended'").isEmpty()
@@ -68,8 +67,8 @@ def test_a_merge_stopped_midway_is_finished_by_a_rerun(spark, messy, tmp_path):
 
 
 def test_only_touched_months_are_replaced_and_an_emptied_one_goes(spark, tmp_path):
-    moved = {"order_id": "o2", "customer_id": "c2", "order_status": "delivered", PURCHASED: "2017-03-01"}
-    data = shop_with_updates(tmp_path / "data", moved)
+    moved = {"order_id": "o2", "customer_id": "c2", "order_status": "delivered"}
+    data = shop_with_updates(tmp_path / "data", {**moved, PURCHASED: "2017-03-01"})
 
     for _ in range(2):
         mart = jobs.refresh_monthly_revenue(spark, data, str(tmp_path / "out"))

@@ -1,4 +1,4 @@
-"""What the cleaning jobs keep, reject, write and report. The dirty rows are made up for the tests."""
+"""What cleaning keeps, rejects, writes and reports. The dirty rows are made up for the tests."""
 
 from datetime import datetime
 from decimal import Decimal
@@ -30,7 +30,7 @@ def test_only_the_first_copy_of_an_item_is_judged(spark, tmp_path):
 
     cleaned = jobs.clean_order_items(spark, data, str(out))
 
-    assert_rows(rows_of(cleaned, "order_id", "total_item_value"), [("a", 6.0), ("c", 1.0), ("d", None)])
+    assert_rows(rows_of(cleaned, "order_id", "total_item_value"), [("a", 6), ("c", 1), ("d", None)])
     quarantine = spark.read.parquet(str(out / "quarantine" / "order_items"))
     assert_rows(
         rows_of(quarantine, "line_no", "reject_reason"),

@@ -39,7 +39,8 @@ def metrics_with(spark, amounts):
 
 
 def test_retention_of_a_large_cohort_with_few_returns(spark, tmp_path):
-    visits = [(person, 1) for person in range(718)] + [(0, 2), (1, 2), (1, 2), (2, 3), (3, 3), (0, 4)]
+    returns = [(0, 2), (1, 2), (1, 2), (2, 3), (3, 3), (0, 4)]
+    visits = [(person, 1) for person in range(718)] + returns
     data = write_data(
         tmp_path,
         raw_customers=[{"customer_id": f"c{p}", PERSON: f"u{p}"} for p in range(718)],
@@ -117,7 +118,8 @@ def test_identities_follow_whole_chains(spark, request, data):
 
 def test_approximate_edges_are_close_to_the_true_quintiles(spark, sample):
     people = jobs.approx_rfm_segments(spark, sample).collect()
-    assert_rows([row[:4] for row in people], [(p, *m) for p, _, *m in expected(sample, "rfm_metrics")])
+    exact = [(person, *metrics) for person, _, *metrics in expected(sample, "rfm_metrics")]
+    assert_rows([row[:4] for row in people], exact)
 
     last = len(people) - 1
     for buckets in (
@@ -135,7 +137,8 @@ def test_approximate_edges_are_close_to_the_true_quintiles(spark, sample):
 def test_reach_is_estimated_closely_from_the_stored_summaries(spark, sample, tmp_path):
     exact = run_sql(
         sample,
-        f"""SELECT ['month_state', 'month', 'state', 'all'][grouping(order_month, customer_state) + 1],
+        f"""SELECT ['month_state', 'month', 'state', 'all']
+                       [grouping(order_month, customer_state) + 1],
                    order_month, customer_state, count(*), count(DISTINCT {PERSON})
             FROM ({sql_definition("person_orders")})
             GROUP BY CUBE (order_month, customer_state)""",

@@ -24,7 +24,7 @@ def assert_maps(spark, expression, cases):
 
 
 def test_strip_removes_what_python_does(spark):
-    marks = [*map(chr, range(0x3100)), "﻿"]
+    marks = [*map(chr, range(0x3100)), "\ufeff"]
     texts = [shape.format(mark) for mark in marks for shape in ("{0}a b", "a b{0}", "{0}{0}")]
     assert_maps(spark, text.strip, {given: given.strip() for given in texts} | {None: None, "": ""})
 

@@ -208,7 +208,7 @@ class TestRecommendations:
             wanted += [(person, n, name, -value) for n, (value, name) in enumerate(best, start=1)]
 
         history = scattered.createDataFrame(
-            [(person, name, (seller[name],)) for person, basket in owned.items() for name in basket],
+            [(person, name, (seller[name],)) for person in owned for name in owned[person]],
             f"{PERSON} string, product_id string, last_sale struct<seller_id: string>",
         )
         assert_rows(rows_of(recommending.Recommender.fit(history).recommend(5)), wanted)

@@ -43,7 +43,7 @@ def test_a_hot_key_is_split_when_joined_to_a_deduplicated_table(scattered, how,
     scattered.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
     facts = scattered.range(30_000, numPartitions=6).select(key, F.md5(F.bin("id")).alias("load"))
-    table = keep_first(scattered.range(30_000).select("id", F.col("id").alias("key")), ["key"], "id")
+    table = keep_first(scattered.range(30_000).withColumn("key", F.col("id")), ["key"], "id")
 
     total = spread_join(facts, table, "key", how).agg(F.count("*"), F.max("load"), F.max("id"))
 

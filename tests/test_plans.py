@@ -134,7 +134,7 @@ def _doubles(table):
 
 
 class TestExports:
-    def test_marts_replace_earlier_ones_and_keep_their_order(self, scattered, shop, messy, tmp_path):
+    def test_marts_replace_earlier_ones_and_stay_sorted(self, scattered, shop, messy, tmp_path):
         for data in (shop, messy):
             jobs.export_dashboard_marts(scattered, data, str(tmp_path))
         assert len(list((tmp_path / "orders_fact").glob("part-*"))) > 1
@@ -215,7 +215,8 @@ class TestRefresh:
         manifest, written = refresh()
         assert manifest == SHOP_MANIFEST
         assert {area for area, _ in written} == {"warehouse", "exports", "progress"}
-        assert rows_of(spark.read.parquet(str(out / "unreadable/sellers")), "seller_id") == [("s9",)]
+        unreadable = spark.read.parquet(str(out / "unreadable/sellers"))
+        assert rows_of(unreadable, "seller_id") == [("s9",)]
         assert len(csv_rows(out / "profile")) == sum(len(table.columns) for table in model.TABLES)
 
         (out / "exports/kpi_summary/_SUCCESS").unlink()

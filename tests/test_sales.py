@@ -63,7 +63,8 @@ def test_merging_reviews_makes_every_mart_agree_on_revenue(spark, shop):
         (4, 3, 506, 126.5, 3.25, 75, 66.67)
     ]
     for job in (jobs.revenue_by_category, jobs.delivery_review_summary):
-        assert sum(row.total_revenue for row in job(spark, shop, merge_reviews=True).collect()) == 506
+        mart = job(spark, shop, merge_reviews=True)
+        assert sum(row.total_revenue for row in mart.collect()) == 506
 
 
 def test_status_period_and_list_length_are_parameters(spark, shop):

@@ -27,11 +27,12 @@ AWKWARD_TEXTS = [None, "", " ", " a ", "NA", 'a,"b"', '"', "a\r\nb", "\r", "\\",
 def test_an_export_reads_back_unchanged(spark, tmp_path):
     time, money = datetime(2017, 1, 2, 1, 0, 0), Decimal("-9999999999999999.99")
     rows = [(text, time, money, 1e-9) for text in AWKWARD_TEXTS] + [(None,) * 4]
-    frame = spark.createDataFrame(rows, "text string, time timestamp_ntz, x decimal(18,2), y double")
-    csv_files.write_csv(frame, str(tmp_path))
+    schema = "text string, time timestamp_ntz, money decimal(18,2), ratio double"
+    frame, path = spark.createDataFrame(rows, schema), str(tmp_path)
+    csv_files.write_csv(frame, path)
 
-    assert_rows(rows_of(csv_files.read_export(spark, str(tmp_path), frame.schema)), rows)
-    declared = csv_files.read_declared_csv(spark, str(tmp_path), frame.schema, csv_files.LOSSLESS_CSV)
+    assert_rows(rows_of(csv_files.read_export(spark, path, frame.schema)), rows)
+    declared = csv_files.read_declared_csv(spark, path, frame.schema, csv_files.LOSSLESS_CSV)
     assert_rows(rows_of(declared), [(*row, None, None) for row in rows])
     assert [row["text"] for row in csv_rows(tmp_path)] == [row[0] or "" for row in rows]
     assert csv_rows(tmp_path)[0]["time"] == "2017-01-02 01:00:00"
