@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.enrichment import item_totals, with_person, with_reviews
@@ -27,6 +27,11 @@ def _with_index(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cohort_index", calendar_months("cohort_month", "order_month") + 1)
 
 
+def _final_index(scope: Scope) -> Column:
+    """The index that a cohort has reached in the period's last month."""
+    return calendar_months("cohort_month", F.lit(scope.calendar()[1])) + 1
+
+
 def assign_cohorts(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
     """Each order of a known person, with its month, the person's cohort and its index there."""
     purchases = materialize(
@@ -89,30 +94,74 @@ def retention_summary(retained: DataFrame, months: Sequence[int] = (1, 3, 6)) ->
     )
 
 
-def lifetime_value(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
-    """How each cohort's revenue per person builds up, for every month to the period's end."""
+def retention_curve(counts: DataFrame, scope: Scope = REPORTING_PERIOD) -> DataFrame:
+    """For each month after the first purchase, the share of everyone old enough who bought in it.
+
+    Unlike the summary, this weighs people instead of cohorts, and a month without returns counts.
+    """
+    index, people = F.col("cohort_index"), F.col("customers")
+    # A cohort's first row holds its size, and stands for every age that the cohort has reached.
+    ages = F.when(index == 1, F.sequence(index, _final_index(scope))).otherwise(F.array(index))
+    everyone = F.sum(F.when(index == 1, people))
+    active = F.zeroifnull(F.sum(F.when(index == F.col("age"), people)))
+    return (
+        counts.withColumn("age", F.explode(ages))
+        .groupBy((F.col("age") - 1).alias("months_since_first"))
+        .agg(
+            F.count_if(index == 1).alias("cohorts"),
+            everyone.alias("eligible_customers"),
+            active.alias("active_customers"),
+            percent(active, everyone).alias("retention_pct"),
+        )
+        .orderBy("months_since_first")
+    )
+
+
+def _active_months(tables: TableSet, scope: Scope) -> DataFrame:
+    """Each person's revenue in each month that they bought in, with their cohort."""
     orders = scope.orders(tables).join(item_totals(tables[ITEMS]), "order_id", "left")
-    # After this aggregate, a person's window holds one row per month.
-    active = (
+    # After the aggregate, a person's window holds one row per month.
+    return _with_index(
         with_person(orders, tables)
         .groupBy(PERSON, order_month().alias("order_month"))
         .agg(F.sum("order_value").alias("revenue"))
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy(PERSON)))
     )
+
+
+def new_vs_returning(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
+    """Each month's people and revenue, split into those in their first month and the rest."""
+    is_new, revenue = F.col("cohort_index") == 1, F.col("revenue")
+    new, returning = (F.zeroifnull(F.sum(F.when(side, revenue))) for side in (is_new, ~is_new))
+    return (
+        _active_months(tables, scope)
+        .groupBy("order_month")
+        .agg(
+            F.count_if(is_new).alias("new_customers"),
+            F.count_if(~is_new).alias("returning_customers"),
+            new.alias("new_revenue"),
+            returning.alias("returning_revenue"),
+            percent(returning, new + returning).alias("returning_revenue_pct"),
+        )
+        .orderBy("order_month")
+    )
+
+
+def lifetime_value(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
+    """How each cohort's revenue per person builds up, for every month to the period's end."""
     cells = (
-        _with_index(active)
+        _active_months(tables, scope)
         .groupBy("cohort_month", F.col("cohort_index").alias("active_index"))
         .agg(F.count("*").alias("buyers"), F.zeroifnull(F.sum("revenue")).alias("revenue"))
     )
 
     # Each month with purchases also stands in for the quiet months that follow it.
     so_far = Window.partitionBy("cohort_month").orderBy("active_index")
-    final_index = calendar_months("cohort_month", F.lit(scope.calendar()[1])) + 1
     spans = cells.withColumns(
         {
             "cohort_size": F.first("buyers").over(so_far),
             "cumulative_revenue": F.sum("revenue").over(so_far),
-            "last_index": F.coalesce(F.lead("active_index").over(so_far) - 1, final_index),
+            "last_index": F.coalesce(F.lead("active_index").over(so_far) - 1, _final_index(scope)),
         }
     ).withColumn("cohort_index", F.explode(F.sequence("active_index", "last_index")))
     is_active = F.col("cohort_index") == F.col("active_index")

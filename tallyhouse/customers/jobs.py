@@ -46,6 +46,21 @@ def retention_summary(
     return cohorts.retention_summary(cohort_retention(spark, data_dir, scope))
 
 
+def retention_curve(
+    spark: SparkSession, data_dir: str, scope: Scope = REPORTING_PERIOD
+) -> DataFrame:
+    """Give the share of all customers who buy in each month after their first, without bias."""
+    counts = cohorts.cohort_counts(open_tables(spark, data_dir), scope)
+    return cohorts.retention_curve(counts, scope)
+
+
+def new_vs_returning_revenue(
+    spark: SparkSession, data_dir: str, scope: Scope = REPORTING_PERIOD
+) -> DataFrame:
+    """Show how much each month's revenue depends on winning new customers."""
+    return with_doubles(cohorts.new_vs_returning(open_tables(spark, data_dir), scope))
+
+
 def cohort_lifetime_value(
     spark: SparkSession, data_dir: str, scope: Scope = REPORTING_PERIOD
 ) -> DataFrame:

@@ -13,7 +13,16 @@ from tallyhouse.functions.orders import is_late, is_low_score
 from tallyhouse.functions.times import fractional_days, time_literal
 from tallyhouse.learning.models import Examples
 from tallyhouse.logistics.places import shipments
-from tallyhouse.model import DELIVERED, ESTIMATED, ITEMS, PERSON, PRODUCTS, PURCHASED, TableSet
+from tallyhouse.model import (
+    DELIVERED,
+    ESTIMATED,
+    HANDED_OVER,
+    ITEMS,
+    PERSON,
+    PRODUCTS,
+    PURCHASED,
+    TableSet,
+)
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.scope import Scope
 from tallyhouse.sources.scratch import materialize
@@ -39,7 +48,7 @@ def _as_columns(features: Mapping[str, Column]) -> list[Column]:
 def _parcels(tables: TableSet, orders: DataFrame, is_past: Column) -> DataFrame:
     """One row per order and seller. `handling` is known for past orders only."""
     items = spread_join(shipments(tables, orders), tables[PRODUCTS], "product_id", "left")
-    handling = F.when(is_past, _log(_days(PURCHASED, "order_delivered_carrier_date")))
+    handling = F.when(is_past, _log(_days(PURCHASED, HANDED_OVER)))
     return items.groupBy("order_id", "seller_id").agg(
         F.count("*").alias("items"),
         F.min("order_item_id").alias("first_item"),

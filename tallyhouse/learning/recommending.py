@@ -29,6 +29,8 @@ from tallyhouse.sources.scratch import materialize
 # The pull of the whole catalogue, as if the person owned this many of its products.
 CATALOGUE_PULL = 3
 
+# Nearly everyone's catalogue offers are among this many best sellers, which need no join.
+_FRONT_PLACES = 64
 _PLACES_PER_BLOCK = 4096
 _OWNERSHIP = [PERSON, "product_id"]
 
@@ -77,28 +79,46 @@ class Recommender:
         owned = spread_join(self.owned, people, PERSON, "left_semi")
         return Recommender(owned, self.shelves.where(F.isnull("shelf")))
 
-    def recommend(self, count: int) -> DataFrame:
-        """Each person's best `count` products that they do not own; fewer only if fewer exist."""
-        place, depth = F.col("place"), F.col("owned") + count
-        # Places are listed block by block, so that a reseller's long list is spread over tasks.
-        wanted = (
-            spread_join(self.owned, self.shelves, "product_id")
+    def _offers(self, count: int) -> DataFrame:
+        """From each of a person's shelves, enough top products to include `count` new ones."""
+        by_seller = self.shelves.dropna(subset="shelf")
+        depth = (F.count("*") + count).alias("depth")
+        at_sellers = (
+            spread_join(self.owned, by_seller, "product_id")
             .groupBy(PERSON, "shelf")
-            .agg(F.count("*").alias("owned"))
-            .withColumn("place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
-            .repartition(PERSON, "shelf", "place")
-            .withColumn(
-                "place", F.explode(F.sequence(place, F.least(place + _PLACES_PER_BLOCK - 1, depth)))
-            )
+            .agg(depth, F.count("*").alias("pull"), F.lit(1).alias("place"))
         )
-        pull = F.when(F.isnull("shelf"), CATALOGUE_PULL).otherwise(F.col("owned"))
-        offers = spread_join(wanted, self.shelves, ["shelf", "place"], match_nulls=True).select(
-            *_OWNERSHIP, (pull * F.col("share")).alias("score")
+        at_catalogue = self.owned.groupBy(PERSON).agg(
+            depth, F.lit(CATALOGUE_PULL).alias("pull"), F.lit(_FRONT_PLACES + 1).alias("place")
         )
+
+        front = self.shelves.where(F.isnull("shelf") & (F.col("place") <= _FRONT_PLACES)).agg(
+            F.sort_array(F.collect_list(F.struct("place", "product_id", "share")))
+        )
+        reach = F.least("depth", F.lit(_FRONT_PLACES)).cast("int")
+        with_front = at_catalogue.withColumn("offers", F.slice(front.scalar(), 1, reach))
+        from_front = with_front.select(PERSON, "pull", F.inline("offers"))
+
+        # Other places are listed block by block, so that a reseller's long list spans many tasks.
+        place, depth = F.col("place"), F.col("depth")
+        block_end = F.least(place + _PLACES_PER_BLOCK - 1, depth)
+        wanted = (
+            at_sellers.unionByName(at_catalogue.where(depth >= place), allowMissingColumns=True)
+            .withColumn("place", F.explode(F.sequence(place, depth, F.lit(_PLACES_PER_BLOCK))))
+            .repartition(PERSON, "shelf", "place")
+            .withColumn("place", F.explode(F.sequence(place, block_end)))
+        )
+        looked_up = spread_join(wanted, self.shelves, ["shelf", "place"], match_nulls=True)
+        score = (F.col("pull") * F.col("share")).alias("score")
+        return stack(offers.select(*_OWNERSHIP, score) for offers in (from_front, looked_up))
+
+    def recommend(self, count: int) -> DataFrame:
+        """Each person's best `count` products that they do not own; fewer only if fewer exist."""
         best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id")
         position = F.row_number().over(best_first).alias("position")
         return (
-            offers.unionByName(self.owned, allowMissingColumns=True)
+            self._offers(count)
+            .unionByName(self.owned, allowMissingColumns=True)
             .groupBy(*_OWNERSHIP)
             .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
             .where(~F.col("is_owned"))

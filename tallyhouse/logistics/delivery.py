@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import pairwise, starmap
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.enrichment import with_customer, with_reviews
 from tallyhouse.functions import measures
 from tallyhouse.functions.numbers import rounded_ratio
-from tallyhouse.functions.orders import delay_days, wait_seconds
-from tallyhouse.functions.times import SECONDS_PER_DAY
-from tallyhouse.model import DELIVERED, ESTIMATED, PURCHASED, TableSet
+from tallyhouse.functions.orders import delay_days, delivery_status, order_month, wait_seconds
+from tallyhouse.functions.times import SECONDS_PER_DAY, elapsed_seconds
+from tallyhouse.model import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED, TableSet
 from tallyhouse.operators.reports import constant_rows
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 
@@ -61,6 +63,29 @@ def wait_percentiles(
     )
 
 
+def fulfilment_stages(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
+    """Mean days spent on approval, with the seller and in transit, per month and delivery status.
+
+    Only orders whose four times are known and in order count, so the three add up to the wait.
+    """
+    steps = pairwise(map(F.col, (PURCHASED, APPROVED, HANDED_OVER, DELIVERED)))
+    stages = dict(zip(("approval", "handling", "transit"), starmap(elapsed_seconds, steps)))
+    approval, handling, transit = stages.values()
+    order_days = F.count("*") * SECONDS_PER_DAY
+    return (
+        scope.orders(tables)
+        .where((approval >= 0) & (handling >= 0) & (transit >= 0))
+        .groupBy(order_month().alias("order_month"), delivery_status().alias("delivery_status"))
+        .agg(
+            F.count("*").alias("order_count"),
+            *(
+                rounded_ratio(F.sum(seconds), order_days).alias(f"avg_{name}_days")
+                for name, seconds in stages.items()
+            ),
+        )
+    )
+
+
 def delay_vs_review(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
     """The number and mean score of reviews for each whole day that a delivery was early or late."""
     return (

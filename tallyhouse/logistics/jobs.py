@@ -25,6 +25,13 @@ def approx_delivery_percentiles(
     return delivery.wait_percentiles(open_tables(spark, data_dir), scope)
 
 
+def fulfilment_stages(
+    spark: SparkSession, data_dir: str, scope: Scope = REPORTING_PERIOD
+) -> DataFrame:
+    """Show whether late orders lose their time in approval, with the seller or in transit."""
+    return with_doubles(delivery.fulfilment_stages(open_tables(spark, data_dir), scope))
+
+
 def delay_vs_review(
     spark: SparkSession, data_dir: str, scope: Scope = REPORTING_PERIOD
 ) -> DataFrame:

@@ -30,6 +30,8 @@ LINE_NO = "line_no"
 # A customer_id is issued anew for each order; this column identifies the buyer across orders.
 PERSON = "customer_unique_id"
 PURCHASED = "order_purchase_timestamp"
+APPROVED = "order_approved_at"
+HANDED_OVER = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 

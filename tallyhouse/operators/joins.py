@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_KEY_HASH = "_key_hash"
+
 
 def _hash(columns: Iterable[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast("string") for name in columns))
@@ -30,7 +32,9 @@ def spread_join(
     """
     twins = {name: f"_right_{name}" for name in ([on] if isinstance(on, str) else on)}
     equal = F.equal_null if match_nulls else operator.eq
-    same_hash = _hash(twins) == _hash(twins.values())
+    # The left hash is a column that is dropped, so that the next join cannot stay in place either.
+    hashed = left.withColumn(_KEY_HASH, _hash(twins))
+    same_hash = F.col(_KEY_HASH) == _hash(twins.values())
     same_key = [equal(F.col(name), F.col(twin)) for name, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), [same_hash, *same_key], how)
-    return joined.drop(*twins.values())
+    joined = hashed.join(right.withColumnsRenamed(twins), [same_hash, *same_key], how)
+    return joined.drop(_KEY_HASH, *twins.values())

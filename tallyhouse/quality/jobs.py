@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import map_together
+from tallyhouse.functions.numbers import with_doubles
 from tallyhouse.model import ORDERS, TABLES, TableSet
 from tallyhouse.operators.reports import value_counts
 from tallyhouse.quality import audits, checks
-from tallyhouse.quality.profile import profile_tables
+from tallyhouse.quality.profile import profile_tables, summarize_missing_values
 from tallyhouse.sources.raw import RawFolder, open_raw
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import open_tables
@@ -25,6 +26,12 @@ def profile_raw_tables(
     return profile_tables(TableSet(found.__getitem__))
 
 
+def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw columns that have missing values, worst first, from one scan of each table."""
+    profile = profile_tables(open_raw(spark, data_dir), check_keys=False)
+    return with_doubles(summarize_missing_values(profile))
+
+
 def check_keys_and_ranges(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Gate a raw delivery on filled, unique keys, amounts not negative and scores in range."""
     report = checks.check_rows(open_raw(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.numbers import with_doubles
-from tallyhouse.sales import baskets, marts, reconciliation, reports, sellers
+from tallyhouse.sales import baskets, marts, payments, reconciliation, reports, sellers
 from tallyhouse.scope import ALL_HISTORY, REPORTING_PERIOD, Scope
 from tallyhouse.tables import open_tables
 
@@ -136,6 +136,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(reconciliation.payment_reconciliation(open_tables(spark, data_dir)))
 
 
+def payment_mix(spark: SparkSession, data_dir: str, scope: Scope = REPORTING_PERIOD) -> DataFrame:
+    """Show how each month's takings divide between the ways of paying."""
+    return with_doubles(payments.payment_mix(open_tables(spark, data_dir), scope))
+
+
 def seller_scorecard(
     spark: SparkSession, data_dir: str, scope: Scope = REPORTING_PERIOD
 ) -> DataFrame:

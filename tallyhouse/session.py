@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A repeated key compresses well, so its partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A join whose partitions prove small enough is done by hashing, without sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs share most of their generated code; the default cache is too small to keep it.

@@ -87,7 +87,8 @@ class KeyedTable:
     def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The newest finished snapshot, if there is one, and the finished changes after it."""
         changes = []
-        for name in reversed(files.child_names(self.spark, self.folder)):
+        names = files.child_names(self.spark, self.folder)
+        for name in reversed([name for name in names if name.endswith((_CHANGES, _SNAPSHOT))]):
             too_new = before is not None and _version_of(name) >= before
             if too_new or not files.is_complete(self.spark, f"{self.folder}/{name}"):
                 continue

@@ -134,16 +134,11 @@ def test_approximate_edges_are_close_to_the_true_quintiles(spark, sample):
             assert all(bucket > number for value, bucket in buckets if value > highest)
 
 
-def test_reach_is_estimated_closely_from_the_stored_summaries(spark, sample, tmp_path):
-    exact = run_sql(
-        sample,
-        f"""SELECT ['month_state', 'month', 'state', 'all']
-                       [grouping(order_month, customer_state) + 1],
-                   order_month, customer_state, count(*), count(DISTINCT {PERSON})
-            FROM ({sql_definition("person_orders")})
-            GROUP BY CUBE (order_month, customer_state)""",
-    ).fetchall()
-    reach = jobs.approx_customer_reach(spark, sample, str(tmp_path))
+@pytest.mark.parametrize("data", ["messy", "sample", "empty"])
+def test_reach_is_estimated_closely_from_the_stored_summaries(spark, request, data, tmp_path):
+    data_dir = request.getfixturevalue(data)
+    exact = expected(data_dir, "exact_customer_reach")
+    reach = jobs.approx_customer_reach(spark, data_dir, str(tmp_path))
 
     assert all("reach_summaries" in path for path in reach.inputFiles())
     estimates = {row[:4]: row[4] for row in rows_of(reach)}
@@ -170,8 +165,6 @@ def test_the_sample_is_even_weighted_and_repeatable(spark, scattered, sample):
     assert set(rows_of(insights.sample_segments(reshuffled, seed=1))) != set(drawn)
 
 
-@pytest.mark.parametrize(
-    "job", [jobs.approx_rfm_segments, jobs.approx_customer_reach, jobs.sample_rfm_scatter]
-)
+@pytest.mark.parametrize("job", [jobs.approx_rfm_segments, jobs.sample_rfm_scatter])
 def test_estimates_of_nobody_are_empty(spark, empty, job):
     assert job(spark, empty).collect() == []

@@ -9,32 +9,18 @@ from pyspark.ml import PipelineModel
 
 from tallyhouse import Scope, model
 from tallyhouse.concurrency import map_together
-from tallyhouse.definitions import sql_definition
 from tallyhouse.learning import jobs, models, recommending
 from tallyhouse.learning.clustering import Clustering, fit_clusters
 from tallyhouse.model import PERSON
 from tallyhouse.sources.scratch import materialize
 from tests.support import SCHEMAS, assert_rows, csv_rows, expected, rows_of, run_sql
 
-CUTOFF = f"'{jobs.CUTOFF}'"
-ORDERS = f"({sql_definition('period_orders')})"
-PERSON_ORDERS = f"({sql_definition('person_orders')})"
-
 # The rows that each predictor must score, with their true outcome.
 OUTCOMES = {
-    jobs.predict_late_delivery: f"""
-        SELECT order_id, delivery_status = 'Late' FROM {ORDERS}
-        WHERE purchased >= {CUTOFF} AND delivery_status <> 'Unknown'""",
-    jobs.predict_delivery_days: f"""
-        SELECT order_id, wait_seconds / 86400 FROM {ORDERS}
-        WHERE purchased >= {CUTOFF} AND delivered IS NOT NULL""",
-    jobs.predict_low_review: f"""
-        SELECT order_id, min(review_score) <= 2
-        FROM {ORDERS} JOIN ({sql_definition("clean_reviews")}) USING (order_id)
-        WHERE purchased >= {CUTOFF} GROUP BY order_id""",
-    jobs.predict_repeat_purchase: f"""
-        SELECT {PERSON}, max(purchased) >= {CUTOFF} FROM {PERSON_ORDERS}
-        GROUP BY {PERSON} HAVING min(purchased) < {CUTOFF}""",
+    jobs.predict_late_delivery: "held_out_lateness",
+    jobs.predict_delivery_days: "held_out_waits",
+    jobs.predict_low_review: "held_out_reviews",
+    jobs.predict_repeat_purchase: "held_out_returns",
 }
 
 
@@ -61,7 +47,7 @@ def predictions(spark, sample, tmp_path_factory):
 )
 def test_probabilities_rank_held_out_outcomes(predictions, sample, job, least_area):
     rows, report = predictions[job]
-    assert_rows([row[:2] for row in rows], run_sql(sample, OUTCOMES[job]).fetchall())
+    assert_rows([row[:2] for row in rows], expected(sample, OUTCOMES[job]))
 
     positives, negatives = ([p for _, label, p in rows if label is side] for side in (True, False))
     area = (np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2
@@ -72,10 +58,9 @@ def test_probabilities_rank_held_out_outcomes(predictions, sample, job, least_ar
 def test_predicted_days_beat_the_median(predictions, sample):
     job = jobs.predict_delivery_days
     rows, report = predictions[job]
-    assert_rows([row[:2] for row in rows], run_sql(sample, OUTCOMES[job]).fetchall())
+    assert_rows([row[:2] for row in rows], expected(sample, OUTCOMES[job]))
 
-    sql = f"SELECT median(wait_seconds / 86400) FROM {ORDERS} WHERE delivered < {CUTOFF}"
-    ((median,),) = run_sql(sample, sql).fetchall()
+    ((median,),) = expected(sample, "training_median_wait")
     error = statistics.mean(abs(actual - predicted) for _, actual, predicted in rows)
     baseline = statistics.mean(abs(actual - median) for _, actual, _ in rows)
     assert error <= 0.9 * baseline
@@ -101,7 +86,8 @@ OTHER_REVIEWS = {"raw_order_reviews": {"review_score": "1", "review_answer_times
 def test_what_befell_scored_orders_is_not_used(
     spark, predictions, sample, tmp_path, changes, unaffected
 ):
-    later = f"order_id IN (SELECT order_id FROM {ORDERS} WHERE purchased >= {CUTOFF})"
+    scored = {key for job in unaffected for key, _ in expected(sample, OUTCOMES[job])}
+    later = f"order_id IN {tuple(scored)}"
     for name in SCHEMAS:
         columns = {column: column for column in SCHEMAS[name].names}
         columns |= {c: f"if({later}, {new}, {c})" for c, new in changes.get(name, {}).items()}
@@ -127,7 +113,7 @@ def test_every_row_is_scored_whatever_it_lacks(spark, request, data):
     data_dir = request.getfixturevalue(data)
     results = map_together(spark, lambda job: rows_of(job(spark, data_dir)), OUTCOMES)
     for job, rows in zip(OUTCOMES, results):
-        assert_rows([row[:2] for row in rows], run_sql(data_dir, OUTCOMES[job]).fetchall())
+        assert_rows([row[:2] for row in rows], expected(data_dir, OUTCOMES[job]))
         highest = 365 if job is jobs.predict_delivery_days else 1
         assert all(0 <= prediction <= highest for _, _, prediction in rows)
 
@@ -189,6 +175,7 @@ class TestClusters:
 class TestRecommendations:
     def test_lists_are_the_exact_best_of_all_products(self, scattered, monkeypatch):
         monkeypatch.setattr(recommending, "_PLACES_PER_BLOCK", 4)
+        monkeypatch.setattr(recommending, "_FRONT_PLACES", 8)
         draw = np.random.default_rng(9)
         products = [f"p{number:02}" for number in range(40)]
         seller = {name: [None, "s1", "s2", "s2", "s3"][n % 5] for n, name in enumerate(products)}
@@ -214,11 +201,8 @@ class TestRecommendations:
         assert_rows(rows_of(recommending.Recommender.fit(history).recommend(5)), wanted)
 
     def test_they_beat_the_best_sellers_on_held_out_months(self, spark, sample, tmp_path):
-        sql = f"""SELECT DISTINCT purchased < {CUTOFF}, {PERSON}, product_id
-                  FROM {PERSON_ORDERS} JOIN ({sql_definition("accepted_items")}) USING (order_id)
-                  WHERE product_id IS NOT NULL"""
         history, later, lists = defaultdict(set), defaultdict(set), defaultdict(set)
-        for is_past, person, product in run_sql(sample, sql).fetchall():
+        for is_past, person, product in expected(sample, "products_bought"):
             (history if is_past else later)[person].add(product)
         for person, _, product, _ in rows_of(jobs.recommend_products(spark, sample, str(tmp_path))):
             lists[person].add(product)

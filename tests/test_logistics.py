@@ -6,20 +6,14 @@ from datetime import date
 import pytest
 
 from tallyhouse import ALL_HISTORY, Scope
-from tallyhouse.definitions import sql_definition
 from tallyhouse.logistics import jobs
-from tests.support import rows_of, run_sql
+from tests.support import expected, rows_of
 
 
 @pytest.mark.parametrize("data", ["messy", "sample", "empty"])
 def test_estimated_percentiles_lie_next_to_the_true_ones(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    sql = f"""SELECT customer_state, list(wait_seconds / 86400 ORDER BY wait_seconds)
-              FROM ({sql_definition("period_orders")})
-              JOIN ({sql_definition("clean_customers")}) USING (customer_id)
-              WHERE delivered IS NOT NULL
-              GROUP BY customer_state"""
-    waits = dict(run_sql(data_dir, sql).fetchall())
+    waits = dict(expected(data_dir, "sorted_waits_by_state"))
     states = rows_of(jobs.approx_delivery_percentiles(spark, data_dir))
 
     assert {row[0]: row[1] for row in states} == {state: len(days) for state, days in waits.items()}

@@ -37,17 +37,19 @@ def test_dedup_takes_all_columns_from_one_row_even_its_nulls(scattered):
 
 
 @pytest.mark.parametrize(("how", "hot_key"), [("inner", 7), ("left", 7), ("left", None)])
-def test_a_hot_key_is_split_when_joined_to_a_deduplicated_table(scattered, how, hot_key):
+def test_a_hot_key_is_split_in_each_join_with_a_deduplicated_table(scattered, how, hot_key):
     scattered.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    scattered.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    scattered.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     scattered.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
     facts = scattered.range(30_000, numPartitions=6).select(key, F.md5(F.bin("id")).alias("load"))
     table = keep_first(scattered.range(30_000).withColumn("key", F.col("id")), ["key"], "id")
 
-    total = spread_join(facts, table, "key", how).agg(F.count("*"), F.max("load"), F.max("id"))
+    once = spread_join(facts, table.withColumnRenamed("id", "first"), "key", how)
+    twice = spread_join(once, table, "key", how)
+    total = twice.agg(F.count("*"), F.max("load"), F.max("first"), F.max("id"))
 
-    assert "skew=true" in final_plan(total)
+    assert final_plan(total).count("skew=true") == 2
     assert total.collect()[0][0] == 30_000
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse import model
 from tallyhouse.operators.screening import DataQualityError
-from tallyhouse.quality import jobs, profile
+from tallyhouse.quality import jobs
 from tests.support import assert_rows, rows_of, write_data
 
 
@@ -36,10 +36,13 @@ def test_csv_files_are_profiled_under_their_own_names_and_columns(spark, tmp_pat
         jobs.profile_raw_tables(spark, str(tmp_path), {"orders": "lost.csv"})
 
 
-def test_missing_values_are_listed_worst_first(spark):
-    rows = [("", None, None), ("a", "b", float("nan"))]
-    frame = spark.createDataFrame(rows, "whole string, patchy string, worst double")
-    assert rows_of(profile.summarize_missing_values(frame)) == [("worst", 2), ("patchy", 1)]
+def test_missing_values_are_listed_worst_first(spark, tmp_path):
+    point = dict(zip(model.GEOLOCATION.columns, [1, 0.0, None, "", " "]))
+    points = [point, point, {**point, "geolocation_lat": float("nan")}]
+    assert rows_of(jobs.missing_values(spark, write_data(tmp_path, raw_geolocation=points))) == [
+        ("raw_geolocation", "geolocation_lng", 3, 100),
+        ("raw_geolocation", "geolocation_lat", 1, 33.33),
+    ]
 
 
 def test_strict_gates_name_each_failure_and_its_count(spark, tmp_path):

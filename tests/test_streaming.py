@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.concurrency import map_together
 from tallyhouse.model import PERSON, PURCHASED
 from tallyhouse.streaming import jobs
-from tests.support import assert_rows, expected, rows_of, run_sql, write_table
+from tests.support import assert_rows, expected, rows_of, write_table
 
 JOBS = [
     jobs.stream_order_state,
@@ -57,11 +57,9 @@ def test_each_review_is_stored_once_or_quarantined(spark, resumed, messy):
     stored = spark.read.parquet(str(folder / "accepted")).drop("batch")
     assert_rows(rows_of(stored), expected(messy, "clean_reviews"))
 
-    sql = """SELECT review_id, if(review_score BETWEEN 1 AND 5, 'null_order_id', 'invalid_score')
-             FROM raw_order_reviews
-             WHERE order_id IS NULL OR coalesce(review_score, 0) NOT BETWEEN 1 AND 5"""
+    wanted = expected(messy, "quarantined_reviews")
     quarantine = spark.read.parquet(str(folder / "quarantine"))
-    assert_rows(rows_of(quarantine, "review_id", "reject_reason"), run_sql(messy, sql).fetchall())
+    assert_rows(rows_of(quarantine, "review_id", "reject_reason"), wanted)
 
 
 def test_an_items_earlier_copy_takes_back_what_was_counted(spark, shop, tmp_path):
