@@ -22,6 +22,7 @@ _OPTIONS = {
     "merge_reviews": {"action": "store_true", "help": "average each order's reviews into one"},
     "top": {"type": int, "help": "length of the list"},
     "batches": {"type": int, "help": "number of batches to cut the feed into"},
+    "buckets": {"type": int, "help": "bucket the warehouse's order tables by order id"},
     "seed": {"type": int, "help": "seed for the random choices"},
     "cutoff": {"type": date.fromisoformat, "help": "the day that divides past from present"},
     "sql": {"help": "a query over the nine warehouse tables"},

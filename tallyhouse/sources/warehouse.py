@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from tallyhouse.concurrency import map_together
 from tallyhouse.model import ORDERS, PURCHASED, TABLES, Table, TableSet
 from tallyhouse.sources import files
 
+_BUCKET_COLUMN = "order_id"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -26,14 +31,26 @@ class Warehouse:
         return files.exists(self.spark, self.path(ORDERS))
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows. A table whose load was cut short is an error, not a smaller table."""
+        """The table's rows. A table whose write was cut short is an error, not a smaller table."""
         if not files.is_complete(self.spark, self.path(table)):
             raise FileNotFoundError(f"warehouse table is not loaded: {self.path(table)}")
+        if buckets := self._buckets(table):
+            return self.spark.table(self._declare(table, buckets))
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def tables(self) -> TableSet:
+        """All nine tables, unless a load has replaced only some of them."""
+        if files.read_note(self.spark, f"{self.folder}/_state") == "loading":
+            raise RuntimeError(f"the load of {self.folder} has not finished; run it again")
         return TableSet(self.read)
 
+    @contextmanager
+    def loading(self) -> Iterator[None]:
+        """Keep readers away from the start of a block until it has succeeded."""
+        files.write_note(self.spark, f"{self.folder}/_state", "loading")
+        yield
+        files.write_note(self.spark, f"{self.folder}/_state", "loaded")
+
     def create_tables(self) -> None:
         """Drop and recreate all nine tables, empty."""
 
@@ -41,29 +58,60 @@ class Warehouse:
             no_rows = self.spark.range(0).select(*(F.lit(None).alias(c) for c in table.columns))
             self.recreate(table, no_rows)
 
-        map_together(self.spark, create, TABLES)
-
-    def recreate(self, table: Table, rows: DataFrame) -> None:
-        """Drop the table and create it anew with the given rows."""
-        files.replacing_writer(_as_stored(table, rows)).parquet(self.path(table))
+        with self.loading():
+            map_together(self.spark, create, TABLES)
+
+    def recreate(self, table: Table, rows: DataFrame, buckets: int | None = None) -> None:
+        """Drop the table and create it anew with the given rows.
+
+        With `buckets`, a table that has an order id is bucketed by it. Orders then meet their item,
+        review and payment totals without a shuffle. The price is that an order's rows are always
+        one task's work, so leave it off if a single order can outweigh a bucket.
+        """
+        rows = _typed(table, rows)
+        if buckets and _BUCKET_COLUMN in table.columns:
+            one_file_each = rows.repartition(buckets, _BUCKET_COLUMN)
+            files.replacing_writer(one_file_each).insertInto(self._declare(table, buckets))
+            files.write_note(self.spark, f"{self.path(table)}/_buckets", str(buckets))
+            return
+        if table is ORDERS:
+            # Parquet keeps each page's range of values, so a period filter can skip sorted rows.
+            rows = rows.sortWithinPartitions(PURCHASED)
+        files.replacing_writer(rows).parquet(self.path(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table. Their keys are the caller's to check."""
-        _as_stored(table, rows).write.mode("append").parquet(self.path(table))
+        writer = _typed(table, rows).write.mode("append")
+        if buckets := self._buckets(table):
+            writer.insertInto(self._declare(table, buckets))
+        else:
+            writer.parquet(self.path(table))
 
     def register(self, database: str) -> None:
         """List the tables in a database of the session's catalog, for SQL clients."""
-        create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder"
-        self.spark.sql(create, {"database": database, "folder": self.folder})
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         for table in TABLES:
             name = f"{database}.{table.name}"
             if self.spark.catalog.tableExists(name):
                 self.spark.catalog.refreshTable(name)
             else:
-                self.spark.catalog.createTable(name, self.path(table), "parquet", table.schema)
-
-
-def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
-    typed = rows.select(*(F.col(name).cast(kind) for name, kind in table.types.items()))
-    # Parquet keeps each page's range of values, so a period filter can skip most sorted orders.
-    return typed.sortWithinPartitions(PURCHASED) if table is ORDERS else typed
+                path = files.qualified(self.spark, self.path(table))
+                self.spark.catalog.createTable(name, path, "parquet", table.schema)
+
+    def _buckets(self, table: Table) -> int:
+        return int(files.read_note(self.spark, f"{self.path(table)}/_buckets") or 0)
+
+    def _declare(self, table: Table, buckets: int) -> str:
+        """Name the bucketed table in the catalog, the only place where Spark looks for buckets."""
+        name = f"{table.name}_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}_{buckets}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({_BUCKET_COLUMN}) INTO {buckets} BUCKETS LOCATION :path",
+            {"path": files.qualified(self.spark, self.path(table))},
+        )
+        self.spark.catalog.refreshTable(name)
+        return name
+
+
+def _typed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(name).cast(kind) for name, kind in table.types.items()))

@@ -66,6 +66,13 @@ def test_a_merge_stopped_midway_is_finished_by_a_rerun(spark, messy, tmp_path):
     assert int(redone["updated"]) > 0
 
 
+def test_quiet_batches_are_reported_too(spark, tmp_path):
+    data = shop_with_updates(tmp_path / "data", {"order_id": "o1"}, {"order_id": "n1"})
+    jobs.upsert_orders(spark, data, str(tmp_path / "out"), batches=2)
+    report = [tuple(line.values()) for line in csv_rows(tmp_path / "out" / "merge_report")]
+    assert report == [("1", "0", "0"), ("2", "1", "1")]
+
+
 def test_only_touched_months_are_replaced_and_an_emptied_one_goes(spark, tmp_path):
     moved = {"order_id": "o2", "customer_id": "c2", "order_status": "delivered"}
     data = shop_with_updates(tmp_path / "data", {**moved, PURCHASED: "2017-03-01"})

@@ -10,8 +10,8 @@ from tallyhouse import Scope, model
 from tallyhouse.customers.jobs import rfm_segments
 from tallyhouse.definitions import sql_definition
 from tallyhouse.operators.screening import DataQualityError
-from tallyhouse.plans import exports, jobs, loading
-from tallyhouse.sales.jobs import monthly_revenue
+from tallyhouse.plans import exports, jobs
+from tallyhouse.sales.jobs import monthly_revenue, payment_reconciliation
 from tallyhouse.sources.database import Connection, Database, create_statement
 from tallyhouse.sources.warehouse import Warehouse
 from tests.small_shop import SMALL_SHOP
@@ -81,6 +81,21 @@ class TestWarehouse:
         assert "EqualTo(order_status,delivered)" in pushed
         assert "LessThan(order_purchase_timestamp,2018-09-01" in pushed
 
+    def test_bucketed_orders_meet_their_totals_without_a_shuffle(
+        self, scattered, messy, warehouse, tmp_path
+    ):
+        bucketed = Warehouse(scattered, str(tmp_path))
+        jobs.load_warehouse(scattered, messy, bucketed.folder, buckets=3)
+        payments = warehouse.read(model.PAYMENTS)
+        bucketed.recreate(model.PAYMENTS, payments.where("payment_sequential = 1"), buckets=3)
+        bucketed.append(model.PAYMENTS, payments.where("payment_sequential > 1"))
+
+        reconciled = payment_reconciliation(scattered, bucketed.folder)
+
+        assert "Exchange" not in final_plan(reconciled)
+        plain = payment_reconciliation(warehouse.spark, warehouse.folder)
+        assert_rows(rows_of(reconciled), rows_of(plain))
+
 
 class TestDatabase:
     @pytest.fixture
@@ -206,12 +221,18 @@ class TestRefresh:
             written = file_stamps(out).items() - before.items()
             return manifest, {path.relative_to(out).parts[:2] for path, _ in written}
 
-        def stop(*_):
-            raise InterruptedError
+        def stop_at_items(target, table, *rest):
+            if table is model.ITEMS:
+                raise InterruptedError
+            recreate(target, table, *rest)
 
+        recreate = Warehouse.recreate
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(loading, "_load_report", stop)
+            patch.setattr(Warehouse, "recreate", stop_at_items)
             refresh()
+        with pytest.raises(RuntimeError, match="has not finished"):
+            monthly_revenue(spark, str(out / "warehouse"))
+
         manifest, written = refresh()
         assert manifest == SHOP_MANIFEST
         assert {area for area, _ in written} == {"warehouse", "exports", "progress"}

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse import Scope
+from tallyhouse.concurrency import map_together
 from tallyhouse.sales import jobs
 from tests.support import assert_rows, final_plan, rows_of
 
@@ -40,9 +41,14 @@ BY_HAND = {
 }
 
 
-@pytest.mark.parametrize("job", BY_HAND, ids=lambda job: job.__name__)
-def test_figures_by_hand(spark, shop, job):
-    assert_rows(rows_of(job(spark, shop)), BY_HAND[job], ordered=True)
+@pytest.fixture(scope="module")
+def figures(spark, shop):
+    return dict(zip(BY_HAND, map_together(spark, lambda job: rows_of(job(spark, shop)), BY_HAND)))
+
+
+@pytest.mark.parametrize("job", BY_HAND)
+def test_figures_by_hand(figures, job):
+    assert_rows(figures[job], BY_HAND[job], ordered=True)
 
 
 def test_the_fact_table_has_a_row_per_item_and_review(spark, shop):
