@@ -1,4 +1,7 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for.
+
+No result depends on them, so the jobs also run on a session that was built elsewhere.
+"""
 
 from __future__ import annotations
 
@@ -6,28 +9,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# No result depends on these; the jobs also run on a session built elsewhere.
-SETTINGS = {
+_START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The jobs share most of their generated code; the default cache is too small to keep it.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording a Python call site for every column expression slows plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Each applies unless the cluster or the caller has set it.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Hot join keys are split across tasks at run time.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hot join keys are split at run time. A repeated key compresses well, so its partition looks
+    # smaller than it is, and Spark's own factor of 5 would let it pass.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A repeated key compresses well, so its partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A join whose partitions prove small enough is done by hashing, without sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The jobs share most of their generated code; the default cache is too small to keep it.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    # Streams never drop late rows, so their state keeps growing and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression slows plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -35,7 +34,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Under spark-submit, leave `master` to the cluster."""
-    builder = SparkSession.builder.appName("tallyhouse")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    settings = {**_START_UP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("tallyhouse").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

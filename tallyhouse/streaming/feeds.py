@@ -18,15 +18,13 @@ def landing_stream(
     return reader.parquet(folder)
 
 
-def backfill_stream(history: DataFrame, folder: str, batches: int) -> DataFrame:
-    """A table at rest as a stream of several batches, to bring a new view up to date.
+def land_history(history: DataFrame, folder: str, least_files: int) -> int:
+    """Copy a table at rest to a landing folder, without a shuffle, and count the files there.
 
-    The rows are copied to `folder` without a shuffle. A folder that was filled before is kept, so
-    that the view's checkpoint stays valid.
+    A folder that was filled before is kept, so that its readers' checkpoints stay valid.
     """
     spark = history.sparkSession
     if not files.is_complete(spark, folder):
-        rows_per_batch = math.ceil(history.count() / batches)
-        files.replacing_writer(history).option("maxRecordsPerFile", rows_per_batch).parquet(folder)
-    file_count = sum(name.endswith(".parquet") for name in files.child_names(spark, folder))
-    return landing_stream(spark, folder, history.schema, math.ceil(file_count / batches))
+        rows_per_file = math.ceil(history.count() / least_files)
+        files.replacing_writer(history).option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return sum(name.endswith(".parquet") for name in files.child_names(spark, folder))

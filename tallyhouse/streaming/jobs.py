@@ -14,11 +14,9 @@ from tallyhouse.model import ITEMS, ORDERS, REVIEWS, UPDATES_NAME, Table
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 from tallyhouse.sources.raw import open_raw, read_updates
 from tallyhouse.sources.scratch import new_folder
-from tallyhouse.streaming.feeds import backfill_stream
 from tallyhouse.streaming.orders import DailyActivity, OrderState
 from tallyhouse.streaming.reviews import DeliveryReviews, ReviewScores
 from tallyhouse.streaming.totals import CustomerMetrics, SellerRevenue
-from tallyhouse.streaming.view import StreamView
 from tallyhouse.tables import open_tables
 
 BATCHES = 3
@@ -28,14 +26,12 @@ def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or new_folder(spark, 'stream')}/{name}"
 
 
-def _updates(view: StreamView, data_dir: str, batches: int) -> DataFrame:
-    history = read_updates(view.spark, data_dir)
-    return backfill_stream(history, f"{view.folder}/landing/{UPDATES_NAME}", batches)
+def _updates(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {UPDATES_NAME: read_updates(spark, data_dir)}
 
 
-def _raw(view: StreamView, data_dir: str, table: Table, batches: int) -> DataFrame:
-    history = open_raw(view.spark, data_dir)[table]
-    return backfill_stream(history, f"{view.folder}/landing/{table.raw_name}", batches)
+def _raw(spark: SparkSession, data_dir: str, table: Table) -> dict[str, DataFrame]:
+    return {table.raw_name: open_raw(spark, data_dir)[table]}
 
 
 def stream_order_state(
@@ -43,7 +39,7 @@ def stream_order_state(
 ) -> DataFrame:
     """Keep each order's present status and delivery outcome from the stream of changes."""
     view = OrderState(spark, _folder(spark, output_dir, "order_state"))
-    return view.catch_up(_updates(view, data_dir, batches))
+    return view.backfill(_updates(spark, data_dir), batches)
 
 
 def stream_daily_order_activity(
@@ -51,7 +47,7 @@ def stream_daily_order_activity(
 ) -> DataFrame:
     """Keep the number of order changes per day and status, and of those that came late."""
     view = DailyActivity(spark, _folder(spark, output_dir, "daily_activity"))
-    return view.catch_up(_updates(view, data_dir, batches))
+    return view.backfill(_updates(spark, data_dir), batches)
 
 
 def stream_review_scores(
@@ -59,7 +55,7 @@ def stream_review_scores(
 ) -> DataFrame:
     """Store each streamed review once, and keep every month's distribution of scores."""
     view = ReviewScores(spark, _folder(spark, output_dir, "review_scores"))
-    return with_doubles(view.catch_up(_raw(view, data_dir, REVIEWS, batches)))
+    return with_doubles(view.backfill(_raw(spark, data_dir, REVIEWS), batches))
 
 
 def stream_delivery_reviews(
@@ -67,7 +63,7 @@ def stream_delivery_reviews(
 ) -> DataFrame:
     """Join streamed deliveries with streamed reviews, and flag bad reviews of late orders."""
     view = DeliveryReviews(spark, _folder(spark, output_dir, "delivery_reviews"))
-    return view.catch_up(_updates(view, data_dir, batches), _raw(view, data_dir, REVIEWS, batches))
+    return view.backfill(_updates(spark, data_dir) | _raw(spark, data_dir, REVIEWS), batches)
 
 
 def stream_seller_revenue(
@@ -80,7 +76,7 @@ def stream_seller_revenue(
     """Keep each seller's revenue per month from the stream of order items."""
     folder = _folder(spark, output_dir, "seller_revenue")
     view = SellerRevenue(spark, folder, open_tables(spark, data_dir), scope)
-    return with_doubles(view.catch_up(_raw(view, data_dir, ITEMS, batches)))
+    return with_doubles(view.backfill(_raw(spark, data_dir, ITEMS), batches))
 
 
 def stream_rfm_metrics(
@@ -93,4 +89,4 @@ def stream_rfm_metrics(
     """Keep each person's recency, frequency and monetary value from the stream of orders."""
     folder = _folder(spark, output_dir, "customer_metrics")
     view = CustomerMetrics(spark, folder, open_tables(spark, data_dir), scope)
-    return with_doubles(view.catch_up(_raw(view, data_dir, ORDERS, batches)))
+    return with_doubles(view.backfill(_raw(spark, data_dir, ORDERS), batches))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +14,38 @@ from pyspark.sql.types import DataType
 
 from tallyhouse.model import schema_of
 from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.streaming.feeds import land_history, landing_stream
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# With no watermark, the memory of which rows were seen keeps growing, so it belongs on disk.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set what a stream copies from the session as it starts, and then restore the session."""
+    with _starting:
+        earlier = {name: spark.conf.get(name, None) for name in (*_STATE_DEFAULTS, _PARTITIONS)}
+        changes = {name: value for name, value in _STATE_DEFAULTS.items() if earlier[name] is None}
+        if partitions:
+            changes[_PARTITIONS] = str(partitions)
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in changes:
+                if earlier[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier[name])
 
 
 class StreamView(ABC):
@@ -27,14 +62,32 @@ class StreamView(ABC):
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
-        """Follow the streams under the given trigger, such as processingTime="1 minute"."""
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+    def start(
+        self, *streams: DataFrame, partitions: int | None = None, **trigger: object
+    ) -> StreamingQuery:
+        """Follow the streams under the given trigger, such as processingTime="1 minute".
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Take in all that has arrived since the checkpoint, stop, and return the view."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        The first start divides the state for good, into the session's shuffle partitions unless
+        `partitions` is given. Every batch then pays for each of them, however few rows it has.
+        """
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
+        with _stream_settings(self.spark, partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def backfill(self, histories: Mapping[str, DataFrame], batches: int) -> DataFrame:
+        """Stream tables at rest through `landing/<name>` in several batches, and return the view.
+
+        The state gets a partition for each file, about one scan task's worth, or for each core.
+        """
+        streams, all_files = [], 0
+        for name, history in histories.items():
+            folder = f"{self.folder}/landing/{name}"
+            file_count = land_history(history, folder, batches)
+            per_batch = math.ceil(file_count / batches)
+            streams.append(landing_stream(self.spark, folder, history.schema, per_batch))
+            all_files += file_count
+        partitions = max(all_files, self.spark.sparkContext.defaultParallelism)
+        self.start(*streams, partitions=partitions, availableNow=True).awaitTermination()
         return self.read()
 
 

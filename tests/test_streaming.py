@@ -3,8 +3,10 @@
 import pytest
 
 from tallyhouse.concurrency import map_together
-from tallyhouse.model import PERSON, PURCHASED
+from tallyhouse.model import PERSON, PURCHASED, UPDATES_NAME, UPDATES_SCHEMA
 from tallyhouse.streaming import jobs
+from tallyhouse.streaming.feeds import landing_stream
+from tallyhouse.streaming.orders import OrderState
 from tests.support import assert_rows, expected, rows_of, write_table
 
 JOBS = [
@@ -62,6 +64,32 @@ def test_each_review_is_stored_once_or_quarantined(spark, resumed, messy):
     assert_rows(rows_of(quarantine, "review_id", "reject_reason"), wanted)
 
 
+def test_a_view_follows_a_landing_folder_and_leaves_the_session_as_it_was(spark, tmp_path):
+    def land(name, *updates):
+        rows = [
+            {"update_id": day, "order_id": "o1", "order_status": status}
+            | dict.fromkeys(["changed_at", "received_at"], f"2018-10-0{day}")
+            for day, status in updates
+        ]
+        write_table(tmp_path / name, UPDATES_NAME, rows)
+        (tmp_path / "landing" / name).hardlink_to(tmp_path / name)
+        query.processAllAvailable()
+        return rows_of(view.read(), "order_status", "update_count")
+
+    (tmp_path / "landing").mkdir()
+    settings = spark.conf.getAll
+    view = OrderState(spark, str(tmp_path / "view"))
+    stream = landing_stream(spark, str(tmp_path / "landing"), UPDATES_SCHEMA, files_per_batch=1)
+    query = view.start(stream, partitions=3)
+    try:
+        assert spark.conf.getAll == settings
+        assert land("first.parquet", (2, "shipped")) == [("shipped", 1)]
+        assert land("second.parquet", (1, "created"), (2, "shipped")) == [("shipped", 2)]
+    finally:
+        query.stop()
+    assert len(list(tmp_path.glob("view/checkpoint/state/0/*/1.changelog"))) == 3
+
+
 def test_an_items_earlier_copy_takes_back_what_was_counted(spark, shop, tmp_path):
     jobs.stream_seller_revenue(spark, shop, str(tmp_path), batches=1)
     copies = [
