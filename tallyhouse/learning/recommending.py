@@ -79,45 +79,54 @@ class Recommender:
         owned = spread_join(self.owned, people, PERSON, "left_semi")
         return Recommender(owned, self.shelves.where(F.isnull("shelf")))
 
-    def _offers(self, count: int) -> DataFrame:
-        """From each of a person's shelves, enough top products to include `count` new ones."""
-        by_seller = self.shelves.dropna(subset="shelf")
-        depth = (F.count("*") + count).alias("depth")
-        at_sellers = (
-            spread_join(self.owned, by_seller, "product_id")
-            .groupBy(PERSON, "shelf")
-            .agg(depth, F.count("*").alias("pull"), F.lit(1).alias("place"))
+    def _catalogue_visits(self, count: int) -> DataFrame:
+        """Each person's `pull` toward the catalogue, and how deep into it they must look."""
+        return self.owned.groupBy(PERSON).agg(
+            F.lit(CATALOGUE_PULL).alias("pull"), (F.count("*") + count).alias("depth")
         )
-        at_catalogue = self.owned.groupBy(PERSON).agg(
-            depth, F.lit(CATALOGUE_PULL).alias("pull"), F.lit(_FRONT_PLACES + 1).alias("place")
+
+    def _seller_visits(self, count: int) -> DataFrame:
+        """The same for each seller's shelf that a person owns something from."""
+        return (
+            spread_join(self.owned, self.shelves.dropna(subset="shelf"), "product_id")
+            .groupBy(PERSON, "shelf")
+            .agg(F.count("*").alias("pull"), (F.count("*") + count).alias("depth"))
         )
 
+    def _front_offers(self, count: int) -> DataFrame:
+        """Offers from the catalogue's first places, which everyone wants and every task gets."""
         front = self.shelves.where(F.isnull("shelf") & (F.col("place") <= _FRONT_PLACES)).agg(
             F.sort_array(F.collect_list(F.struct("place", "product_id", "share")))
         )
         reach = F.least("depth", F.lit(_FRONT_PLACES)).cast("int")
-        with_front = at_catalogue.withColumn("offers", F.slice(front.scalar(), 1, reach))
-        from_front = with_front.select(PERSON, "pull", F.inline("offers"))
+        return (
+            self._catalogue_visits(count)
+            .withColumn("offers", F.slice(front.scalar(), 1, reach))
+            .select(PERSON, "pull", F.inline("offers"))
+        )
 
-        # Other places are listed block by block, so that a reseller's long list spans many tasks.
+    def _other_offers(self, count: int) -> DataFrame:
+        """Offers from all other places, listed in blocks so that a reseller's span many tasks."""
         place, depth = F.col("place"), F.col("depth")
+        at_sellers = self._seller_visits(count).withColumn("place", F.lit(1))
+        past_front = self._catalogue_visits(count).withColumn("place", F.lit(_FRONT_PLACES + 1))
         block_end = F.least(place + _PLACES_PER_BLOCK - 1, depth)
         wanted = (
-            at_sellers.unionByName(at_catalogue.where(depth >= place), allowMissingColumns=True)
+            at_sellers.unionByName(past_front.where(depth >= place), allowMissingColumns=True)
             .withColumn("place", F.explode(F.sequence(place, depth, F.lit(_PLACES_PER_BLOCK))))
             .repartition(PERSON, "shelf", "place")
             .withColumn("place", F.explode(F.sequence(place, block_end)))
         )
-        looked_up = spread_join(wanted, self.shelves, ["shelf", "place"], match_nulls=True)
-        score = (F.col("pull") * F.col("share")).alias("score")
-        return stack(offers.select(*_OWNERSHIP, score) for offers in (from_front, looked_up))
+        return spread_join(wanted, self.shelves, ["shelf", "place"], match_nulls=True)
 
     def recommend(self, count: int) -> DataFrame:
         """Each person's best `count` products that they do not own; fewer only if fewer exist."""
+        score = (F.col("pull") * F.col("share")).alias("score")
+        offers = self._front_offers(count), self._other_offers(count)
         best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id")
         position = F.row_number().over(best_first).alias("position")
         return (
-            self._offers(count)
+            stack(rows.select(*_OWNERSHIP, score) for rows in offers)
             .unionByName(self.owned, allowMissingColumns=True)
             .groupBy(*_OWNERSHIP)
             .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
