@@ -4,7 +4,8 @@ SELECT order_month,
        count(DISTINCT customer_unique_id) FILTER (cohort_index > 1) AS returning_customers,
        coalesce(sum(amount) FILTER (cohort_index = 1), 0)::DOUBLE AS new_revenue,
        coalesce(sum(amount) FILTER (cohort_index > 1), 0)::DOUBLE AS returning_revenue,
-       100 * returning_revenue / nullif(sum(amount), 0)::DOUBLE AS returning_revenue_pct
+       round(10000 * returning_revenue) / nullif(100 * sum(amount), 0)::DOUBLE
+           AS returning_revenue_pct
 FROM assign_cohorts
 LEFT JOIN accepted_items USING (order_id)
 GROUP BY order_month

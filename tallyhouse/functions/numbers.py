@@ -15,8 +15,8 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """The unrounded percentage."""
-    return ratio(part * 100, whole)
+    """The unrounded percentage. Money is divided as whole cents, so all of it is exactly 100."""
+    return ratio(part * 10_000, whole * 100)
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Scope, model
+from tallyhouse.concurrency import map_together
 from tallyhouse.customers.jobs import rfm_segments
 from tallyhouse.definitions import sql_definition
 from tallyhouse.operators.screening import DataQualityError
 from tallyhouse.plans import exports, jobs
 from tallyhouse.sales.jobs import monthly_revenue, payment_reconciliation
+from tallyhouse.sources.csv_files import LOSSLESS_CSV, write_csv
 from tallyhouse.sources.database import Connection, Database, create_statement
+from tallyhouse.sources.raw import open_raw
 from tallyhouse.sources.warehouse import Warehouse
 from tests.small_shop import SMALL_SHOP
 from tests.support import (
@@ -42,11 +45,16 @@ def by_name(frame):
     return {row[0]: row[1:] for row in rows_of(frame)}
 
 
+def refresh_from_csv(spark, folder):
+    return by_name(jobs.full_refresh(spark, f"{folder}/raw", str(folder), csv_format=LOSSLESS_CSV))
+
+
 @pytest.fixture(scope="module")
 def refreshed(spark, messy, tmp_path_factory):
-    """The folder and the manifest of a full refresh of the messy data."""
-    folder = tmp_path_factory.mktemp("refreshed")
-    return folder, by_name(jobs.full_refresh(spark, messy, str(folder)))
+    """The folder and the manifest of a full refresh of the messy data, delivered as CSV."""
+    folder, raw = tmp_path_factory.mktemp("refreshed"), open_raw(spark, messy)
+    map_together(spark, lambda t: write_csv(raw[t], f"{folder}/raw/{t.raw_name}.csv"), model.TABLES)
+    return folder, refresh_from_csv(spark, folder)
 
 
 @pytest.fixture(scope="module")
@@ -194,15 +202,15 @@ class TestRefresh:
             sql = f"SELECT count(*), {total} FROM ({sql_definition(name)})"
             assert_rows([measured], run_sql(loaded, sql).fetchall())
 
-    def test_a_second_run_writes_nothing(self, spark, messy, refreshed):
+    def test_a_second_run_writes_nothing(self, spark, refreshed):
         folder, manifest = refreshed
         before = file_stamps(folder)
-        assert by_name(jobs.full_refresh(spark, messy, str(folder))) == manifest
+        assert refresh_from_csv(spark, folder) == manifest
         assert file_stamps(folder) == before
 
     def test_a_missing_file_fails_before_anything_is_written(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="raw_customers"):
-            jobs.refresh(spark, str(tmp_path), str(tmp_path / "out"))
+            jobs.full_refresh(spark, str(tmp_path), str(tmp_path / "out"))
         assert not (tmp_path / "out").exists()
 
     def test_only_unfinished_or_outdated_stages_run_again(self, spark, shop, tmp_path, monkeypatch):
@@ -217,7 +225,7 @@ class TestRefresh:
 
         def refresh(**options):
             before = file_stamps(out)
-            manifest = by_name(jobs.refresh(spark, str(delivery), str(out), **options))
+            manifest = by_name(jobs.full_refresh(spark, str(delivery), str(out), **options))
             written = file_stamps(out).items() - before.items()
             return manifest, {path.relative_to(out).parts[:2] for path, _ in written}
 
