@@ -56,6 +56,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command for each job, with the job's parameters as its options."""
     parser = argparse.ArgumentParser("tallyhouse", description="Marketplace analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
@@ -67,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a job, and print or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     if "status" in options:

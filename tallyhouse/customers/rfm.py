@@ -111,6 +111,7 @@ class Edges:
 
 
 def frequency_score(frequency: Column) -> Column:
+    """The F score for a number of orders."""
     capped = F.least(frequency, F.lit(len(FREQUENCY_SCORES))).cast("int")
     return F.get(F.lit(list(FREQUENCY_SCORES)), capped - 1)
 

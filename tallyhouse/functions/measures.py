@@ -10,24 +10,30 @@ from tallyhouse.model import PERSON
 
 
 def total_orders() -> Column:
+    """The orders; no distinct count is needed."""
     return F.count("*").alias("total_orders")
 
 
 def total_customers() -> Column:
+    """The distinct identified people."""
     return F.count_distinct(PERSON).alias("total_customers")
 
 
 def total_revenue() -> Column:
+    """Price plus freight; null if no item has both."""
     return F.sum("order_value").alias("total_revenue")
 
 
 def avg_item_value() -> Column:
+    """The mean per item, not per order, to two places."""
     return rounded_ratio(F.sum("order_value"), F.sum("valued_items")).alias("avg_item_value")
 
 
 def review_count() -> Column:
+    """The orders' reviews."""
     return F.sum("review_count").alias("review_count")
 
 
 def avg_review_score() -> Column:
+    """The mean per review, not per order, to two places."""
     return rounded_ratio(F.sum("score_sum"), F.sum("review_count")).alias("avg_review_score")

@@ -22,10 +22,12 @@ def first_fault(faults: Mapping[str, Column]) -> Column:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The rows that passed, without the reason column."""
     return screened.where(F.col(REASON).isNull()).drop(REASON)
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The rows for the quarantine, with their reason."""
     return screened.where(F.col(REASON).isNotNull())
 
 

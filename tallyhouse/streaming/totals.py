@@ -7,6 +7,7 @@ undo. So a ledger stores what each key's copy contributes, and the totals follow
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from pyspark.sql.types import DataType
 
 from tallyhouse import model
 from tallyhouse.cleaning.rules import first_copies, verdict
-from tallyhouse.concurrency import map_together
 from tallyhouse.customers import rfm
 from tallyhouse.enrichment import item_totals
 from tallyhouse.functions.orders import order_month
@@ -64,9 +64,14 @@ class SellerRevenue(KeyedView):
         scope: Scope = REPORTING_PERIOD,
     ):
         super().__init__(spark, folder)
+        self.tables, self.scope = tables, scope
         self.ledger = Ledger(spark, folder, model.ITEMS, {**self.key, "price": model.DECIMAL})
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """The orders in scope, prepared once for all batches."""
         month, in_scope = order_month().alias("order_month"), F.lit(True).alias("in_scope")
-        self.orders = materialize(scope.orders(tables).select("order_id", month, in_scope))
+        return materialize(self.scope.orders(self.tables).select("order_id", month, in_scope))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         items = spread_join(first_copies(model.ITEMS, batch), self.orders, "order_id", "left")
@@ -111,13 +116,19 @@ class CustomerMetrics(KeyedView):
         scope: Scope = REPORTING_PERIOD,
     ):
         super().__init__(spark, folder)
-        self.scope = scope
+        self.tables, self.scope = tables, scope
         self.ledger = Ledger(spark, folder, model.ORDERS, self._ENTRY)
-        at_rest = [
-            tables[model.CUSTOMERS].select("customer_id", PERSON, F.lit(True).alias("is_known")),
-            item_totals(tables[model.ITEMS]),
-        ]
-        self.customers, self.item_totals = map_together(spark, materialize, at_rest)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """Each customer's person, prepared once for all batches."""
+        is_known = F.lit(True).alias("is_known")
+        return materialize(self.tables[model.CUSTOMERS].select("customer_id", PERSON, is_known))
+
+    @cached_property
+    def item_totals(self) -> DataFrame:
+        """Each order's value, prepared once for all batches."""
+        return materialize(item_totals(self.tables[model.ITEMS]))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         orders = first_copies(model.ORDERS, batch).join(self.item_totals, "order_id", "left")

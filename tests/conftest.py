@@ -7,8 +7,8 @@ from tests.messy_data import messy_tables
 from tests.small_shop import SMALL_SHOP
 from tests.support import sample_dir, write_data
 
-# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of tiny jobs generate more code than the JVM has room for by default.
+_QUICK_JVM = "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")
