@@ -18,6 +18,7 @@ from tallyhouse.sources.scratch import scratch_block
 # The option for each job parameter that can be given on the command line.
 _OPTIONS = {
     "output_dir": {"help": "folder for what the job writes"},
+    "model_dir": {"help": "a model that a predicting job has saved"},
     "strict": {"action": "store_true", "help": "fail when the data breaks a rule"},
     "merge_reviews": {"action": "store_true", "help": "average each order's reviews into one"},
     "top": {"type": int, "help": "length of the list"},

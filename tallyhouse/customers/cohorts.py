@@ -32,6 +32,14 @@ def _final_index(scope: Scope) -> Column:
     return calendar_months("cohort_month", F.lit(scope.calendar()[1])) + 1
 
 
+def _person_months(purchases: DataFrame) -> DataFrame:
+    """One row for each month in which a person bought, with their cohort and its index."""
+    # A person's set of months is bounded by the calendar, however many orders they place.
+    people = purchases.groupBy(PERSON).agg(F.collect_set(order_month()).alias("months"))
+    cohort, month = F.array_min("months"), F.explode("months")
+    return _with_index(people.withColumn("cohort_month", cohort).withColumn("order_month", month))
+
+
 def assign_cohorts(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
     """Each order of a known person, with its month, the person's cohort and its index there."""
     purchases = materialize(
@@ -39,23 +47,15 @@ def assign_cohorts(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFra
             "order_id", PERSON, PURCHASED, order_month().alias("order_month")
         )
     )
-    # Not a window per person: that would put all of a reseller's orders in one task.
-    cohorts = purchases.groupBy(PERSON).agg(F.min("order_month").alias("cohort_month"))
-    return _with_index(spread_join(purchases, cohorts, PERSON)).select(*purchases.columns, *_CELL)
+    # A window would put a reseller's orders in one task; this join splits them by month at least.
+    tagged = spread_join(purchases, _person_months(purchases), [PERSON, "order_month"])
+    return tagged.select(*purchases.columns, *_CELL)
 
 
 def cohort_counts(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
     """The people who bought in each cohort and month. A month without any has no row."""
-    # A person's set of months is bounded by the calendar, however many orders they place.
-    people = (
-        with_person(scope.orders(tables), tables)
-        .groupBy(PERSON)
-        .agg(F.collect_set(order_month()).alias("months"))
-    )
-    active = people.select(
-        F.array_min("months").alias("cohort_month"), F.explode("months").alias("order_month")
-    )
-    return _with_index(active).groupBy(*_CELL).agg(F.count("*").alias("customers"))
+    active = _person_months(with_person(scope.orders(tables), tables))
+    return active.groupBy(*_CELL).agg(F.count("*").alias("customers"))
 
 
 def retention(counts: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyhouse.model import (
     ESTIMATED,
     HANDED_OVER,
     ITEMS,
+    ORDERS,
     PERSON,
     PRODUCTS,
     PURCHASED,
@@ -30,6 +31,7 @@ from tallyhouse.sources.scratch import materialize
 # A seller's record starts from this many ordinary orders, so that a few do not make a reputation.
 SELLER_PRIOR_ORDERS = 5
 REPEAT_HORIZON_MONTHS = 4
+OPEN_STATUSES = ("created", "approved", "shipped")
 
 
 def _log(amount: Column) -> Column:
@@ -106,14 +108,21 @@ def delivery_examples(
     tables: TableSet, scope: Scope, cutoff: date, label: str, outcome: Column
 ) -> Examples:
     """Learn an outcome from orders delivered before the cutoff; score those bought from it on."""
-    orders = scope.orders(tables).withColumn(label, outcome).dropna(subset=label)
-    described, features = purchase_features(tables, orders, cutoff)
-    rows = materialize(described.select("order_id", PURCHASED, DELIVERED, label, *features))
+    described, features = purchase_features(tables, scope.orders(tables), cutoff)
+    labelled = described.withColumn(label, outcome).dropna(subset=label)
+    rows = materialize(labelled.select("order_id", PURCHASED, DELIVERED, label, *features))
     split = time_literal(cutoff)
     past, new = rows.where(F.col(DELIVERED) < split), rows.where(F.col(PURCHASED) >= split)
     return Examples(past, new, features, label)
 
 
+def open_order_features(tables: TableSet, scope: Scope, cutoff: date) -> DataFrame:
+    """The orders still on their way, described just as the `delivery_examples` were."""
+    is_open = F.col("order_status").isin(*OPEN_STATUSES) & F.isnull(DELIVERED)
+    described, _ = purchase_features(tables, tables[ORDERS].where(is_open | scope.covers()), cutoff)
+    return described.where(is_open)
+
+
 def review_examples(tables: TableSet, scope: Scope, cutoff: date) -> Examples:
     """Whether a reviewed order got a bad score, from how it arrived and what it held."""
     features = {

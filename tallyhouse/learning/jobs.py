@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +66,22 @@ def predict_delivery_days(
     return scored.select("order_id", "actual_days", F.col("prediction").alias("predicted_days"))
 
 
+def score_open_orders(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    scope: Scope = REPORTING_PERIOD,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """Apply a saved lateness or delivery time model to the orders that are still on their way.
+
+    Give the scope and the cutoff that the model was trained with.
+    """
+    orders = features.open_order_features(open_tables(spark, data_dir), scope, cutoff)
+    scored = PipelineModel.load(model_dir).transform(orders)
+    return scored.select("order_id", "order_status", "prediction")
+
+
 def predict_low_review(
     spark: SparkSession,
     data_dir: str,

@@ -24,10 +24,25 @@ OUTCOMES = {
 }
 
 
+def with_changed_orders(data_dir, order_ids, changes, folder):
+    """A copy of the data in which those orders' rows have other values, by table and column."""
+    chosen = f"order_id IN {tuple(order_ids)}"
+    for name in SCHEMAS:
+        columns = {column: column for column in SCHEMAS[name].names}
+        columns |= {c: f"if({chosen}, {new}, {c})" for c, new in changes.get(name, {}).items()}
+        select = ", ".join(f"{value} AS {column}" for column, value in columns.items())
+        run_sql(data_dir, f"SELECT {select} FROM {name}").write_parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory):
+    return {job: tmp_path_factory.mktemp(job.__name__) for job in OUTCOMES}
+
+
 @pytest.fixture(scope="module")
-def predictions(spark, sample, tmp_path_factory):
+def predictions(spark, sample, folders):
     """Each predictor's scored rows and its own report on their quality."""
-    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in OUTCOMES}
 
     def run(job):
         rows = rows_of(job(spark, sample, str(folders[job])))
@@ -87,14 +102,9 @@ def test_what_befell_scored_orders_is_not_used(
     spark, predictions, sample, tmp_path, changes, unaffected
 ):
     scored = {key for job in unaffected for key, _ in expected(sample, OUTCOMES[job])}
-    later = f"order_id IN {tuple(scored)}"
-    for name in SCHEMAS:
-        columns = {column: column for column in SCHEMAS[name].names}
-        columns |= {c: f"if({later}, {new}, {c})" for c, new in changes.get(name, {}).items()}
-        select = ", ".join(f"{value} AS {column}" for column, value in columns.items())
-        run_sql(sample, f"SELECT {select} FROM {name}").write_parquet(f"{tmp_path}/{name}.parquet")
+    data = with_changed_orders(sample, scored, changes, tmp_path)
 
-    reruns = map_together(spark, lambda job: rows_of(job(spark, str(tmp_path))), unaffected)
+    reruns = map_together(spark, lambda job: rows_of(job(spark, data)), unaffected)
 
     for job, rerun in zip(unaffected, reruns):
         again = {key: prediction for key, _, prediction in rerun}
@@ -132,6 +142,21 @@ def test_a_saved_model_scores_new_rows(spark, tmp_path):
     assert 0 <= small < 0.1 < unknown < 0.9 < large <= 1
 
 
+def test_an_open_order_gets_the_score_that_it_would_get_in_hindsight(
+    spark, folders, predictions, sample, tmp_path
+):
+    job = jobs.predict_late_delivery
+    hindsight = {order_id: risk for order_id, _, risk in predictions[job][0]}
+    reopened = {"raw_orders": {"order_status": "'shipped'", model.DELIVERED: "NULL"}}
+    data = with_changed_orders(sample, hindsight, reopened, tmp_path)
+
+    scored = jobs.score_open_orders(spark, data, str(folders[job] / "late_delivery" / "model"))
+
+    risks = dict(rows_of(scored, "order_id", "prediction"))
+    assert {order_id: risks[order_id] for order_id in hindsight} == pytest.approx(hindsight)
+    assert all(0 <= risk <= 1 for risk in risks.values())
+
+
 def test_one_outcome_gives_a_constant(spark):
     rows = spark.createDataFrame([(1.0, True), (2.0, True)], "size double, label boolean")
     model = models.fit_probability(models.Examples(rows, rows, ["size"], "label"))
