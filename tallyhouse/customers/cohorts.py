@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.enrichment import item_totals, with_person, with_reviews
+from tallyhouse.enrichment import with_items, with_person, with_reviews
 from tallyhouse.functions.numbers import percent, ratio
 from tallyhouse.functions.orders import delivery_status, order_month
 from tallyhouse.functions.times import SECONDS_PER_DAY, calendar_months, elapsed_seconds
-from tallyhouse.model import ITEMS, PERSON, PURCHASED, TableSet
+from tallyhouse.model import PERSON, PURCHASED, TableSet
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 from tallyhouse.sources.scratch import materialize
@@ -119,7 +119,7 @@ def retention_curve(counts: DataFrame, scope: Scope = REPORTING_PERIOD) -> DataF
 
 def _active_months(tables: TableSet, scope: Scope) -> DataFrame:
     """Each person's revenue in each month that they bought in, with their cohort."""
-    orders = scope.orders(tables).join(item_totals(tables[ITEMS]), "order_id", "left")
+    orders = with_items(scope.orders(tables), tables)
     # After the aggregate, a person's window holds one row per month.
     return _with_index(
         with_person(orders, tables)

@@ -3,6 +3,9 @@
 Items and reviews are reduced to one row per order before they meet the orders. That shrinks the
 shuffle, makes the join one to one whatever an order's size, and turns distinct counts of orders
 into plain counts.
+
+A join is skipped when the orders already carry its columns. So a job that runs many analyses
+calls `prejoin_orders` first, and the analyses need not know.
 """
 
 from __future__ import annotations
@@ -14,15 +17,18 @@ from tallyhouse.functions.orders import item_value
 from tallyhouse.model import (
     CUSTOMERS,
     ITEMS,
+    ORDERS,
     PERSON,
     PRODUCTS,
     REVIEWS,
     TRANSLATION,
     UNKNOWN_CATEGORY,
+    Table,
     TableSet,
 )
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.scope import Scope
+from tallyhouse.sources.scratch import materialize
 
 CATEGORY = "category_name_english"
 
@@ -45,27 +51,58 @@ def review_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_items(tables: TableSet, scope: Scope) -> DataFrame:
-    """The orders in scope that have items, with their `item_totals`."""
-    return scope.orders(tables).join(item_totals(tables[ITEMS]), "order_id")
+def _as_joined(orders: DataFrame, marker: str, how: str) -> DataFrame:
+    """What a join would give, for orders whose `marker` column is null where nothing matched."""
+    return orders.dropna(subset=marker) if how == "inner" else orders
 
 
-def items_in_scope(tables: TableSet, scope: Scope) -> DataFrame:
-    """The items of the orders in scope."""
-    return spread_join(tables[ITEMS], scope.orders(tables).select("order_id"), "order_id")
+def with_items(orders: DataFrame, tables: TableSet, how: str = "left") -> DataFrame:
+    """Orders, one row each, with their `item_totals`."""
+    if "item_count" in orders.columns:
+        return _as_joined(orders, "item_count", how)
+    return orders.join(item_totals(tables[ITEMS]), "order_id", how)
 
 
 def with_reviews(orders: DataFrame, tables: TableSet, how: str = "left") -> DataFrame:
     """Orders, one row each, with their `review_totals`."""
+    if "review_count" in orders.columns:
+        return _as_joined(orders, "review_count", how)
     return orders.join(review_totals(tables[REVIEWS]), "order_id", how)
 
 
 def with_customer(orders: DataFrame, tables: TableSet, how: str = "inner") -> DataFrame:
     """Orders with their customer's columns, and `has_customer`, which is null without a match."""
+    if "has_customer" in orders.columns:
+        return _as_joined(orders, "has_customer", how)
     customers = tables[CUSTOMERS].withColumn("has_customer", F.lit(True))
     return spread_join(orders, customers, "customer_id", how)
 
 
+def prejoin_orders(tables: TableSet, scope: Scope) -> TableSet:
+    """The tables, with the orders in scope joined to their totals and customers once and for all.
+
+    The joined orders are stored when they are first used.
+    """
+
+    def open_table(table: Table) -> DataFrame:
+        if table is not ORDERS:
+            return tables[table]
+        orders = with_reviews(with_items(scope.orders(tables), tables), tables)
+        return materialize(with_customer(orders, tables, "left"))
+
+    return TableSet(open_table)
+
+
+def orders_with_items(tables: TableSet, scope: Scope) -> DataFrame:
+    """The orders in scope that have items, with their `item_totals`."""
+    return with_items(scope.orders(tables), tables, "inner")
+
+
+def items_in_scope(tables: TableSet, scope: Scope) -> DataFrame:
+    """The items of the orders in scope."""
+    return spread_join(tables[ITEMS], scope.orders(tables).select("order_id"), "order_id")
+
+
 def with_person(orders: DataFrame, tables: TableSet) -> DataFrame:
     """The orders whose buyer is a known person, with their customer's columns."""
     return with_customer(orders, tables).where(F.col(PERSON).isNotNull())

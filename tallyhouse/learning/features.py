@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.enrichment import item_totals, with_customer, with_person, with_reviews
+from tallyhouse.enrichment import with_customer, with_items, with_person, with_reviews
 from tallyhouse.functions.orders import is_late, is_low_score
 from tallyhouse.functions.times import fractional_days, time_literal
 from tallyhouse.learning.models import Examples
@@ -17,7 +17,6 @@ from tallyhouse.model import (
     DELIVERED,
     ESTIMATED,
     HANDED_OVER,
-    ITEMS,
     ORDERS,
     PERSON,
     PRODUCTS,
@@ -134,11 +133,8 @@ def review_examples(tables: TableSet, scope: Scope, cutoff: date) -> Examples:
         "log_value": _log(F.col("order_value")),
     }
     label = is_low_score("lowest_score").alias("is_low")
-    rows = materialize(
-        with_reviews(scope.orders(tables), tables, "inner")
-        .join(item_totals(tables[ITEMS]), "order_id", "left")
-        .select("order_id", PURCHASED, label, *_as_columns(features))
-    )
+    orders = with_items(with_reviews(scope.orders(tables), tables, "inner"), tables)
+    rows = materialize(orders.select("order_id", PURCHASED, label, *_as_columns(features)))
     is_past = F.col(PURCHASED) < time_literal(cutoff)
     return Examples(rows.where(is_past), rows.where(~is_past), list(features), "is_low")
 
@@ -173,7 +169,7 @@ def repeat_examples(tables: TableSet, scope: Scope, cutoff: date) -> Examples:
         again = (F.count_if((bought >= day) & (bought < until)) > 0).alias("bought_again")
         return F.when(F.min(bought) < day, F.struct(again, *_as_columns(_history_features(day))))
 
-    orders = scope.orders(tables).join(item_totals(tables[ITEMS]), "order_id", "left")
+    orders = with_items(scope.orders(tables), tables)
     people = materialize(
         with_person(orders, tables)
         .groupBy(PERSON)

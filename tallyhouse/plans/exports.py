@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse import model
 from tallyhouse.concurrency import map_together, run_together
 from tallyhouse.customers import rfm
-from tallyhouse.model import DELIVERED, ESTIMATED, PERSON, PURCHASED, TableSet
+from tallyhouse.enrichment import prejoin_orders
+from tallyhouse.model import TableSet
 from tallyhouse.operators.reports import Line, as_count, constant_rows
 from tallyhouse.sales import marts, reports
-from tallyhouse.scope import REPORTING_PERIOD, Scope
+from tallyhouse.scope import ALL_HISTORY, REPORTING_PERIOD, Scope
 from tallyhouse.sources.csv_files import read_export, write_csv
 
 MARTS = {
@@ -38,15 +39,12 @@ REPORTS = {
     "revenue_growth": reports.revenue_growth,
 }
 
-# What the marts and the reports read.
-REPORTED_COLUMNS = {
-    model.CUSTOMERS: ("customer_id", PERSON, "customer_city", "customer_state"),
-    model.SELLERS: ("seller_id", "seller_city", "seller_state"),
-    model.PRODUCTS: ("product_id", "product_category_name"),
-    model.TRANSLATION: ("product_category_name", "product_category_name_english"),
-    model.ORDERS: ("order_id", "customer_id", "order_status", PURCHASED, DELIVERED, ESTIMATED),
-    model.ITEMS: (*model.ITEMS.key, "product_id", "seller_id", "price", "freight_value"),
+# What the marts and the reports read more than once, besides the joined orders.
+_SOLD = {model.ITEMS: (*model.ITEMS.key, "product_id", "seller_id", "price", "freight_value")}
+REUSED_BY_REPORTS = _SOLD | {model.REVIEWS: ("order_id", "review_score")}
+REUSED_BY_MARTS = _SOLD | {
     model.REVIEWS: ("review_id", "order_id", "review_score"),
+    model.PRODUCTS: ("product_id", "product_category_name"),
 }
 
 # The exports whose revenue is not in a column named total_revenue.
@@ -62,7 +60,8 @@ def export_marts(
     spark: SparkSession, tables: TableSet, folder: str, scope: Scope = REPORTING_PERIOD
 ) -> DataFrame:
     """Replace all six marts' exports, and return their manifest."""
-    map_together(spark, lambda name: export_mart(name, tables, folder, scope), MARTS)
+    joined = prejoin_orders(tables, scope)
+    map_together(spark, lambda name: export_mart(name, joined, folder, scope), MARTS)
     return manifest(spark, folder, MARTS)
 
 
@@ -101,9 +100,10 @@ def export_counted(rows: DataFrame, path: str) -> int:
 
 def export_reports(spark: SparkSession, tables: TableSet, folder: str) -> DataFrame:
     """Replace the answers to the ten business questions, and list their sizes."""
+    joined = prejoin_orders(tables, ALL_HISTORY)
 
     def answer(name: str) -> int:
-        return export_counted(REPORTS[name](tables), f"{folder}/{name}")
+        return export_counted(REPORTS[name](joined), f"{folder}/{name}")
 
     sizes = zip(REPORTS, map_together(spark, answer, REPORTS))
     return constant_rows(

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.enrichment import item_totals, orders_with_items, with_customer, with_reviews
+from tallyhouse.enrichment import orders_with_items, with_customer, with_items, with_reviews
 from tallyhouse.functions import measures
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.orders import order_month
-from tallyhouse.model import ITEMS, ORDERS, PAYMENTS, TableSet
+from tallyhouse.model import ORDERS, PAYMENTS, TableSet
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 
 
@@ -47,8 +47,7 @@ def payment_reconciliation(tables: TableSet) -> DataFrame:
         .otherwise("underpaid")
     )
     return (
-        tables[ORDERS]
-        .join(item_totals(tables[ITEMS]), "order_id", "left")
+        with_items(tables[ORDERS], tables)
         .join(paid, "order_id", "left")
         .select(
             "order_id",
