@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import model
@@ -59,13 +59,13 @@ class OrderStore:
     _VERSION = {"changed_at": "last_changed_at", "update_id": "last_update_id"}
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = schema_of({**ORDERS.types, "last_changed_at": TIME, "last_update_id": BIGINT})
-        self.table = KeyedTable(spark, folder, schema, ORDERS.key)
+        origin = {"last_changed_at": TIME, "last_update_id": BIGINT, "was_new": model.BOOLEAN}
+        self.table = KeyedTable(spark, folder, schema_of({**ORDERS.types, **origin}), ORDERS.key)
 
     def start(self, orders: DataFrame) -> None:
         """Store the starting rows, unless the table has been started before."""
-        no_version = dict.fromkeys(self._VERSION.values(), F.lit(None))
-        self.table.replace(0, orders.withColumns(no_version))
+        no_origin = dict.fromkeys([*self._VERSION.values(), "was_new"], F.lit(None))
+        self.table.replace(0, orders.withColumns(no_origin))
 
     def merge(self, updates: DataFrame) -> MergeCounts:
         """Store each order's latest update, unless the stored row is as new or newer."""
@@ -76,14 +76,14 @@ class OrderStore:
         is_new = F.isnull("stored")
         newer = offered.join(stored, "order_id", "left").where(is_new | (version > F.col("stored")))
 
-        counts = Observation()
-        tallies = F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("updated")
-        self.table.upsert(self.table.next_version(), newer.observe(counts, *tallies))
-        return MergeCounts(**counts.get)
+        number = self.table.next_version()
+        self.table.upsert(number, newer.withColumn("was_new", is_new))
+        counts = F.count_if("was_new"), F.count_if(~F.col("was_new"))
+        return MergeCounts(*self.table.changes(number).agg(*counts).first())
 
     def read(self) -> DataFrame:
         """The current orders, each with the id of the update that it came from, if any."""
-        return self.table.read().drop("last_changed_at")
+        return self.table.read().drop("last_changed_at", "was_new")
 
 
 class MonthlyMart:
@@ -115,16 +115,17 @@ class MonthlyMart:
         self.table.replace(0, mart.withColumn("refreshed", F.lit(False)))
 
     def refresh(self, tables: TableSet, updates: DataFrame) -> None:
-        """Recompute the months in which the updates touch `tables`; remove those left empty.
+        """Recompute the months touched by all the updates since `tables`; remove those left empty.
 
-        An update can move an order's purchase time, so it touches the month before and after.
+        An update can move an order's purchase time. So it touches the order's first month, its new
+        one, and any month that an earlier refresh may have moved the order to.
         """
         orders = tables[ORDERS].select(*self.INPUT_COLUMNS[ORDERS])
         latest = materialize(latest_updates(updates).select(orders.columns))
         replaced = orders.join(latest, "order_id", "left_semi")
-        touched = materialize(
-            replaced.union(latest).select(order_month().alias("order_month")).distinct()
-        )
+        moved = replaced.union(latest).select(order_month().alias("order_month"))
+        refreshed_before = self.table.read().where("refreshed").select("order_month")
+        touched = materialize(moved.union(refreshed_before).distinct())
 
         merged = orders.join(latest, "order_id", "left_anti").union(latest)
         affected = spread_join(

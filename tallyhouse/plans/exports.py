@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import model
@@ -92,10 +92,9 @@ def manifest(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFram
 
 
 def export_counted(rows: DataFrame, path: str) -> int:
-    """Replace an export, and return the number of rows written."""
-    written = Observation()
-    write_csv(rows.observe(written, F.count("*").alias("rows")), path)
-    return written.get["rows"]
+    """Replace an export, and return the number of rows that its files hold."""
+    write_csv(rows, path)
+    return read_export(rows.sparkSession, path, rows.schema).count()
 
 
 def export_reports(spark: SparkSession, tables: TableSet, folder: str) -> DataFrame:

@@ -46,8 +46,11 @@ LOSSLESS_CSV = CsvFormat(missing_words=())
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace `path` with a folder of headered parts. Read in name order, they keep a sort."""
+    # A lone null would make an empty line, which is no record to any reader.
+    null = '""' if len(rows.columns) == 1 else ""
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    files.replacing_writer(rows).options(**_SYNTAX, **untrimmed, lineSep="\n").csv(path)
+    writer = files.replacing_writer(rows).options(**_SYNTAX, **untrimmed)
+    writer.csv(path, lineSep="\n", nullValue=null)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

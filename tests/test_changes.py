@@ -86,3 +86,8 @@ def test_only_touched_months_are_replaced_and_an_emptied_one_goes(spark, tmp_pat
         ]
     rewritten = spark.read.parquet(*map(str, tmp_path.glob("out/monthly_mart/*-changes")))
     assert {row.order_month.month for row in rewritten.collect()} == {2, 3}
+
+    feed = [{**moved, PURCHASED: "2017-03-01"}, {**moved, PURCHASED: "2017-04-01"}]
+    moved_again = shop_with_updates(tmp_path / "later", *feed)
+    mart = jobs.refresh_monthly_revenue(spark, moved_again, str(tmp_path / "out"))
+    assert rows_of(mart, "total_revenue", "refreshed") == [(198, False), (308, True)]

@@ -38,6 +38,11 @@ def test_an_export_reads_back_unchanged(spark, tmp_path):
     assert csv_rows(tmp_path)[0]["time"] == "2017-01-02 01:00:00"
 
 
+def test_a_one_column_export_keeps_its_null_rows(spark, tmp_path):
+    csv_files.write_csv(spark.createDataFrame([("a",), (None,)], "text string"), str(tmp_path))
+    assert csv_rows(tmp_path) == [{"text": "a"}, {"text": ""}]
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "any.csv"
     path.write_text('zip,size.cm,photos,note\n01037,1.5,3,"a, ""b""\nc"\n2,2,NA,7\n')
