@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -62,10 +62,12 @@ def read_csv(spark: SparkSession, path: str, csv_format: CsvFormat = DELIVERED_C
     """Read a file or folder of unknown shape, inferring each column's type from all its values."""
     texts = _reader(spark, csv_format).csv(files.require(spark, path))
     names = texts.columns
+    if not names:
+        raise ValueError(f"{path} has no header")
     # A header may hold dots or backticks, so columns are addressed by position until the end.
     texts = texts.toDF(*(f"field_{position}" for position in range(len(names))))
     fields = [null_if_missing(F.col(name), csv_format.missing_words) for name in texts.columns]
-    kinds = texts.agg(*(inferred_type(field, F.count("*")) for field in fields)).first()
+    kinds = texts.agg(*map(_readable_type, fields)).first()
     values = [field.cast(_INFERRED_TYPES[kind]) for field, kind in zip(fields, kinds)]
     return texts.select(*values).toDF(*names)
 
@@ -111,6 +113,12 @@ def read_declared_csv(
     )
 
 
+def _readable_type(field: Column) -> Column:
+    """Aggregate: the inferred type, but text for digits too many for a number, as in long ids."""
+    too_long = F.bool_or(field.rlike(r"\A-?\d{19}"))
+    return F.when(too_long, "text").otherwise(inferred_type(field, F.count("*")))
+
+
 def _reader(spark: SparkSession, csv_format: CsvFormat) -> DataFrameReader:
     return spark.read.options(
         **_SYNTAX, multiLine=csv_format.multiline, nullValue=_UNUSED_NULL_SPELLING

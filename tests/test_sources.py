@@ -51,6 +51,14 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     assert rows_of(frame) == [(1037, 1.5, 3.0, 'a, "b"\nc'), (2, 2.0, None, "7")]
 
 
+def test_long_numeric_ids_stay_text_and_a_file_needs_a_header(spark, tmp_path):
+    (tmp_path / "ids.csv").write_text("id\n" + "9" * 32)
+    assert rows_of(csv_files.read_csv(spark, str(tmp_path / "ids.csv"))) == [("9" * 32,)]
+    (tmp_path / "blank.csv").touch()
+    with pytest.raises(ValueError, match="blank.csv has no header"):
+        csv_files.read_csv(spark, str(tmp_path / "blank.csv"))
+
+
 def test_unreadable_records_are_set_aside_or_fail_the_read(spark, tmp_path):
     lines = ["seller_state,seller_city,seller_zip_code_prefix,seller_id", "QA,n/a,01037.0,good"]
     lines += ["QA,x,north,wordy", "QA,x,1", "QA,x,1,long,extra"]
