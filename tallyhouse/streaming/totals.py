@@ -136,23 +136,38 @@ class CustomerMetrics(KeyedView):
         entries = spread_join(orders, self.customers, "customer_id", "left").withColumn(
             "entry", F.when(is_sale & self.scope.covers(), F.struct(*self._ENTRY))
         )
-        touched = (
-            self.ledger.post(number, batch, entries)
-            .select(F.inline(F.array_compact(F.array("entry", "replaced"))))
-            .select(PERSON)
-            .distinct()
+        changes = self.ledger.post(number, batch, entries)
+        totals = self._add(changes.dropna(subset="entry").select("entry.*"), number)
+
+        corrected = changes.dropna(subset="replaced").select(f"replaced.{PERSON}").distinct()
+        if not corrected.isEmpty():
+            others = spread_join(totals, corrected, PERSON, "left_anti", match_nulls=True)
+            totals = others.unionByName(self._recount(corrected))
+        self.table.upsert(number, totals, remove_if=F.col("frequency") == 0)
+
+    def _add(self, orders: DataFrame, number: int) -> DataFrame:
+        """The stored totals of these orders' buyers, with the orders added."""
+        return (
+            self.table.lookup(orders, before=number)
+            .unionByName(orders.groupBy(PERSON).agg(*rfm.person_totals()))
+            .groupBy(PERSON)
+            .agg(
+                F.max("last_purchase_date").alias("last_purchase_date"),
+                F.sum("frequency").alias("frequency"),
+                F.sum("monetary").alias("monetary"),
+            )
         )
 
-        # A latest purchase cannot be subtracted, so the touched people are totalled afresh. Each
-        # also gets a blank row, which leaves a total of no orders if all of theirs have gone.
+    def _recount(self, people: DataFrame) -> DataFrame:
+        """Fresh totals for people who lost an order, as a latest purchase cannot be subtracted."""
         current = self.ledger.table.read().dropna(subset="entry").select("entry.*")
-        totals = (
-            spread_join(current, touched, PERSON, "left_semi", match_nulls=True)
-            .unionByName(touched, allowMissingColumns=True)
+        # A blank row for each person leaves a total of no orders if all of theirs have gone.
+        return (
+            spread_join(current, people, PERSON, "left_semi", match_nulls=True)
+            .unionByName(people, allowMissingColumns=True)
             .groupBy(PERSON)
             .agg(*rfm.person_totals(F.isnotnull(PURCHASED)))
         )
-        self.table.upsert(number, totals, remove_if=F.col("frequency") == 0)
 
     def read(self) -> DataFrame:
         totals = self.table.read()
