@@ -8,7 +8,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from tallyhouse.session import SKEW_SETTINGS, apply_defaults
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def _hash(columns: Iterable[str]) -> Column:
@@ -29,12 +37,17 @@ def spread_join(
     key, so Spark would join in place and leave a best seller, or all null keys, to a single task.
     Joining on the key's hash as well matches the same rows but gives the join its own shuffles.
     No broadcast is forced: Spark chooses one when it finds a side below its size threshold.
+
+    A session that has no skew settings of its own is given those that the splitting needs.
     """
-    twins = {name: f"_right_{name}" for name in ([on] if isinstance(on, str) else on)}
+    apply_defaults(left.sparkSession, SKEW_SETTINGS)
+    keys = [on] if isinstance(on, str) else on
+    twins = {name: unused_name(f"_right_{name}", left, right) for name in keys}
+    key_hash = unused_name("_key_hash", left, right)
     equal = F.equal_null if match_nulls else operator.eq
     # The left hash is a column that is dropped, so that the next join cannot stay in place either.
-    hashed = left.withColumn(_KEY_HASH, _hash(twins))
-    same_hash = F.col(_KEY_HASH) == _hash(twins.values())
+    hashed = left.withColumn(key_hash, _hash(twins))
+    same_hash = F.col(key_hash) == _hash(twins.values())
     same_key = [equal(F.col(name), F.col(twin)) for name, twin in twins.items()]
     joined = hashed.join(right.withColumnsRenamed(twins), [same_hash, *same_key], how)
-    return joined.drop(_KEY_HASH, *twins.values())
+    return joined.drop(key_hash, *twins.values())

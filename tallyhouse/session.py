@@ -5,7 +5,12 @@ No result depends on them, so the jobs also run on a session that was built else
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -18,13 +23,16 @@ _START_UP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Each applies unless the cluster or the caller has set it.
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Hot join keys are split at run time. A repeated key compresses well, so its partition looks
-    # smaller than it is, and Spark's own factor of 5 would let it pass.
+# Hot join keys are split at run time. A repeated key compresses well, so its partition looks
+# smaller than it is, and Spark's own factor of 5 would let it pass.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+_SQL_DEFAULTS = {
+    **SKEW_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
     # A join whose partitions prove small enough is done by hashing, without sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -37,7 +45,43 @@ def build_session(
     settings = {**_START_UP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("tallyhouse").config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
+    apply_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Make each of the settings, unless the cluster or the caller has already made it."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Make the settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            elif value != settings[name]:
+                spark.conf.set(name, value)
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run in the session's own process, and so see its disk and its memory."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+
+
+def single_process_folder() -> str:
+    """Working space for a session without a cluster. It is removed when the program ends."""
+    return Path(_own_folder().name).as_uri()

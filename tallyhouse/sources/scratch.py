@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_single_process, single_process_folder
 from tallyhouse.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,19 +23,15 @@ _block_folder: ContextVar[str | None] = ContextVar("scratch_block_folder", defau
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session that runs its tasks in its own process may leave it unset.
     """
-    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_single_process(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     with _choosing_folder:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError(
-                    f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
-                )
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-            folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+        return single_process_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -42,6 +39,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _store(block: str | None, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{block}/{uuid.uuid4().hex}" if block else new_folder(spark, "scratch")
+    rows.write.parquet(path, partitionBy=partition_by)
+    if not block:
+        system, location = locate(spark, path)
+        system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, for several readers, as a Parquet table in the shared folder.
 
@@ -49,22 +56,19 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     a lost executor costs no recomputation. The table lasts to the end of the surrounding
     `scratch_block` or, outside any, of the application.
     """
-    spark, block = rows.sparkSession, _block_folder.get()
-    path = f"{block}/{uuid.uuid4().hex}" if block else new_folder(spark, "scratch")
-    rows.write.parquet(path, partitionBy=partition_by)
-    if not block:
-        system, location = locate(spark, path)
-        system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(_block_folder.get(), rows, partition_by)
 
 
 @contextmanager
-def scratch_block(spark: SparkSession) -> Iterator[None]:
-    """Gather the tables materialized in a block in a new folder, and remove it afterwards."""
-    folder = new_folder(spark, "scratch")
+def scratch_block(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gather the tables materialized in a block in a new folder, and remove it afterwards.
+
+    Gives a function that materializes a result so that it outlasts the block.
+    """
+    folder, enclosing = new_folder(spark, "scratch"), _block_folder.get()
     token = _block_folder.set(folder)
     try:
-        yield
+        yield partial(_store, enclosing)
     finally:
         _block_folder.reset(token)
         system, location = locate(spark, folder)
