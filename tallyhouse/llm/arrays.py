@@ -163,3 +163,22 @@ def window_hashes(hashes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
     for length in range(1, longest):
         windows = pair_hash(windows[:-1], hashes[length:])
         yield windows
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort for keys that leave room for a position in 63 bits, but much faster."""
+    bits = len(keys).bit_length()
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def share_of(hashes: np.ndarray, shares: np.ndarray | int) -> np.ndarray:
+    """In which of so many equal ranges each hash lies."""
+    return ((hashes >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).view(np.int64)
+
+
+def blocks_by_shard(shard: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """Columns with one row per `shard`, which packs that shard's values in their given order."""
+    order = stable_order(shard)
+    bounds = run_bounds(shard[order])
+    packed = {name: pack(values[order], bounds) for name, values in columns.items()}
+    return {"shard": shard[order[bounds[:-1]]], **packed}
