@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import let, utf8
+from tallyhouse.llm.frames import bytes_between, utf8
 from tallyhouse.operators.joins import unused_name
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.sources.scratch import materialize
@@ -194,16 +194,6 @@ def find_contamination(
     return marked.withColumns({field: F.col(name)[field] for field in _FINDINGS.names}).drop(name)
 
 
-def _text_between(text: Column, spans: Column) -> Column:
-    def cut(content: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), spans["end"])
-        ends = F.concat(spans["start"], F.array(F.length(content)))
-        kept = F.zip_with(starts, ends, lambda a, b: content.substr(a + 1, b - a).cast("string"))
-        return F.array_join(kept, "")
-
-    return let(text.cast("binary"), cut)
-
-
 def decontaminate(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -221,7 +211,7 @@ def decontaminate(
     is_kept = F.col("n_hit") <= max_hit_share * F.col("n_words")
     if not max_hit_share:
         return found.where(is_kept).select("doc.*")
-    text = F.when(F.col("n_hit") > 0, _text_between(F.col("text"), F.col("spans")))
+    text = F.when(F.col("n_hit") > 0, bytes_between(utf8("text"), F.col("spans")).cast("string"))
     doc = F.col("doc").withField("text", text.otherwise(F.col("text")))
     # Filtering in a generator, as a filter would have Spark scan the texts a second time.
     return found.select(F.inline(F.when(is_kept, F.array(doc))))

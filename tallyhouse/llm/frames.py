@@ -44,6 +44,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def bytes_between(content: Column, spans: Column) -> Column:
+    """What is left of the bytes without the spans, which are in order and do not overlap."""
+
+    def cut(whole: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), spans["end"])
+        ends = F.concat(spans["start"], F.array(F.length(whole)))
+        kept = F.zip_with(starts, ends, lambda a, b: whole.substr(a + 1, b - a).cast("string"))
+        return F.array_join(kept, "").cast("binary")
+
+    return let(content, cut)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

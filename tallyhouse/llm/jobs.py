@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import mixing, warc
+from tallyhouse.llm import kneser_ney, mixing, quality, warc
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.exact_dedup import find_copies
-from tallyhouse.llm.frames import utf8
+from tallyhouse.llm.frames import utf8, working_tables
+from tallyhouse.llm.jaccard_join import Similarity, similarity_classes
 from tallyhouse.llm.secret_scan import SHAPES, scan_secrets
 from tallyhouse.llm.sharding import assign_shards, rendezvous_shard
+from tallyhouse.llm.substring_dedup import remove_repeats
 from tallyhouse.sources.scratch import materialize, new_folder
 
 SHARDS = 40
@@ -51,6 +53,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Classify documents with a model of all those in the folder that are labelled good."""
+    spark = docs.sparkSession
+    with working_tables(spark) as keep:
+        labelled, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+        model = kneser_ney.train(quality.trusted_documents(labelled, labels))
+        return keep(quality.classify(docs, model))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's perplexity, and say whether it is usual for its language."""
+    return judge_quality(read_table(spark, data_dir, "documents"), data_dir).drop("digest")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the places of each document's secrets, and count those of each known shape."""
 
@@ -70,6 +86,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of 85% shared four-word shingles connect."""
+    docs = read_table(spark, data_dir, "documents")
+    return similarity_classes(docs, Similarity(width=4, threshold=0.85)).drop("is_first", "digest")
+
+
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """Give each document its shard and slot, and the shard it would have with one shard more."""
     sized = read_table(spark, data_dir, "documents").select(
@@ -95,3 +117,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.count_copies(measured, plan).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 400 bytes that occurs twice, and report on what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        (F.length(utf8("text")) - F.length("remaining")).cast("long").alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
