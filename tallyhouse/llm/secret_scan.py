@@ -119,13 +119,13 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             counts, entering, leaving = last["counts"], symbols[at], F.get(symbols, at - window)
 
             def change(symbol: Column, by: int) -> Column:
-                return F.zeroifnull(terms[counts[symbol] + by] - terms[counts[symbol]])
+                return terms[counts[symbol] + by] - terms[counts[symbol]]
 
             def recount(count: Column, symbol: Column) -> Column:
                 gone = symbol.eqNullSafe(leaving).cast("int")
                 return count + (symbol == entering).cast("int") - gone
 
-            swap = change(entering, 1) + change(leaving, -1)
+            swap = change(entering, 1) + F.when(at >= window, change(leaving, -1)).otherwise(0)
             total = last["total"] + F.when(entering == leaving, 0).otherwise(swap)
             least = F.when(at >= window - 1, F.least(last["least"], total))
             return state(F.transform(counts, recount), total, least)
