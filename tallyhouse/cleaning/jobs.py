@@ -7,84 +7,150 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import model
-from tallyhouse.cleaning import records
+from tallyhouse.cleaning import delivery, records
 from tallyhouse.cleaning.staging import StagingArea
 from tallyhouse.concurrency import map_together
 from tallyhouse.functions.numbers import with_doubles
 from tallyhouse.model import LINE_NO, Table
+from tallyhouse.sources.csv_files import DELIVERED_CSV, CsvFormat
 from tallyhouse.sources.files import replacing_writer
-from tallyhouse.sources.raw import open_raw, read_records
+from tallyhouse.sources.raw import FileNames, RawFolder, read_records
 from tallyhouse.sources.scratch import materialize, new_folder
 
 
-def _stage(
-    spark: SparkSession, table: Table, data_dir: str, output_dir: str | None, strict: bool
-) -> DataFrame:
-    area = StagingArea(spark, output_dir or new_folder(spark, "staging"))
-    return with_doubles(area.stage(table, open_raw(spark, data_dir)[table], strict))
+def _stage(source: RawFolder, table: Table, output_dir: str | None, strict: bool) -> DataFrame:
+    area = StagingArea(source.spark, output_dir or new_folder(source.spark, "staging"))
+    return with_doubles(area.stage(table, source.stored(table), strict))
 
 
 def clean_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
 ) -> DataFrame:
     """Standardise customers' cities and states, keep the first row per id, and stage them."""
-    return _stage(spark, model.CUSTOMERS, data_dir, output_dir, strict)
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return _stage(source, model.CUSTOMERS, output_dir, strict)
 
 
 def clean_sellers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
 ) -> DataFrame:
     """Standardise sellers' cities and states, keep the first row per id, and stage them."""
-    return _stage(spark, model.SELLERS, data_dir, output_dir, strict)
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return _stage(source, model.SELLERS, output_dir, strict)
 
 
 def clean_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
 ) -> DataFrame:
     """Standardise and fill product categories, keep the first row per id, and stage them."""
-    return _stage(spark, model.PRODUCTS, data_dir, output_dir, strict)
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return _stage(source, model.PRODUCTS, output_dir, strict)
 
 
 def clean_translation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
 ) -> DataFrame:
     """Stage the category lookup so that each category finds at most one English name."""
-    return _stage(spark, model.TRANSLATION, data_dir, output_dir, strict)
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return _stage(source, model.TRANSLATION, output_dir, strict)
 
 
 def clean_geolocation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
 ) -> DataFrame:
     """Standardise the cities and states of the geolocation points, and stage them all."""
-    return _stage(spark, model.GEOLOCATION, data_dir, output_dir, strict=False)
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return _stage(source, model.GEOLOCATION, output_dir, strict)
 
 
 def clean_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
 ) -> DataFrame:
     """Parse order times, blank impossible deliveries, keep the first row per id, and stage them."""
-    return _stage(spark, model.ORDERS, data_dir, output_dir, strict)
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return _stage(source, model.ORDERS, output_dir, strict)
 
 
 def clean_order_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
 ) -> DataFrame:
     """Keep the first row per item, reject negative amounts, add item totals, and stage them."""
-    return _stage(spark, model.ITEMS, data_dir, output_dir, strict)
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return _stage(source, model.ITEMS, output_dir, strict)
 
 
 def clean_payments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
 ) -> DataFrame:
     """Keep the first row per payment, with its values untouched, and stage them."""
-    return _stage(spark, model.PAYMENTS, data_dir, output_dir, strict)
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return _stage(source, model.PAYMENTS, output_dir, strict)
 
 
 def clean_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
 ) -> DataFrame:
     """Parse review times, fill comments, check scores, remove exact repeats, and stage them."""
-    return _stage(spark, model.REVIEWS, data_dir, output_dir, strict)
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return _stage(source, model.REVIEWS, output_dir, strict)
+
+
+def ingest_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    strict: bool = False,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
+) -> DataFrame:
+    """Turn delivered CSV files into nine raw tables, and judge each record and broken line."""
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return delivery.ingest(source, RawFolder(spark, output_dir), strict)
 
 
 def _store_records(judged: DataFrame, tables: Sequence[Table], output_dir: str | None) -> DataFrame:

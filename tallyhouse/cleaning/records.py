@@ -11,18 +11,17 @@ from tallyhouse import model
 from tallyhouse.functions.csv_fields import (
     inferred_type,
     null_if_missing,
+    parse_delivered,
     parse_field,
     split_record,
 )
-from tallyhouse.model import DECIMAL, INTEGER, LINE_NO, TEXT, Table
+from tallyhouse.model import LINE_NO, TEXT, Table
 from tallyhouse.operators.reports import constant_rows
 
 RECORD_TABLES = (model.REVIEWS, model.ITEMS, model.PRODUCTS, model.SELLERS)
 
 OK, HEADER, MALFORMED = "ok", "header", "malformed"
 
-_FROM_10_POW_15 = r"\A-?0*+\d{16}"
-
 
 def _by_table(tables: Sequence[Table], expression: Callable[[Table], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("table_name") == t.name, expression(t)) for t in tables))
@@ -52,13 +51,6 @@ def split_records(records: DataFrame, tables: Sequence[Table] = RECORD_TABLES) -
     )
 
 
-def _is_bad_value(table: Table, name: str, field: Column) -> Column:
-    # A zip prefix is stored as a bigint, but one beyond 32 bits is no zip prefix.
-    kind = INTEGER if name.endswith("_zip_code_prefix") else table.types[name]
-    unparsed = field.isNotNull() & parse_field(field, kind).isNull()
-    return unparsed | field.rlike(_FROM_10_POW_15) if kind == DECIMAL else unparsed
-
-
 def _leftmost_fault(table: Table) -> Column:
     """A struct of `verdict` and `bad_column` for the first field that cannot be loaded."""
     faults = []
@@ -66,7 +58,8 @@ def _leftmost_fault(table: Table) -> Column:
         if name in table.widths:
             verdict, broken = "too_long", F.length(field) > table.widths[name]
         elif table.types[name] != TEXT:
-            verdict, broken = "bad_value", _is_bad_value(table, name, field)
+            value = parse_delivered(name, field, table.types[name])
+            verdict, broken = "bad_value", field.isNotNull() & value.isNull()
         else:
             continue
         fault = F.struct(F.lit(verdict).alias("verdict"), F.lit(name).alias("bad_column"))

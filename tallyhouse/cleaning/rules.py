@@ -1,8 +1,9 @@
 """How the raw tables are cleaned.
 
 A table's values are standardised, the copies of a key collapse into the first of them, and what
-remains is judged; a later copy never takes a rejected row's place. `clean` gives the accepted
-rows. `screen` also keeps the rejected ones and the counts, for the quarantine and the reports.
+remains is judged, bad values of a delivered record included; a later copy never takes a rejected
+row's place. `clean` gives the accepted rows. `screen` also keeps the rejected ones and the counts,
+for the quarantine and the reports.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tallyhouse.model import DELIVERED, ITEMS, LINE_NO, ORDERS, PURCHASED, REVIE
 from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.reports import stack
 from tallyhouse.operators.screening import REASON, accepted, first_fault
+from tallyhouse.sources.raw import read_fault
 
 # How many raw rows a screened row stands for.
 COPIES = "copies"
@@ -102,7 +104,9 @@ def first_copies(table: Table, raw: DataFrame) -> DataFrame:
         return keep_first(rows.where(_has_key(table)), table.key, LINE_NO, copies)
     if table is REVIEWS:
         comments = [F.first(name).alias(name) for name in _COMMENTS]
-        return rows.groupBy(review_identity()).agg(*comments, copies).select(*rows.columns, COPIES)
+        faults = [name for name in rows.columns if name not in table.columns]
+        repeats = rows.groupBy(*review_identity(), *faults)
+        return repeats.agg(*comments, copies).select(*rows.columns, COPIES)
     return rows.withColumn(COPIES, F.lit(1))
 
 
@@ -113,16 +117,19 @@ def _cleaned_columns(table: Table) -> list[Column | str]:
 
 def clean(table: Table, raw: DataFrame) -> DataFrame:
     """The cleaned table. Nothing is computed or written until the result is used."""
-    return first_copies(table, raw).where(verdict(table).isNull()).select(_cleaned_columns(table))
+    passes = read_fault(raw).isNull() & verdict(table).isNull()
+    return first_copies(table, raw).where(passes).select(_cleaned_columns(table))
 
 
 def screen(table: Table, raw: DataFrame) -> DataFrame:
     """The table's accepted and rejected rows, each with its number of copies and its verdict."""
 
     def reject(rows: DataFrame, reason: str) -> DataFrame:
-        return standardise(table, rows).withColumns({COPIES: F.lit(1), REASON: F.lit(reason)})
+        fault = F.coalesce(read_fault(raw), F.lit(reason))
+        return standardise(table, rows).withColumns({COPIES: F.lit(1), REASON: fault})
 
-    judged = first_copies(table, raw).withColumn(REASON, verdict(table))
+    judged = first_copies(table, raw)
+    judged = judged.withColumn(REASON, F.coalesce(read_fault(raw), verdict(table)))
     if table is model.TRANSLATION:
         # A second English name for a category is a conflict to look into, not a mere repeat.
         later = raw.where(_has_key(table)).join(judged, LINE_NO, "left_anti")

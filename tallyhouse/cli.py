@@ -12,13 +12,14 @@ from datetime import date
 from tallyhouse.catalog import all_jobs
 from tallyhouse.scope import Scope
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.csv_files import CsvFormat, write_csv
 from tallyhouse.sources.scratch import scratch_block
 
 # The option for each job parameter that can be given on the command line.
 _OPTIONS = {
     "output_dir": {"help": "folder for what the job writes"},
-    "model_dir": {"help": "a model that a predicting job has saved"},
+    "late_model_dir": {"help": "the model that predict_late_delivery has saved"},
+    "days_model_dir": {"help": "the model that predict_delivery_days has saved"},
     "strict": {"action": "store_true", "help": "fail when the data breaks a rule"},
     "merge_reviews": {"action": "store_true", "help": "average each order's reviews into one"},
     "top": {"type": int, "help": "length of the list"},
@@ -31,6 +32,19 @@ _OPTIONS = {
     "file_names": {"nargs": "+", "metavar": "TABLE=FILE", "help": "other names of raw files"},
 }
 
+# The option for each field of a job's `csv_format`.
+_SWITCH = {"action": argparse.BooleanOptionalAction}
+_FORMAT_OPTIONS = {
+    "missing_words": {"nargs": "*", "metavar": "WORD", "help": "how CSV spells a missing value"},
+    "multiline": {**_SWITCH, "help": "quoted CSV fields may span lines"},
+    "by_name": {**_SWITCH, "help": "match CSV columns by their header, not by their order"},
+    "plain_numbers": {**_SWITCH, "help": "refuse exponents and absurdly large numbers"},
+}
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
 
 def _or_any(parse: Callable[[str], object]) -> Callable[[str], object]:
     return lambda text: None if text == "any" else parse(text)
@@ -45,9 +59,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--start", type=day, help="first purchase day, or 'any'")
             command.add_argument("--end", type=day, help="the day after the last one, or 'any'")
             command.set_defaults(**asdict(parameter.default))
+        elif name == "csv_format":
+            for field, default in asdict(parameter.default).items():
+                command.add_argument(_flag(field), default=default, **_FORMAT_OPTIONS[field])
         elif name in _OPTIONS:
             command.add_argument(
-                "--" + name.replace("_", "-"),
+                _flag(name),
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
                 **_OPTIONS[name],
@@ -74,6 +91,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     if "status" in options:
         options["scope"] = Scope(*(options.pop(name) for name in ("status", "start", "end")))
+    if "missing_words" in options:
+        options["missing_words"] = tuple(options["missing_words"])
+        options["csv_format"] = CsvFormat(**{name: options.pop(name) for name in _FORMAT_OPTIONS})
     if options.get("file_names"):
         options["file_names"] = dict(pair.split("=", 1) for pair in options["file_names"])
 

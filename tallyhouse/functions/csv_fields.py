@@ -18,6 +18,43 @@ MISSING_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 _NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 _WHOLE_NUMBER = r"\A-?\d++(?:\.0++)?\z"
+_PLAIN_NUMBER = r"\A-?(?=\d)0*+\d{0,15}+(?:\.\d++)?\z"
+
+# More separators than any record has.
+_BROKEN = 1 << 20
+
+
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def count_separators(record: Column) -> Column:
+    """The commas between the record's fields; impossibly many if its quoting is broken."""
+    is_plain = ~(record.contains('"') | record.contains("\r"))
+    is_whole = record.rlike(rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z")
+    between_quotes = F.regexp_replace(record, '"[^"]*+"', "")
+    return (
+        F.when(is_plain, occurrences(record, ","))
+        .when(is_whole, occurrences(between_quotes, ","))
+        .otherwise(_BROKEN)
+    )
+
+
+def _written_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def _unquote(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
+
+
+def split_sound_record(record: Column) -> Column:
+    """The unquoted fields of a well-quoted record. An empty one without quotes is null."""
+    fields = F.when(record.contains('"'), _written_fields(record)).otherwise(F.split(record, ","))
+    return F.transform(fields, lambda field: F.when(field != "", _unquote(field)))
 
 
 def split_record(record: Column) -> Column:
@@ -26,18 +63,12 @@ def split_record(record: Column) -> Column:
     Spark's from_csv guesses its way past stray and unclosed quotes, so it cannot tell them.
     """
 
-    def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
-
     def unquote_if_whole(fields: Column) -> Column:
         # The search stops at broken quoting, and the fields then fall short of the record.
-        return F.when(F.array_join(fields, ",") == record, F.transform(fields, unquote))
+        return F.when(F.array_join(fields, ",") == record, F.transform(fields, _unquote))
 
-    found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     # Passing the fields through a one-element array has the search run only once.
-    return F.transform(F.array(found), unquote_if_whole)[0]
+    return F.transform(F.array(_written_fields(record)), unquote_if_whole)[0]
 
 
 def null_if_missing(field: Column, missing_words: Sequence[str] = MISSING_WORDS) -> Column:
@@ -56,6 +87,16 @@ def parse_field(field: Column, kind: T.DataType) -> Column:
     return field if isinstance(kind, T.StringType) else field.try_cast(kind)
 
 
+def parse_delivered(name: str, field: Column, kind: T.DataType) -> Column:
+    """Like `parse_field`, but a number must be plain digits below 10^15, and plausible."""
+    if name.endswith("_zip_code_prefix"):
+        # It is stored as a bigint, but one beyond 32 bits is no zip prefix.
+        return parse_field(field, T.IntegerType()).cast(kind)
+    if isinstance(kind, T.FractionalType):
+        return F.when(field.rlike(_PLAIN_NUMBER), field.try_cast(kind))
+    return parse_field(field, kind)
+
+
 def inferred_type(field: Column, rows: Column) -> Column:
     """Aggregate: 'integer', 'float' or 'text', for a column of `rows` fields, missing ones null.
 

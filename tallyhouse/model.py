@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -58,9 +59,12 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    def columns_of(self, kind: T.DataType) -> list[str]:
+        return [name for name in self.types if self.types[name] == kind]
+
     @property
     def time_columns(self) -> list[str]:
-        return [name for name, kind in self.types.items() if kind == TIME]
+        return self.columns_of(TIME)
 
     @property
     def widths(self) -> dict[str, int]:
@@ -231,33 +235,54 @@ UPDATES_SCHEMA = schema_of(
 RECORDS_NAME = "csv_records"
 RECORDS_SCHEMA = schema_of({LINE_NO: BIGINT, "table_name": TEXT, "csv_text": TEXT})
 
+Opened = TypeVar("Opened")
+
+# Views belong to the whole session, which jobs may share.
+_naming_tables = threading.RLock()
+
 
-class TableSet:
-    """One DataFrame per table, raw, cleaned or loaded, each opened once and on first use.
+class PerTable(Generic[Opened]):
+    """One thing per table, each opened once and on first use.
 
     Opening a table may run a Spark job, so threads that want the same table wait for one another.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(self, open_table: Callable[[Table], Opened]):
         self._open_table = open_table
-        self._frames: dict[Table, DataFrame] = {}
+        self._opened: dict[Table, Opened] = {}
         self._locks = {table: threading.Lock() for table in TABLES}
 
-    def __getitem__(self, table: Table) -> DataFrame:
+    def __getitem__(self, table: Table) -> Opened:
         with self._locks[table]:
-            if table not in self._frames:
-                self._frames[table] = self._open_table(table)
-            return self._frames[table]
+            if table not in self._opened:
+                self._opened[table] = self._open_table(table)
+            return self._opened[table]
+
+
+class TableSet(PerTable[DataFrame]):
+    """One DataFrame per table: raw, cleaned or loaded, and possibly `bucketed` by order."""
+
+    def __init__(self, open_table: Callable[[Table], DataFrame], bucketed: bool = False):
+        super().__init__(open_table)
+        self.bucketed = bucketed
 
     def map(self, change: Callable[[Table, DataFrame], DataFrame]) -> TableSet:
         """The table set that results from applying `change` to every table."""
-        return TableSet(lambda table: change(table, self[table]))
+        return TableSet(lambda table: change(table, self[table]), self.bucketed)
 
     def replace(self, table: Table, rows: DataFrame) -> TableSet:
         """The same tables, with `rows` in place of one of them."""
-        return TableSet(lambda wanted: rows if wanted is table else self[wanted])
+        return TableSet(lambda wanted: rows if wanted is table else self[wanted], self.bucketed)
 
     def create_views(self, tables: Iterable[Table] = TABLES) -> None:
         """Make the tables available to the session's SQL under their warehouse names."""
-        for table in tables:
-            self[table].createOrReplaceTempView(table.name)
+        frames = {table.name: self[table] for table in tables}
+        with _naming_tables:
+            for name, rows in frames.items():
+                rows.createOrReplaceTempView(name)
+
+    def sql(self, query: str) -> DataFrame:
+        """The answer to a query that knows the tables by their warehouse names."""
+        with _naming_tables:
+            self.create_views()
+            return self[ORDERS].sparkSession.sql(query)

@@ -39,6 +39,44 @@ REPORTS = {
     "revenue_growth": reports.revenue_growth,
 }
 
+# The question that `export_query` answers unless it is given another.
+TRADE_BETWEEN_STATES = """
+WITH sales AS (
+    SELECT order_id, seller_state, customer_state, customer_zip_code_prefix AS zip_prefix,
+        coalesce(product_category_name_english, product_category_name, 'unknown') AS category,
+        sum(price + freight_value) AS revenue
+    FROM orders
+    JOIN customers USING (customer_id)
+    JOIN order_items USING (order_id)
+    JOIN sellers USING (seller_id)
+    LEFT JOIN (
+        SELECT product_id, product_category_name, product_category_name_english
+        FROM products LEFT JOIN product_category_translation USING (product_category_name)
+    ) USING (product_id)
+    WHERE order_status = 'delivered'
+        AND order_purchase_timestamp >= '2017-01-01' AND order_purchase_timestamp < '2018-09-01'
+    GROUP BY ALL
+), in_installments AS (
+    SELECT DISTINCT order_id, true AS has_installments
+    FROM order_payments WHERE payment_installments > 1
+), reviewed AS (
+    SELECT DISTINCT order_id, true AS is_reviewed FROM order_reviews
+), mapped AS (
+    SELECT DISTINCT geolocation_zip_code_prefix AS zip_prefix, true AS is_mapped FROM geolocation
+)
+SELECT seller_state, customer_state, category,
+    sum(revenue) AS total_revenue,
+    count(*) AS total_orders,
+    count(has_installments) AS installment_orders,
+    count(is_reviewed) AS reviewed_orders,
+    count(is_mapped) AS mapped_orders
+FROM sales
+LEFT JOIN in_installments USING (order_id)
+LEFT JOIN reviewed USING (order_id)
+LEFT JOIN mapped USING (zip_prefix)
+GROUP BY seller_state, customer_state, category
+"""
+
 # What the marts and the reports read more than once, besides the joined orders.
 _SOLD = {model.ITEMS: (*model.ITEMS.key, "product_id", "seller_id", "price", "freight_value")}
 REUSED_BY_REPORTS = _SOLD | {model.REVIEWS: ("order_id", "review_score")}

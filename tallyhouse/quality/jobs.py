@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.concurrency import map_together
 from tallyhouse.functions.numbers import with_doubles
-from tallyhouse.model import ORDERS, TABLES, TableSet
+from tallyhouse.model import ORDERS
 from tallyhouse.operators.reports import value_counts
 from tallyhouse.quality import audits, checks
 from tallyhouse.quality.profile import profile_tables, summarize_missing_values
-from tallyhouse.sources.raw import RawFolder, open_raw
+from tallyhouse.sources.csv_files import DELIVERED_CSV, CsvFormat
+from tallyhouse.sources.raw import FileNames, RawFolder, open_raw
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import open_tables
 
 
 def profile_raw_tables(
-    spark: SparkSession, data_dir: str, file_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
 ) -> DataFrame:
     """Profile the nine raw tables, Parquet or CSV: shape, types, missing values, repeated keys."""
-    folder = RawFolder(spark, data_dir, file_names or {})
-    found = dict(zip(TABLES, map_together(spark, folder.read_as_found, TABLES)))
-    return profile_tables(TableSet(found.__getitem__))
+    return profile_tables(RawFolder(spark, data_dir, file_names, csv_format))
 
 
-def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw columns that have missing values, worst first, from one scan of each table."""
-    profile = profile_tables(open_raw(spark, data_dir), check_keys=False)
-    return with_doubles(summarize_missing_values(profile))
+def missing_values(
+    spark: SparkSession,
+    data_dir: str,
+    file_names: FileNames = None,
+    csv_format: CsvFormat = DELIVERED_CSV,
+) -> DataFrame:
+    """List the raw columns that have missing values, worst first, without shuffling any key."""
+    source = RawFolder(spark, data_dir, file_names, csv_format)
+    return with_doubles(summarize_missing_values(profile_tables(source, check_keys=False)))
 
 
 def check_keys_and_ranges(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

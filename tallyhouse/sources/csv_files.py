@@ -2,46 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tallyhouse.functions.csv_fields import (
     MISSING_WORDS,
-    inferred_type,
     null_if_missing,
+    parse_delivered,
     parse_field,
+    split_record,
+    split_sound_record,
 )
-from tallyhouse.model import BIGINT, DOUBLE, LINE_NO, TEXT, schema_of
+from tallyhouse.model import LINE_NO, TEXT
 from tallyhouse.operators.screening import REASON, first_fault
 from tallyhouse.sources import files
+from tallyhouse.sources.csv_lines import CsvLines
 
-# The text of a record that could not be read; null for every other record.
-UNREAD_TEXT = "unread_text"
+UNREADABLE, BAD_VALUE = "unreadable", "bad_value"
+# The file and the text of a record that has a reject reason; null for every other record.
+ORIGIN = "origin"
 
 _SYNTAX = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 # Spark reads a quoted empty text as null unless null is given a spelling of its own.
 _UNUSED_NULL_SPELLING = "\x00null\x00"
-_INFERRED_TYPES = {"integer": BIGINT, "float": DOUBLE, "text": TEXT}
 
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How to read a delivery.
 
-    With `multiline`, quoted fields may hold line breaks, and each file is read by one task: send
-    a large table as a folder of parts, or turn it off so that Spark can split the file.
+    With `multiline`, quoted fields may hold line breaks. With `by_name`, the header says which
+    column is which; otherwise it is skipped, and the columns come in their declared order. With
+    `plain_numbers`, exponents, infinity and absurdly large numbers are bad values.
     """
 
     missing_words: tuple[str, ...] = MISSING_WORDS
     multiline: bool = True
+    by_name: bool = True
+    plain_numbers: bool = True
 
 
 DELIVERED_CSV = CsvFormat()
 # For files from `write_csv`, where only an unquoted empty field is null and "NA" is a value.
-LOSSLESS_CSV = CsvFormat(missing_words=())
+LOSSLESS_CSV = CsvFormat(missing_words=(), plain_numbers=False)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -55,71 +62,75 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read back exactly the rows that `write_csv` wrote; as text, if no schema is given."""
-    return _reader(spark, LOSSLESS_CSV).csv(path, schema, lineSep="\n", mode="FAILFAST")
+    reader = spark.read.options(**_SYNTAX, multiLine=True, nullValue=_UNUSED_NULL_SPELLING)
+    return reader.csv(path, schema, lineSep="\n", mode="FAILFAST")
 
 
-def read_csv(spark: SparkSession, path: str, csv_format: CsvFormat = DELIVERED_CSV) -> DataFrame:
-    """Read a file or folder of unknown shape, inferring each column's type from all its values."""
-    texts = _reader(spark, csv_format).csv(files.require(spark, path))
-    names = texts.columns
-    if not names:
+def _header(lines: CsvLines, path: str) -> list[str]:
+    parsed = lines.headers().groupBy(split_record(F.col("text")).alias("names"))
+    headers = parsed.agg(F.min("file").alias("file")).take(2)
+    if len(headers) > 1:
+        raise ValueError(f"{headers[0].file} and {headers[1].file} have different headers")
+    if not headers or not any(headers[0].names or []):
         raise ValueError(f"{path} has no header")
-    # A header may hold dots or backticks, so columns are addressed by position until the end.
-    texts = texts.toDF(*(f"field_{position}" for position in range(len(names))))
-    fields = [null_if_missing(F.col(name), csv_format.missing_words) for name in texts.columns]
-    kinds = texts.agg(*map(_readable_type, fields)).first()
-    values = [field.cast(_INFERRED_TYPES[kind]) for field, kind in zip(fields, kinds)]
-    return texts.select(*values).toDF(*names)
-
-
-def read_declared_csv(
-    spark: SparkSession, path: str, schema: StructType, csv_format: CsvFormat = DELIVERED_CSV
-) -> DataFrame:
-    """Read a file or folder against a declared schema, matching columns by their header names.
-
-    No record is lost: one with the wrong number of fields, or with a value that is not of its
-    column's type, comes with a reject reason and its text. If the schema asks for line numbers
-    that the file lacks, that column holds a position that sorts in file order.
+    return headers[0].names
+
+
+class CsvTable:
+    """A delivered file, or folder of files, split into `records` with the fields in `names`.
+
+    Every line but headers and empty ones is in some record, or stands alone as unreadable.
     """
-    header = _reader(spark, csv_format).csv(files.require(spark, path)).columns
-    absent = [name for name in schema.names if name not in (*header, LINE_NO)]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-
-    texts = (
-        _reader(spark, csv_format)
-        .options(columnNameOfCorruptRecord=UNREAD_TEXT, enforceSchema=False)
-        .schema(schema_of(dict.fromkeys([*header, UNREAD_TEXT], TEXT)))
-        .csv(path)
-    )
-    kinds: dict[str, DataType] = {f.name: f.dataType for f in schema if f.name in header}
-    fields = {name: null_if_missing(F.col(name), csv_format.missing_words) for name in kinds}
-    values = {name: parse_field(fields[name], kind) for name, kind in kinds.items()}
-    faults = {"malformed": F.col(UNREAD_TEXT).isNotNull()} | {
-        f"bad_value:{name}": fields[name].isNotNull() & values[name].isNull()
-        for name, kind in kinds.items()
-        if kind != TEXT
-    }
-    position = F.struct(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("record"),
-    )
-    text = F.coalesce(F.col(UNREAD_TEXT), F.to_json(F.struct(*kinds)))
-    return texts.select(
-        *(values.get(name, position).alias(name) for name in schema.names),
-        first_fault(faults).alias(REASON),
-        F.when(F.col(REASON).isNotNull(), text).alias(UNREAD_TEXT),
-    )
-
-
-def _readable_type(field: Column) -> Column:
-    """Aggregate: the inferred type, but text for digits too many for a number, as in long ids."""
-    too_long = F.bool_or(field.rlike(r"\A-?\d{19}"))
-    return F.when(too_long, "text").otherwise(inferred_type(field, F.count("*")))
-
-
-def _reader(spark: SparkSession, csv_format: CsvFormat) -> DataFrameReader:
-    return spark.read.options(
-        **_SYNTAX, multiLine=csv_format.multiline, nullValue=_UNUSED_NULL_SPELLING
-    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        declared: Sequence[str] = (),
+        csv_format: CsvFormat = DELIVERED_CSV,
+    ):
+        lines = CsvLines(spark, path)
+        self.path, self.csv_format = path, csv_format
+        self.names = _header(lines, path) if csv_format.by_name else list(declared)
+        records = lines.records(len(self.names), csv_format.multiline)
+        fields = F.when(F.col("is_readable"), split_sound_record(F.col("text")))
+        # Through a generator, so that filters on the fields do not each split the record again.
+        self.records = records.withColumn("fields", F.explode_outer(F.array(fields)))
+
+    def _field(self, place: int) -> Column:
+        return null_if_missing(F.col("fields")[place], self.csv_format.missing_words)
+
+    def _value(self, name: str, kind: DataType) -> Column:
+        field = self._field(self.names.index(name))
+        plain = self.csv_format.plain_numbers
+        return parse_delivered(name, field, kind) if plain else parse_field(field, kind)
+
+    def texts(self) -> DataFrame:
+        """The readable records, with each field as text, or null if it is missing."""
+        fields = map(self._field, range(len(self.names)))
+        return self.records.where("is_readable").select(*fields).toDF(*self.names)
+
+    def reason(self, schema: StructType) -> Column:
+        """For `records`: 'unreadable', 'bad_value:<first column that does not parse>' or null."""
+        absent = [name for name in schema.names if name not in (*self.names, LINE_NO)]
+        if absent:
+            raise ValueError(f"{self.path} lacks the columns {', '.join(absent)}")
+        faults = {UNREADABLE: ~F.col("is_readable")}
+        for place, name in enumerate(self.names):
+            if name in schema.names and schema[name].dataType != TEXT:
+                is_lost = self._value(name, schema[name].dataType).isNull()
+                faults[f"{BAD_VALUE}:{name}"] = self._field(place).isNotNull() & is_lost
+        return first_fault(faults)
+
+    def typed(self, schema: StructType) -> DataFrame:
+        """All records under a declared schema, faulty ones with their reason and origin.
+
+        If the schema asks for line numbers that the files lack, a record's place in them is used.
+        """
+        reason = self.reason(schema)
+        values = [
+            self._value(f.name, f.dataType).alias(f.name) if f.name in self.names else LINE_NO
+            for f in schema
+        ]
+        origin = F.when(F.col(REASON).isNotNull(), F.struct("file", "text"))
+        return self.records.withColumn(REASON, reason).select(*values, REASON, origin.alias(ORIGIN))

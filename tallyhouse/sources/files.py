@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 _DONE_MARKER = "_SUCCESS"
 
@@ -56,13 +56,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of the files at or under a path."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    return "{}-{}".format(*listing.agg(F.count("*"), F.bit_xor(stamp)).first())
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files at or under a path."""
     system, location = locate(spark, path)
-    listing = system.listFiles(location, True)
-    entries = []
-    while listing.hasNext():
-        file = listing.next()
-        entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+    return system.getContentSummary(location).getLength()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -3,32 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import model
-from tallyhouse.model import LINE_NO, Table, TableSet
+from tallyhouse.model import LINE_NO, TEXT, PerTable, Table, TableSet, schema_of
 from tallyhouse.operators.screening import REASON
-from tallyhouse.sources import csv_files, files
-from tallyhouse.sources.csv_files import DELIVERED_CSV, UNREAD_TEXT, CsvFormat
+from tallyhouse.sources import files
+from tallyhouse.sources.csv_files import DELIVERED_CSV, ORIGIN, UNREADABLE, CsvFormat, CsvTable
+from tallyhouse.sources.scratch import materialize
 
 _PARQUET, _CSV = ".parquet", ".csv"
+_FAULT_TYPES = {REASON: TEXT, ORIGIN: schema_of({"file": TEXT, "text": TEXT})}
+# Lies in a Parquet table that was made from CSV, and so has those two columns.
+_INGESTED_MARKER = "_ingested"
+
+FileNames = Mapping[str, str] | None
+
+
+def read_fault(rows: DataFrame) -> Column:
+    """What reading found wrong with a raw row. Plain Parquet tables have no such column."""
+    return F.col(REASON) if REASON in rows.columns else F.lit(None).cast(TEXT)
+
+
+def readable(screened: DataFrame) -> DataFrame:
+    """The records, those with bad values included."""
+    return screened.where(~read_fault(screened).eqNullSafe(UNREADABLE))
+
+
+def unreadable(screened: DataFrame) -> DataFrame:
+    """The `file` and `text` of each line that is part of no record."""
+    origin = F.col(ORIGIN) if ORIGIN in screened.columns else F.lit(None).cast(_FAULT_TYPES[ORIGIN])
+    lines = screened.where(read_fault(screened) == UNREADABLE)
+    return lines.select(origin["file"].alias("file"), origin["text"].alias("text"))
 
 
-@dataclass(frozen=True)
 class RawFolder:
     """Raw tables stored like `raw_orders.parquet` or `raw_orders.csv`, each a file or a folder.
 
     `file_names` gives other names by table, such as {"orders": "orders_2018.csv"}.
     """
 
-    spark: SparkSession
-    folder: str
-    file_names: Mapping[str, str] = field(default_factory=dict)
-    csv_format: CsvFormat = DELIVERED_CSV
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_names: FileNames = None,
+        csv_format: CsvFormat = DELIVERED_CSV,
+    ):
+        self.spark, self.folder = spark, folder
+        self.file_names, self.csv_format = file_names or {}, csv_format
+        self.csv = PerTable(lambda t: CsvTable(spark, self.path(t), t.columns, csv_format))
 
     def path(self, table: Table) -> str:
         """Where the table is. A missing table is an error that names it."""
@@ -39,43 +66,58 @@ class RawFolder:
                 return f"{self.folder}/{name}"
         raise FileNotFoundError(f"input not found: {' or '.join(names)} in {self.folder}")
 
+    def require_all(self) -> None:
+        """Fail, before any work is done, if one of the nine tables is missing."""
+        for table in model.TABLES:
+            self.path(table)
+
+    def is_csv(self, table: Table) -> bool:
+        return not self.path(table).endswith(_PARQUET)
+
     def fingerprint(self, table: Table) -> str:
         """A text that changes whenever the table's files, or the way they are read, do."""
         return f"{files.fingerprint(self.spark, self.path(table))} {self.csv_format}"
 
     def read_as_found(self, table: Table) -> DataFrame:
-        """The table with the columns and types that it turns out to have, for profiling."""
-        path = self.path(table)
-        if path.endswith(_PARQUET):
-            return self.spark.read.parquet(path)
-        return csv_files.read_csv(self.spark, path, self.csv_format)
+        """All records with the columns that they turn out to have; as text, if they are CSV."""
+        if self.is_csv(table):
+            return self.csv[table].texts()
+        return self.spark.read.parquet(self.path(table)).drop(*_FAULT_TYPES)
 
     def screen(self, table: Table) -> DataFrame:
-        """The table under its declared schema, with a reject reason on each unreadable record."""
-        path = self.path(table)
-        if path.endswith(_PARQUET):
-            readable = dict.fromkeys([REASON, UNREAD_TEXT], F.lit(None).cast("string"))
-            return self._read_parquet(table, path).withColumns(readable)
-        return csv_files.read_declared_csv(self.spark, path, table.raw_schema, self.csv_format)
+        """The table under its declared schema, with a `read_fault` on each faulty row."""
+        if self.is_csv(table):
+            return self.csv[table].typed(table.raw_schema)
+        path, schema = self.path(table), table.raw_schema
+        if files.exists(self.spark, f"{path}/{_INGESTED_MARKER}"):
+            schema = StructType([*schema, *schema_of(_FAULT_TYPES)])
+        rows = self.spark.read.schema(schema).parquet(path)
+        if not table.key:
+            return rows
+        unnumbered = F.raise_error(f"{path} has rows without a {LINE_NO}")
+        return rows.withColumn(LINE_NO, F.coalesce(LINE_NO, unnumbered))
+
+    def stored(self, table: Table) -> DataFrame:
+        """Like `screen`, for several readers: CSV is parsed once, right away."""
+        return materialize(self.screen(table)) if self.is_csv(table) else self.screen(table)
 
     def read(self, table: Table) -> DataFrame:
-        """The table under its declared schema. An unreadable record fails the job."""
-        path = self.path(table)
-        if path.endswith(_PARQUET):
-            return self._read_parquet(table, path)
-        complaint = F.concat_ws(" ", F.lit(f"unreadable record in {path}:"), REASON, UNREAD_TEXT)
-        readable = F.assert_true(F.col(REASON).isNull(), complaint).isNull()
-        return self.screen(table).where(readable).drop(REASON, UNREAD_TEXT)
+        """The table under its declared schema. A faulty record fails the job, naming its file."""
+        rows = self.screen(table)
+        if REASON not in rows.columns:
+            return rows
+        details = REASON, f"{ORIGIN}.file", f"{ORIGIN}.text"
+        complaint = F.format_string("%s record in %s: %s", *details)
+        return rows.where(F.assert_true(F.isnull(REASON), complaint).isNull()).drop(*_FAULT_TYPES)
 
     def tables(self) -> TableSet:
         return TableSet(self.read)
 
-    def _read_parquet(self, table: Table, path: str) -> DataFrame:
-        rows = self.spark.read.schema(table.raw_schema).parquet(path)
-        if not table.key:
-            return rows
-        unnumbered = F.raise_error(f"{path} has rows without a {LINE_NO}")
-        return rows.withColumn(LINE_NO, F.coalesce(LINE_NO, unnumbered))
+    def write(self, table: Table, records: DataFrame) -> None:
+        """Replace a table with records that were screened from CSV, keeping their faults."""
+        path = f"{self.folder}/{table.raw_name}{_PARQUET}"
+        files.replacing_writer(records).parquet(path)
+        files.write_note(self.spark, f"{path}/{_INGESTED_MARKER}", "")
 
 
 def open_raw(spark: SparkSession, folder: str) -> TableSet:
