@@ -29,8 +29,7 @@ def append_new_orders(
     target = Warehouse(spark, output_dir or new_folder(spark, "appended"))
     if not is_complete(spark, target.path(ORDERS)):
         target.recreate(ORDERS, tables[ORDERS])
-    quarantine = f"{target.folder}/quarantine/new_orders"
-    return append_orders(target, tables[CUSTOMERS], read_updates(spark, data_dir), quarantine)
+    return append_orders(target, tables[CUSTOMERS], read_updates(spark, data_dir))
 
 
 def upsert_orders(
@@ -55,12 +54,16 @@ def refresh_monthly_revenue(
     output_dir: str | None = None,
     scope: Scope = REPORTING_PERIOD,
 ) -> DataFrame:
-    """Store the monthly mart, then replace just the months that the change feed touches."""
-    mart = MonthlyMart(spark, f"{output_dir or new_folder(spark, 'mart')}/monthly_mart", scope)
+    """Store the orders and their monthly mart, then replace the months that the feed touches."""
+    folder = output_dir or new_folder(spark, "mart")
+    store = OrderStore(spark, f"{folder}/current_orders")
+    mart = MonthlyMart(spark, f"{folder}/monthly_mart", scope)
     with scratch_block(spark):
-        tables = open_tables(spark, data_dir, reused=MonthlyMart.INPUT_COLUMNS)
-        mart.start(tables)
-        mart.refresh(tables, read_updates(spark, data_dir))
+        tables = open_tables(spark, data_dir)
+        store.start(tables[ORDERS])
+        mart.start(tables, store)
+        store.merge(read_updates(spark, data_dir))
+        mart.catch_up(tables, store)
     return with_doubles(mart.read())
 
 

@@ -10,23 +10,34 @@ from pyspark.sql import functions as F
 from tallyhouse import model
 from tallyhouse.changes.feed import latest_updates
 from tallyhouse.functions.orders import order_month
-from tallyhouse.model import BIGINT, ORDERS, PERSON, PURCHASED, TIME, TableSet, schema_of
+from tallyhouse.functions.times import month_start
+from tallyhouse.model import BIGINT, ITEMS, ORDERS, PURCHASED, TIME, TableSet, schema_of
 from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.reports import stack
 from tallyhouse.sales.marts import monthly_revenue
 from tallyhouse.scope import REPORTING_PERIOD, Scope
-from tallyhouse.sources.files import replacing_writer
+from tallyhouse.sources.files import exists
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+_APPEND_RECORDS = "appended_updates", "quarantine/new_orders"
 
-def append_orders(
-    warehouse: Warehouse, customers: DataFrame, updates: DataFrame, quarantine: str
-) -> DataFrame:
+
+def _not_in(updates: DataFrame, folder: str) -> DataFrame:
+    """The updates whose id no row in the folder has."""
+    spark = updates.sparkSession
+    if not exists(spark, folder):
+        return updates
+    return updates.join(spark.read.schema("update_id long").parquet(folder), "update_id", "anti")
+
+
+def append_orders(warehouse: Warehouse, customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Add the feed's new orders to the warehouse, and return every offered order's `outcome`.
 
-    An order that the table already has, or whose customer is unknown, goes to the quarantine.
-    Stored rows never change, so offering the same updates again adds nothing.
+    An order that the table already has, or whose customer is unknown, is added to
+    `quarantine/new_orders`, unless that same update was quarantined or accepted before. Stored
+    rows never change, so offering the same updates again adds nothing anywhere.
     """
     stored = warehouse.read(ORDERS).select("order_id", F.lit(True).alias("is_stored"))
     known = customers.select("customer_id", F.lit(True).alias("has_customer"))
@@ -43,7 +54,10 @@ def append_orders(
         )
     )
     is_new = F.col("outcome") == "appended"
-    replacing_writer(judged.where(~is_new)).parquet(quarantine)
+    log, quarantine = (f"{warehouse.folder}/{name}" for name in _APPEND_RECORDS)
+    refused = _not_in(_not_in(judged.where(~is_new), log), quarantine)
+    refused.select(judged.columns).write.parquet(quarantine, mode="append")
+    _not_in(judged.where(is_new), log).select("update_id").write.parquet(log, mode="append")
     warehouse.append(ORDERS, judged.where(is_new))
     return judged.select("order_id", "update_id", "outcome")
 
@@ -57,22 +71,29 @@ class OrderStore:
     """A stored orders table that takes updates in any order and any number of times."""
 
     _VERSION = {"changed_at": "last_changed_at", "update_id": "last_update_id"}
+    _ORIGIN = {
+        "last_changed_at": TIME,
+        "last_update_id": BIGINT,
+        "was_new": model.BOOLEAN,
+        "purchased_before": TIME,
+    }
 
     def __init__(self, spark: SparkSession, folder: str):
-        origin = {"last_changed_at": TIME, "last_update_id": BIGINT, "was_new": model.BOOLEAN}
-        self.table = KeyedTable(spark, folder, schema_of({**ORDERS.types, **origin}), ORDERS.key)
+        schema = schema_of({**ORDERS.types, **self._ORIGIN})
+        self.table = KeyedTable(spark, folder, schema, ORDERS.key)
 
     def start(self, orders: DataFrame) -> None:
         """Store the starting rows, unless the table has been started before."""
-        no_origin = dict.fromkeys([*self._VERSION.values(), "was_new"], F.lit(None))
-        self.table.replace(0, orders.withColumns(no_origin))
+        self.table.replace(0, orders.withColumns(dict.fromkeys(self._ORIGIN, F.lit(None))))
 
     def merge(self, updates: DataFrame) -> MergeCounts:
         """Store each order's latest update, unless the stored row is as new or newer."""
         offered = latest_updates(updates).withColumnsRenamed(self._VERSION)
         # A starting row's version is a pair of nulls, which sorts before that of any update.
         version = F.struct(*self._VERSION.values())
-        stored = self.table.lookup(updates).select("order_id", version.alias("stored"))
+        stored = self.table.lookup(updates).select(
+            "order_id", version.alias("stored"), F.col(PURCHASED).alias("purchased_before")
+        )
         is_new = F.isnull("stored")
         newer = offered.join(stored, "order_id", "left").where(is_new | (version > F.col("stored")))
 
@@ -83,17 +104,14 @@ class OrderStore:
 
     def read(self) -> DataFrame:
         """The current orders, each with the id of the update that it came from, if any."""
-        return self.table.read().drop("last_changed_at", "was_new")
+        return self.table.read().select(*ORDERS.columns, "last_update_id")
 
 
 class MonthlyMart:
-    """The stored monthly revenue mart, in which months are replaced one by one."""
+    """The stored monthly revenue mart of an order store, in which months are replaced one by one.
 
-    INPUT_COLUMNS = {
-        ORDERS: ("order_id", "customer_id", "order_status", PURCHASED),
-        model.CUSTOMERS: ("customer_id", PERSON),
-        model.ITEMS: ("order_id", "price", "freight_value"),
-    }
+    A version of the mart reflects the store's version of the same number.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, scope: Scope = REPORTING_PERIOD):
         schema = schema_of(
@@ -109,36 +127,37 @@ class MonthlyMart:
         self.table = KeyedTable(spark, folder, schema, ["order_month"])
         self.scope = scope
 
-    def start(self, tables: TableSet) -> None:
-        """Store the mart of the given tables, unless it has been started before."""
-        mart = monthly_revenue(tables, self.scope)
+    def start(self, tables: TableSet, store: OrderStore) -> None:
+        """Store the mart of the store's starting orders, unless it has been started before."""
+        mart = monthly_revenue(tables.replace(ORDERS, store.table.read(before=1)), self.scope)
         self.table.replace(0, mart.withColumn("refreshed", F.lit(False)))
 
-    def refresh(self, tables: TableSet, updates: DataFrame) -> None:
-        """Recompute the months touched by all the updates since `tables`; remove those left empty.
+    def figures(self, tables: TableSet, orders: DataFrame, months: DataFrame) -> DataFrame:
+        """The mart's rows for some months. Only the items of those months' orders are totalled."""
+        dated = orders.where(self.scope.covers()).withColumn("order_month", order_month())
+        affected = materialize(
+            spread_join(dated, months, "order_month", "semi", match_nulls=True).select(
+                "order_id", "customer_id", "order_status", PURCHASED
+            )
+        )
+        items = tables[ITEMS].join(affected, "order_id", "semi")
+        return monthly_revenue(tables.replace(ORDERS, affected).replace(ITEMS, items), self.scope)
 
-        An update can move an order's purchase time. So it touches the order's first month, its new
-        one, and any month that an earlier refresh may have moved the order to.
+    def catch_up(self, tables: TableSet, store: OrderStore) -> None:
+        """Recompute the months that merges have touched since; remove those left empty.
+
+        An update can move an order's purchase time, and then touches its old month and its new one.
         """
-        orders = tables[ORDERS].select(*self.INPUT_COLUMNS[ORDERS])
-        latest = materialize(latest_updates(updates).select(orders.columns))
-        replaced = orders.join(latest, "order_id", "left_semi")
-        moved = replaced.union(latest).select(order_month().alias("order_month"))
-        refreshed_before = self.table.read().where("refreshed").select("order_month")
-        touched = materialize(moved.union(refreshed_before).distinct())
-
-        merged = orders.join(latest, "order_id", "left_anti").union(latest)
-        affected = spread_join(
-            merged.withColumn("order_month", order_month()),
-            touched,
-            "order_month",
-            "left_semi",
-            match_nulls=True,
-        )
-        figures = monthly_revenue(tables.replace(ORDERS, affected), self.scope)
+        versions = range(self.table.next_version(), store.table.next_version())
+        if not versions:
+            return
+        both = F.array(order_month(), month_start("purchased_before"))
+        changes = stack(map(store.table.changes, versions))
+        touched = materialize(changes.select(F.explode(both).alias("order_month")).distinct())
+        figures = self.figures(tables, store.read(), touched)
         months = spread_join(touched, figures, "order_month", "left", match_nulls=True)
         self.table.upsert(
-            self.table.next_version(),
+            versions[-1],
             months.withColumn("refreshed", F.lit(True)),
             remove_if=F.isnull("total_orders"),
         )

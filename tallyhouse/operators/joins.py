@@ -7,9 +7,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tallyhouse.session import SKEW_SETTINGS, apply_defaults
 
+BROADCAST_BYTES = 64 << 20
+
 
 def unused_name(name: str, *frames: DataFrame) -> str:
     """A name for a working column that none of the frames has, in any case."""
@@ -19,6 +22,24 @@ def unused_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
+def _width(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return 8 + F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return F.lit(8)
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if its rows take at most `limit` bytes.
+
+    This spares the other side of a join its shuffle. A larger table is returned as it is,
+    and joined by shuffling.
+    """
+    size = table.agg(F.sum(sum(map(_width, table.schema), F.lit(8)))).first()[0]
+    return F.broadcast(table) if (size or 0) <= limit else table
+
+
 def _hash(columns: Iterable[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast("string") for name in columns))
 

@@ -1,4 +1,4 @@
-"""A Parquet table that is updated by key, at a cost that follows the size of the update."""
+"""A Parquet table that is looked up and updated by key, without reading or rewriting all of it."""
 
 from __future__ import annotations
 
@@ -10,13 +10,48 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.operators.dedup import keep_latest
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.joins import broadcast_if_small, spread_join
 from tallyhouse.sources import files
+from tallyhouse.sources.scratch import materialize
 
-_VERSION, _REMOVED = "_version", "_removed"
+KEY_BUCKETS = 4096
+
+_VERSION, _REMOVED, _BUCKET = "_version", "_removed", "_bucket"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
+def _bucket(columns: Sequence[str]) -> Column:
+    key_hash = F.xxhash64(*(F.col(name).cast("string") for name in columns))
+    return F.pmod(key_hash, F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows laid out so that Parquet's statistics tell where a bucket of keys lies."""
+    bucketed = rows.withColumn(_BUCKET, _bucket(columns))
+    return bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+
+
+def _matching(stored: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The clustered rows that have one of the keys. Only the keys' buckets are read.
+
+    The stored rows are not shuffled either, unless the keys are too many to broadcast.
+    """
+    wanted = keys.select(*columns)
+    buckets = wanted.agg(F.array_join(F.collect_set(_bucket(columns).cast("string")), ",")).first()
+    nearby = stored.where(f"{_BUCKET} IN ({buckets[0] or 'NULL'})")
+    return spread_join(nearby, broadcast_if_small(wanted.distinct()), columns, "semi", True)
+
+
+class StoredIndex:
+    """A table at rest, stored once so that each batch can read just its own part of it."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._stored, self._key = materialize(_clustered(rows, [key])), [key]
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        return _matching(self._stored, keys, self._key).drop(_BUCKET)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A full snapshot, plus one folder of changed rows for each later version.
@@ -25,6 +60,8 @@ class KeyedTable:
     write that was cut short is invisible, and writing a version a second time does nothing.
     After `compact_after` versions a new snapshot takes the place of all earlier folders; those
     are no longer read and can be left to the storage's expiry rules. One writer at a time.
+
+    Rows are clustered and looked up by their key, or by the part of it named in `found_by`.
     """
 
     spark: SparkSession
@@ -32,6 +69,7 @@ class KeyedTable:
     schema: T.StructType
     key: Sequence[str]
     compact_after: int = 64
+    found_by: Sequence[str] = ()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
@@ -41,13 +79,17 @@ class KeyedTable:
         changed = self._scan(changes)
         if not snapshot:
             return self._newest(changed)
-        unchanged = self._join_keys(self._scan(snapshot), changed, "left_anti")
+        changed_keys = changed.select(*self.key).distinct()
+        unchanged = spread_join(self._scan(snapshot), changed_keys, self.key, "anti", True)
         return unchanged.select(self.schema.names).union(self._newest(changed))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, for just the keys that occur in `keys`."""
         snapshot, changes = self._live_folders(before)
-        return self._newest(self._join_keys(self._scan(snapshot + changes), keys, "left_semi"))
+        stored = self._scan(snapshot + changes)
+        if not snapshot + changes:
+            return stored.select(self.schema.names)
+        return self._newest(_matching(stored, keys, self.found_by or self.key))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version's `upsert` wrote."""
@@ -82,7 +124,7 @@ class KeyedTable:
                 F.lit(version).cast("bigint").alias(_VERSION),
                 F.lit(removed).alias(_REMOVED),
             )
-            files.replacing_writer(stored).parquet(path)
+            files.replacing_writer(_clustered(stored, self.found_by or self.key)).parquet(path)
 
     def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The newest finished snapshot, if there is one, and the finished changes after it."""
@@ -99,13 +141,10 @@ class KeyedTable:
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         stored = T.StructType(list(self.schema)).add(_VERSION, "long").add(_REMOVED, "boolean")
-        rows = self.spark.read.schema(stored).parquet(*(f"{self.folder}/{n}" for n in names))
+        reader = self.spark.read.schema(stored.add(_BUCKET, "integer"))
+        rows = reader.parquet(*(f"{self.folder}/{name}" for name in names))
         return rows if names else rows.limit(0)
 
-    def _join_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.select(*self.key).distinct()
-        return spread_join(rows, wanted, self.key, how, match_nulls=True)
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = keep_latest(rows, self.key, [_VERSION])
         return newest.where(~F.col(_REMOVED)).select(self.schema.names)

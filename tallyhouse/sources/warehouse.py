@@ -42,7 +42,7 @@ class Warehouse:
         """All nine tables, unless a load has replaced only some of them."""
         if files.read_note(self.spark, f"{self.folder}/_state") == "loading":
             raise RuntimeError(f"the load of {self.folder} has not finished; run it again")
-        return TableSet(self.read)
+        return TableSet(self.read, bucketed=bool(self._buckets(ORDERS)))
 
     @contextmanager
     def loading(self) -> Iterator[None]:

@@ -16,6 +16,8 @@ from tallyhouse.sources.files import replacing_writer
 from tallyhouse.streaming.view import KeyedView, StreamView
 
 MATCH_DAYS = 14
+# An order's reviews are dealt into this many parts of the state, and its delivery goes to each.
+REVIEW_SALTS = 8
 
 _ANSWERED = "review_answer_timestamp"
 
@@ -93,16 +95,18 @@ class DeliveryReviews(StreamView):
             .select("update_id", "order_id", DELIVERED, is_late().alias("is_late"))
             .dropDuplicates(["update_id"])
             .withColumn("fortnight", reach)
+            .withColumn("salt", F.explode(F.lit(list(range(REVIEW_SALTS)))))
         )
+        salt = F.pmod(F.hash(*REVIEWS.columns), F.lit(REVIEW_SALTS)).alias("salt")
         reviews = (
             _unseen_reviews(_judged(raw_reviews).dropna(subset=_ANSWERED))
-            .select("order_id", "review_id", "review_score", _ANSWERED)
+            .select("order_id", "review_id", "review_score", _ANSWERED, salt)
             .withColumn("fortnight", fortnight(_ANSWERED))
         )
         deadline = F.col(DELIVERED) + F.make_dt_interval(F.lit(MATCH_DAYS))
         alert = F.col("is_late").eqNullSafe(True) & is_low_score("review_score")
         matches = (
-            deliveries.join(reviews, ["order_id", "fortnight"])
+            deliveries.join(reviews, ["order_id", "fortnight", "salt"])
             .where(F.col(_ANSWERED).between(F.col(DELIVERED), deadline))
             .withColumn("is_alert", alert)
             .select(self.schema.names)

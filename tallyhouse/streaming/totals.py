@@ -21,8 +21,7 @@ from tallyhouse.functions.orders import order_month
 from tallyhouse.model import BIGINT, LINE_NO, MONEY_TOTAL, PERSON, PURCHASED, TEXT, TIME
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.scope import REPORTING_PERIOD, Scope
-from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.keyed_table import KeyedTable, StoredIndex
 from tallyhouse.streaming.view import KeyedView
 
 
@@ -68,13 +67,15 @@ class SellerRevenue(KeyedView):
         self.ledger = Ledger(spark, folder, model.ITEMS, {**self.key, "price": model.DECIMAL})
 
     @cached_property
-    def orders(self) -> DataFrame:
+    def orders(self) -> StoredIndex:
         """The orders in scope, prepared once for all batches."""
         month, in_scope = order_month().alias("order_month"), F.lit(True).alias("in_scope")
-        return materialize(self.scope.orders(self.tables).select("order_id", month, in_scope))
+        orders = self.scope.orders(self.tables).select("order_id", month, in_scope)
+        return StoredIndex(orders, "order_id")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        items = spread_join(first_copies(model.ITEMS, batch), self.orders, "order_id", "left")
+        orders = self.orders.lookup(batch)
+        items = spread_join(first_copies(model.ITEMS, batch), orders, "order_id", "left")
         counts = F.col("in_scope") & verdict(model.ITEMS).isNull() & F.isnotnull("seller_id")
         entries = items.withColumn("entry", F.when(counts, F.struct(*self.key, "price")))
 
@@ -118,25 +119,36 @@ class CustomerMetrics(KeyedView):
         super().__init__(spark, folder)
         self.tables, self.scope = tables, scope
         self.ledger = Ledger(spark, folder, model.ORDERS, self._ENTRY)
+        # The ledger's entries again, where they can be found by person.
+        self.purchases = KeyedTable(
+            spark,
+            f"{folder}/purchases",
+            model.schema_of({"order_id": TEXT, **self._ENTRY}),
+            [PERSON, "order_id"],
+            found_by=[PERSON],
+        )
 
     @cached_property
-    def customers(self) -> DataFrame:
+    def customers(self) -> StoredIndex:
         """Each customer's person, prepared once for all batches."""
         is_known = F.lit(True).alias("is_known")
-        return materialize(self.tables[model.CUSTOMERS].select("customer_id", PERSON, is_known))
+        people = self.tables[model.CUSTOMERS].select("customer_id", PERSON, is_known)
+        return StoredIndex(people, "customer_id")
 
     @cached_property
-    def item_totals(self) -> DataFrame:
+    def item_totals(self) -> StoredIndex:
         """Each order's value, prepared once for all batches."""
-        return materialize(item_totals(self.tables[model.ITEMS]))
+        return StoredIndex(item_totals(self.tables[model.ITEMS]), "order_id")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        orders = first_copies(model.ORDERS, batch).join(self.item_totals, "order_id", "left")
+        values, customers = self.item_totals.lookup(batch), self.customers.lookup(batch)
+        orders = first_copies(model.ORDERS, batch).join(values, "order_id", "left")
         is_sale = F.col("is_known") & F.isnotnull("item_count") & F.isnotnull(PURCHASED)
-        entries = spread_join(orders, self.customers, "customer_id", "left").withColumn(
+        entries = spread_join(orders, customers, "customer_id", "left").withColumn(
             "entry", F.when(is_sale & self.scope.covers(), F.struct(*self._ENTRY))
         )
         changes = self.ledger.post(number, batch, entries)
+        self._file_by_person(changes, number)
         totals = self._add(changes.dropna(subset="entry").select("entry.*"), number)
 
         corrected = changes.dropna(subset="replaced").select(f"replaced.{PERSON}").distinct()
@@ -145,6 +157,15 @@ class CustomerMetrics(KeyedView):
             totals = others.unionByName(self._recount(corrected))
         self.table.upsert(number, totals, remove_if=F.col("frequency") == 0)
 
+    def _file_by_person(self, changes: DataFrame, number: int) -> None:
+        def purchases(rows: DataFrame, side: str) -> DataFrame:
+            is_lost = F.lit(side == "replaced").alias("is_lost")
+            return rows.dropna(subset=side).select("order_id", f"{side}.*", is_lost)
+
+        stays = F.isnotnull("entry") & F.equal_null(f"entry.{PERSON}", f"replaced.{PERSON}")
+        moves = purchases(changes, "entry").union(purchases(changes.where(~stays), "replaced"))
+        self.purchases.upsert(number, moves, remove_if=F.col("is_lost"))
+
     def _add(self, orders: DataFrame, number: int) -> DataFrame:
         """The stored totals of these orders' buyers, with the orders added."""
         return (
@@ -160,10 +181,9 @@ class CustomerMetrics(KeyedView):
 
     def _recount(self, people: DataFrame) -> DataFrame:
         """Fresh totals for people who lost an order, as a latest purchase cannot be subtracted."""
-        current = self.ledger.table.read().dropna(subset="entry").select("entry.*")
         # A blank row for each person leaves a total of no orders if all of theirs have gone.
         return (
-            spread_join(current, people, PERSON, "left_semi", match_nulls=True)
+            self.purchases.lookup(people)
             .unionByName(people, allowMissingColumns=True)
             .groupBy(PERSON)
             .agg(*rfm.person_totals(F.isnotnull(PURCHASED)))

@@ -13,9 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DataType
 
 from tallyhouse.model import schema_of
+from tallyhouse.session import overridden
+from tallyhouse.sources.files import total_bytes
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.streaming.feeds import land_history, landing_stream
 
+BATCH_BYTES = 16 << 30
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 # With no watermark, the memory of which rows were seen keeps growing, so it belongs on disk.
 _STATE_DEFAULTS = {
@@ -32,20 +36,12 @@ _starting = threading.Lock()
 def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Set what a stream copies from the session as it starts, and then restore the session."""
     with _starting:
-        earlier = {name: spark.conf.get(name, None) for name in (*_STATE_DEFAULTS, _PARTITIONS)}
-        changes = {name: value for name, value in _STATE_DEFAULTS.items() if earlier[name] is None}
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        changes = {name: _STATE_DEFAULTS[name] for name in unset}
         if partitions:
             changes[_PARTITIONS] = str(partitions)
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        try:
+        with overridden(spark, changes):
             yield
-        finally:
-            for name in changes:
-                if earlier[name] is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, earlier[name])
 
 
 class StreamView(ABC):
@@ -74,16 +70,20 @@ class StreamView(ABC):
         with _stream_settings(self.spark, partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def backfill(self, histories: Mapping[str, DataFrame], batches: int) -> DataFrame:
+    def backfill(
+        self, histories: Mapping[str, DataFrame], batches: int, batch_bytes: int = BATCH_BYTES
+    ) -> DataFrame:
         """Stream tables at rest through `landing/<name>` in several batches, and return the view.
 
+        A long history takes more than `batches`, so that none has much over `batch_bytes`.
         The state gets a partition for each file, about one scan task's worth, or for each core.
         """
         streams, all_files = [], 0
         for name, history in histories.items():
             folder = f"{self.folder}/landing/{name}"
             file_count = land_history(history, folder, batches)
-            per_batch = math.ceil(file_count / batches)
+            fitting = batch_bytes * file_count // max(total_bytes(self.spark, folder), 1)
+            per_batch = max(1, min(math.ceil(file_count / batches), fitting))
             streams.append(landing_stream(self.spark, folder, history.schema, per_batch))
             all_files += file_count
         partitions = max(all_files, self.spark.sparkContext.defaultParallelism)

@@ -30,14 +30,22 @@ def test_new_orders_are_appended_cleaned_and_only_once(spark, tmp_path):
     added = ("n1", None, "shipped", datetime(2018, 9, 2), None, None, None, None)
     wanted = [*expected(data, "clean_orders"), added]
 
+    def quarantined():
+        return rows_of(spark.read.parquet(f"{out}/quarantine/new_orders"), "order_id", "outcome")
+
+    refused = [("o1", "duplicate_key"), ("n2", "unknown_customer")]
     jobs.append_new_orders(spark, data, out)
-    refused = rows_of(spark.read.parquet(f"{out}/quarantine/new_orders"), "order_id", "outcome")
-    assert dict(refused) == {"o1": "duplicate_key", "n2": "unknown_customer"}
+    assert_rows(quarantined(), refused)
     assert_rows(rows_of(Warehouse(spark, out).read(model.ORDERS)), wanted)
 
     assert jobs.append_new_orders(spark, data, out).where("outcome = 'appended'").isEmpty()
+    assert_rows(quarantined(), refused)
     assert_rows(rows_of(Warehouse(spark, out).read(model.ORDERS)), wanted)
 
+    later = shop_with_updates(tmp_path / "later", {"order_id": "n1", "update_id": 9})
+    jobs.append_new_orders(spark, later, out)
+    assert_rows(quarantined(), [*refused, ("n1", "duplicate_key")])
+
 
 def test_batches_merge_in_any_order_and_a_replay_changes_nothing(spark, messy, tmp_path):
     store = OrderStore(spark, str(tmp_path))
@@ -91,3 +99,16 @@ def test_only_touched_months_are_replaced_and_an_emptied_one_goes(spark, tmp_pat
     moved_again = shop_with_updates(tmp_path / "later", *feed)
     mart = jobs.refresh_monthly_revenue(spark, moved_again, str(tmp_path / "out"))
     assert rows_of(mart, "total_revenue", "refreshed") == [(198, False), (308, True)]
+
+
+def test_two_feeds_give_the_same_mart_as_their_union(spark, tmp_path):
+    canceled = {"update_id": 1, "order_id": "o3", "order_status": "canceled"}
+    moved = {"update_id": 2, "order_id": "o2", "customer_id": "c2", "order_status": "delivered"}
+    moved[PURCHASED] = "2017-04-01"
+    for name, update in {"first": canceled, "second": moved}.items():
+        data = shop_with_updates(tmp_path / name, update)
+        mart = jobs.refresh_monthly_revenue(spark, data, str(tmp_path / "out"))
+
+    assert rows_of(mart, "total_revenue") == [(165,), (308,)]
+    union = shop_with_updates(tmp_path / "union", canceled, moved)
+    assert_rows(rows_of(mart), expected(union, "refresh_monthly_revenue"))

@@ -39,7 +39,7 @@ def test_dedup_takes_all_columns_from_one_row_even_its_nulls(scattered):
 @pytest.mark.parametrize(("how", "hot_key"), [("inner", 7), ("left", 7), ("left", None)])
 def test_a_hot_key_is_split_in_each_join_with_a_deduplicated_table(scattered, how, hot_key):
     scattered.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    scattered.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    assert scattered.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor", None) is None
     scattered.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
     facts = scattered.range(30_000, numPartitions=6).select(key, F.md5(F.bin("id")).alias("load"))

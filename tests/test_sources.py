@@ -14,11 +14,13 @@ from tallyhouse import model, open_tables
 from tallyhouse.cleaning.rules import clean
 from tallyhouse.concurrency import run_together
 from tallyhouse.model import ORDERS, SELLERS
+from tallyhouse.quality.profile import summarize_columns
 from tallyhouse.sources import csv_files, scratch
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.csv_files import CsvTable
+from tallyhouse.sources.keyed_table import KeyedTable, StoredIndex
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_rows, csv_rows, rows_of, write_data
+from tests.support import assert_rows, csv_rows, final_plan, rows_of, rows_scanned, write_data
 
 SELLER_HEADER = ",".join(SELLERS.columns)
 AWKWARD_TEXTS = [None, "", " ", " a ", "NA", 'a,"b"', '"', "a\r\nb", "\r", "\\", "#", "🙂" * 40_000]
@@ -32,7 +34,7 @@ def test_an_export_reads_back_unchanged(spark, tmp_path):
     csv_files.write_csv(frame, path)
 
     assert_rows(rows_of(csv_files.read_export(spark, path, frame.schema)), rows)
-    declared = csv_files.read_declared_csv(spark, path, frame.schema, csv_files.LOSSLESS_CSV)
+    declared = CsvTable(spark, path, csv_format=csv_files.LOSSLESS_CSV).typed(frame.schema)
     assert_rows(rows_of(declared), [(*row, None, None) for row in rows])
     assert [row["text"] for row in csv_rows(tmp_path)] == [row[0] or "" for row in rows]
     assert csv_rows(tmp_path)[0]["time"] == "2017-01-02 01:00:00"
@@ -46,17 +48,18 @@ def test_a_one_column_export_keeps_its_null_rows(spark, tmp_path):
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "any.csv"
     path.write_text('zip,size.cm,photos,note\n01037,1.5,3,"a, ""b""\nc"\n2,2,NA,7\n')
-    frame = csv_files.read_csv(spark, str(path))
-    assert [kind for _, kind in frame.dtypes] == ["bigint", "double", "double", "string"]
-    assert rows_of(frame) == [(1037, 1.5, 3.0, 'a, "b"\nc'), (2, 2.0, None, "7")]
+    texts = CsvTable(spark, str(path)).texts()
+    kinds = [kind for (kind,) in rows_of(summarize_columns(texts, infer_types=True), "data_type")]
+    assert kinds == ["bigint", "double", "double", "string"]
+    assert rows_of(texts) == [("2", "2", None, "7"), ("01037", "1.5", "3", 'a, "b"\nc')]
 
 
 def test_long_numeric_ids_stay_text_and_a_file_needs_a_header(spark, tmp_path):
     (tmp_path / "ids.csv").write_text("id\n" + "9" * 32)
-    assert rows_of(csv_files.read_csv(spark, str(tmp_path / "ids.csv"))) == [("9" * 32,)]
+    assert rows_of(CsvTable(spark, str(tmp_path / "ids.csv")).texts()) == [("9" * 32,)]
     (tmp_path / "blank.csv").touch()
     with pytest.raises(ValueError, match="blank.csv has no header"):
-        csv_files.read_csv(spark, str(tmp_path / "blank.csv"))
+        CsvTable(spark, str(tmp_path / "blank.csv"))
 
 
 def test_unreadable_records_are_set_aside_or_fail_the_read(spark, tmp_path):
@@ -68,9 +71,10 @@ def test_unreadable_records_are_set_aside_or_fail_the_read(spark, tmp_path):
     good, wordy, short, long = folder.screen(SELLERS).collect()
     assert good[1:] == ("good", 1037, None, "QA", None, None)
     assert wordy.reject_reason == "bad_value:seller_zip_code_prefix"
-    assert "north" in wordy.unread_text
-    assert [row[-2:] for row in (short, long)] == [("malformed", line) for line in lines[3:]]
-    with pytest.raises(PySparkException, match="unreadable record"):
+    assert "north" in wordy.origin.text
+    assert (short.reject_reason, long.reject_reason) == ("unreadable", "unreadable")
+    assert [short.origin.text, long.origin.text] == lines[3:]
+    with pytest.raises(PySparkException, match="record in .*shops.csv: QA,x,north"):
         folder.read(SELLERS).collect()
 
 
@@ -81,7 +85,7 @@ def test_file_order_decides_the_first_copy_across_files_and_splits(session_with,
         lines = (f"s{line % 50},{part * 1000 + line},x,QA" for line in range(length))
         (parts / f"{part}.csv").write_text("\n".join([SELLER_HEADER, *lines]))
     session = session_with({"spark.sql.files.maxPartitionBytes": "2k"})
-    folder = RawFolder(session, str(tmp_path), csv_format=csv_files.CsvFormat(multiline=False))
+    folder = RawFolder(session, str(tmp_path))
 
     assert folder.read(SELLERS).rdd.getNumPartitions() > 6
     cleaned = clean(SELLERS, folder.read(SELLERS))
@@ -141,6 +145,23 @@ class TestKeyedTable:
         assert all("3-snapshot" in path for path in table.read().inputFiles())
         assert_rows(rows_of(table.read()), [("b", 5), ("c", 2), (None, 7)])
 
+    def test_a_one_key_batch_reads_only_its_part_and_shuffles_none_of_the_store(
+        self, session_with, table
+    ):
+        settings = {"spark.sql.adaptive.enabled": "false", "parquet.page.row.count.limit": "500"}
+        session = session_with({**settings, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+        store = KeyedTable(session, table.folder, table.schema, table.key)
+        rows = session.range(50_000).selectExpr("string(id) AS key", "id AS amount").coalesce(1)
+        store.replace(0, rows)
+        store.upsert(1, rows.where("amount % 2 = 1").withColumn("amount", F.lit(0)))
+        batch = session.range(777, 778).selectExpr("string(id) AS key")
+
+        index = StoredIndex(rows, "key")
+        for found, amount in (store.lookup(batch), 0), (index.lookup(batch), 777):
+            assert rows_scanned(found) <= 2000
+            assert rows_of(found) == [("777", amount)]
+            assert "BroadcastHashJoin" in final_plan(found)
+
     def test_a_version_is_written_once(self, table, frame):
         for _ in range(2):
             table.accumulate(0, frame(("a", 1)))
@@ -170,7 +191,14 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     assert all(path.is_relative_to(shared) for path in (outside, *inside))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_single_process_gets_a_folder_without_its_settings_being_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert Path(urlparse(folder).path).is_dir()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

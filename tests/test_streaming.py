@@ -3,11 +3,12 @@
 import pytest
 
 from tallyhouse.concurrency import map_together
-from tallyhouse.model import PERSON, PURCHASED, UPDATES_NAME, UPDATES_SCHEMA
+from tallyhouse.model import DELIVERED, PERSON, PURCHASED, UPDATES_NAME, UPDATES_SCHEMA
+from tallyhouse.sources.raw import read_updates
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.feeds import landing_stream
 from tallyhouse.streaming.orders import OrderState
-from tests.support import assert_rows, expected, rows_of, write_table
+from tests.support import assert_rows, expected, rows_of, write_data, write_table
 
 JOBS = [
     jobs.stream_order_state,
@@ -121,3 +122,22 @@ def test_an_orders_earlier_copy_moves_recency_and_can_remove_a_person(spark, sho
 
     people = rows_of(metrics, PERSON, "recency", "frequency", "monetary")
     assert sorted(people) == [("u1", 20, 1, 165), ("u2", 1, 1, 33)]
+
+
+def test_one_order_s_reviews_are_spread_over_the_state(spark, tmp_path):
+    delivered = dict.fromkeys(["changed_at", "received_at", DELIVERED], "2018-01-05")
+    review = {"order_id": "o1", "review_score": 1, "review_answer_timestamp": "2018-01-06 00:00:00"}
+    data = write_data(
+        tmp_path / "data",
+        order_updates=[dict(delivered, update_id=1, order_id="o1", order_status="delivered")],
+        raw_order_reviews=[{"review_id": f"r{number}", **review} for number in range(100)],
+    )
+    matches = jobs.stream_delivery_reviews(spark, data, str(tmp_path), batches=1)
+    by_partition = rows_of(matches.groupBy("_metadata.file_path").count(), "count")
+    assert sum(count for (count,) in by_partition) == 100 and len(by_partition) > 1
+
+
+def test_a_long_history_is_cut_into_batches_by_size(spark, messy, tmp_path):
+    history = {UPDATES_NAME: read_updates(spark, messy).repartition(2)}
+    OrderState(spark, str(tmp_path)).backfill(history, batches=1, batch_bytes=1)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 2
