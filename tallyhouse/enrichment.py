@@ -90,7 +90,7 @@ def prejoin_orders(tables: TableSet, scope: Scope) -> TableSet:
         orders = with_reviews(with_items(scope.orders(tables), tables), tables)
         return materialize(with_customer(orders, tables, "left"))
 
-    return TableSet(open_table)
+    return TableSet(open_table, tables.bucketed)
 
 
 def orders_with_items(tables: TableSet, scope: Scope) -> DataFrame:
@@ -98,9 +98,16 @@ def orders_with_items(tables: TableSet, scope: Scope) -> DataFrame:
     return with_items(scope.orders(tables), tables, "inner")
 
 
+def join_orders(rows: DataFrame, orders: DataFrame, tables: TableSet) -> DataFrame:
+    """Rows with their order: in place if the tables are bucketed, else with hot orders split."""
+    if tables.bucketed:
+        return rows.join(orders, "order_id")
+    return spread_join(rows, orders, "order_id")
+
+
 def items_in_scope(tables: TableSet, scope: Scope) -> DataFrame:
     """The items of the orders in scope."""
-    return spread_join(tables[ITEMS], scope.orders(tables).select("order_id"), "order_id")
+    return join_orders(tables[ITEMS], scope.orders(tables).select("order_id"), tables)
 
 
 def with_person(orders: DataFrame, tables: TableSet) -> DataFrame:

@@ -117,6 +117,13 @@ def kpi_summary(
     return with_doubles(marts.kpi_summary(open_tables(spark, data_dir), scope, merge_reviews))
 
 
+def kpi_summary_merged_reviews(
+    spark: SparkSession, data_dir: str, scope: Scope = REPORTING_PERIOD
+) -> DataFrame:
+    """Compute the headline figures with each order counted once, however many reviews it has."""
+    return kpi_summary(spark, data_dir, scope, merge_reviews=True)
+
+
 def dashboard_slices(
     spark: SparkSession, data_dir: str, scope: Scope = REPORTING_PERIOD
 ) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.enrichment import join_orders
 from tallyhouse.functions.numbers import percent, ratio
 from tallyhouse.functions.orders import order_month
 from tallyhouse.functions.text import tidy_lower
 from tallyhouse.model import PAYMENTS, TableSet
-from tallyhouse.operators.joins import spread_join
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 
 
@@ -18,7 +18,7 @@ def payment_mix(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
     paid = F.col("paid_total")
     installments = ratio(F.sum("payment_installments"), F.count("payment_installments"))
     return (
-        spread_join(tables[PAYMENTS], scope.orders(tables), "order_id")
+        join_orders(tables[PAYMENTS], scope.orders(tables), tables)
         .withColumns({"order_month": order_month(), "payment_type": tidy_lower("payment_type")})
         .groupBy("order_month", "payment_type")
         .agg(

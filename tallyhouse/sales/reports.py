@@ -93,7 +93,7 @@ def top_customers(tables: TableSet, scope: Scope = ALL_HISTORY, top: int = 10) -
 def top_sellers(tables: TableSet, scope: Scope = ALL_HISTORY, top: int = 20) -> DataFrame:
     """The known sellers with the most revenue, freight excluded."""
     sellers = (
-        seller_orders(tables[ITEMS], scope.orders(tables))
+        seller_orders(tables, scope.orders(tables))
         .groupBy("seller_id")
         .agg(measures.total_orders(), F.sum("price").alias("seller_revenue"))
         .join(tables[SELLERS], "seller_id")

@@ -5,27 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.enrichment import with_reviews
+from tallyhouse.enrichment import join_orders, with_reviews
 from tallyhouse.functions import measures
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.orders import is_late
 from tallyhouse.model import ITEMS, SELLERS, TableSet
-from tallyhouse.operators.joins import spread_join
 from tallyhouse.operators.ordered import with_rank
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 from tallyhouse.sources.scratch import materialize
 
 
-def seller_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+def seller_orders(tables: TableSet, orders: DataFrame) -> DataFrame:
     """One row for each seller in each of the orders, with the `price` of that seller's items."""
-    shares = items.groupBy("order_id", "seller_id").agg(F.sum("price").alias("price"))
-    return spread_join(shares, orders, "order_id")
+    shares = tables[ITEMS].groupBy("order_id", "seller_id").agg(F.sum("price").alias("price"))
+    return join_orders(shares, orders, tables)
 
 
 def seller_scorecard(tables: TableSet, scope: Scope = REPORTING_PERIOD) -> DataFrame:
     """Each known seller's revenue, late orders and reviews, with a revenue rank in their state."""
     totals = (
-        seller_orders(tables[ITEMS], with_reviews(scope.orders(tables), tables))
+        seller_orders(tables, with_reviews(scope.orders(tables), tables))
         .groupBy("seller_id")
         .agg(
             F.zeroifnull(F.sum("price")).alias("seller_revenue"),

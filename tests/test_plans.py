@@ -10,9 +10,10 @@ from tallyhouse import Scope, model
 from tallyhouse.concurrency import map_together
 from tallyhouse.customers.jobs import rfm_segments
 from tallyhouse.definitions import sql_definition
+from tallyhouse.enrichment import items_in_scope
 from tallyhouse.operators.screening import DataQualityError
 from tallyhouse.plans import exports, jobs
-from tallyhouse.sales.jobs import monthly_revenue, payment_reconciliation
+from tallyhouse.sales.jobs import monthly_revenue, orders_fact, payment_reconciliation
 from tallyhouse.sources.csv_files import LOSSLESS_CSV, write_csv
 from tallyhouse.sources.database import Connection, Database, create_statement
 from tallyhouse.sources.raw import open_raw
@@ -89,6 +90,13 @@ class TestWarehouse:
         assert "EqualTo(order_status,delivered)" in pushed
         assert "LessThan(order_purchase_timestamp,2018-09-01" in pushed
 
+    def test_the_fact_table_applies_its_scope_before_any_lookup(self, spark, warehouse):
+        plan = orders_fact(spark, warehouse.folder)._jdf.queryExecution().optimizedPlan().toString()
+        joins = re.findall(r"Join .*", plan)
+        keys = [re.search("seller_id|product_id|order_id", join)[0] for join in joins[:3]]
+        assert keys == ["seller_id", "product_id", "order_id"]
+        assert len(re.findall(r"Relation .*order_status", plan)) == 1
+
     def test_bucketed_orders_meet_their_totals_without_a_shuffle(
         self, scattered, messy, warehouse, tmp_path
     ):
@@ -101,6 +109,7 @@ class TestWarehouse:
         reconciled = payment_reconciliation(scattered, bucketed.folder)
 
         assert "Exchange" not in final_plan(reconciled)
+        assert "Exchange" not in final_plan(items_in_scope(bucketed.tables(), Scope()))
         plain = payment_reconciliation(warehouse.spark, warehouse.folder)
         assert_rows(rows_of(reconciled), rows_of(plain))
 
@@ -110,12 +119,45 @@ class TestDatabase:
     def database(self, spark):
         return Database(spark, Connection.in_process(spark))
 
-    def test_values_arrive_unchanged_however_often_it_runs(self, spark, warehouse, database):
+    def test_values_arrive_and_come_back_unchanged_but_for_reported_ones(
+        self, spark, warehouse, database, tmp_path
+    ):
         for _ in range(2):
-            jobs.load_database(spark, warehouse.folder, connection=database.connection)
-        for table in model.TABLES:
-            sent = warehouse.read(table).replace(float("nan"), None, _doubles(table))
-            assert_rows(rows_of(database.read_query(f"SELECT * FROM {table.name}")), rows_of(sent))
+            jobs.load_database(spark, warehouse.folder, str(tmp_path), database.connection)
+        copies = Warehouse(spark, str(tmp_path / "copies"))
+        jobs.extract_database(spark, "unused", copies.folder, database.connection)
+
+        def compare(table):
+            sent = warehouse.read(table).replace(float("nan"), None, table.columns_of(model.DOUBLE))
+            held = database.read_query(f"SELECT * FROM {table.name}")
+            for rows in (held, copies.read(table), database.read(table, rows_per_reader=20)):
+                assert_rows(rows_of(rows), rows_of(sent))
+
+        map_together(spark, compare, model.TABLES)
+        assert database.read(model.ITEMS, rows_per_reader=20).rdd.getNumPartitions() > 4
+        for line in csv_rows(tmp_path / "nulled_values"):
+            lost = warehouse.read(model.GEOLOCATION).where(F.isnan(line["column_name"]))
+            assert int(line["nulled_values"]) == lost.count()
+
+    def test_strict_mode_refuses_values_that_would_become_null(self, spark, database, tmp_path):
+        points = [(1, float("nan"), 0.0, "x", "SP"), (1, float("inf"), float("nan"), "", None)]
+        odd = Warehouse(spark, str(tmp_path / "odd"))
+        odd.create_tables()
+        odd.append(model.GEOLOCATION, spark.createDataFrame(points, model.GEOLOCATION.schema))
+        database.recreate_tables()
+
+        with pytest.raises(DataQualityError, match="geolocation_lat: 2, .*geolocation_lng: 1"):
+            jobs.load_database(spark, odd.folder, connection=database.connection, strict=True)
+        assert database.count(model.GEOLOCATION) == 0
+
+        totals = jobs.extract_database(spark, odd.folder).drop("earliest", "latest")
+        assert rows_of(totals.where("row_count > 0").drop("table_name")) == [
+            ("geolocation_zip_code_prefix", 2, 0, None, None),
+            ("geolocation_lat", 2, 2, None, None),
+            ("geolocation_lng", 2, 1, None, None),
+            ("geolocation_city", 2, 0, 1, None),
+            ("geolocation_state", 2, 1, 2, None),
+        ]
 
     @pytest.mark.parametrize("table", [model.SELLERS, model.GEOLOCATION], ids=repr)
     def test_a_write_that_ran_twice_adds_no_rows(self, warehouse, database, monkeypatch, table):
@@ -152,10 +194,6 @@ class TestDatabase:
         )
 
 
-def _doubles(table):
-    return [name for name, kind in table.types.items() if kind == model.DOUBLE]
-
-
 class TestExports:
     def test_marts_replace_earlier_ones_and_stay_sorted(self, scattered, shop, messy, tmp_path):
         for data in (shop, messy):
@@ -176,7 +214,7 @@ class TestExports:
         sql = """SELECT order_status, sum(price) AS sales
                  FROM orders JOIN order_items USING (order_id) GROUP BY 1 ORDER BY 1"""
         report = jobs.export_query(spark, shop, sql, str(tmp_path), "sales")
-        assert rows_of(report) == [(str(tmp_path / "sales"), 2)]
+        assert rows_of(report) == [("canceled", 999, 2), ("delivered", 500, 2)]
         assert csv_rows(tmp_path / "sales") == [
             {"order_status": "canceled", "sales": "999.00"},
             {"order_status": "delivered", "sales": "500.00"},
@@ -244,8 +282,8 @@ class TestRefresh:
         manifest, written = refresh()
         assert manifest == SHOP_MANIFEST
         assert {area for area, _ in written} == {"warehouse", "exports", "progress"}
-        unreadable = spark.read.parquet(str(out / "unreadable/sellers"))
-        assert rows_of(unreadable, "seller_id") == [("s9",)]
+        quarantine = spark.read.parquet(str(out / "staging/quarantine/sellers"))
+        assert rows_of(quarantine, "seller_id") == [("s9",)]
         assert len(csv_rows(out / "profile")) == sum(len(table.columns) for table in model.TABLES)
 
         (out / "exports/kpi_summary/_SUCCESS").unlink()
