@@ -8,6 +8,7 @@ the true mean of its cluster. All sums are exact, so the result does not depend
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
 
+log = logging.getLogger(__name__)
+
 CELLS_PER_DEVIATION = 10
 # The clustering has settled once no more than this share of people is nearer to another centre.
 SETTLED_SHARE = 0.01
@@ -116,7 +119,10 @@ def fit_clusters(metrics: DataFrame, count: int = 5, seed: int = 0) -> Clusterin
         return scaling
     people, point = scaling.points(metrics)
     anchors = _grid_centres(people, point, count, seed)
-    while True:
+    tried = []
+    while anchors not in tried:
+        tried.append(anchors)
+        log.info("clustering pass %d, with %d centres", len(tried), len(anchors))
         cluster, place = _nearest(point, anchors), F.array(*point)
         clusters = sorted(
             people.groupBy(cluster)
@@ -135,3 +141,4 @@ def fit_clusters(metrics: DataFrame, count: int = 5, seed: int = 0) -> Clusterin
         if len(centres) == len(anchors) and people.agg(strays).first()[0] <= SETTLED_SHARE:
             return replace(scaling, anchors=anchors, centres=centres)
         anchors = centres
+    raise RuntimeError(f"the clusters stopped improving, unsettled, after {len(tried)} passes")

@@ -30,7 +30,7 @@ from tallyhouse.sources.scratch import materialize
 # A seller's record starts from this many ordinary orders, so that a few do not make a reputation.
 SELLER_PRIOR_ORDERS = 5
 REPEAT_HORIZON_MONTHS = 4
-OPEN_STATUSES = ("created", "approved", "shipped")
+FINAL_STATUSES = ("delivered", "canceled", "unavailable")
 
 
 def _log(amount: Column) -> Column:
@@ -117,7 +117,7 @@ def delivery_examples(
 
 def open_order_features(tables: TableSet, scope: Scope, cutoff: date) -> DataFrame:
     """The orders still on their way, described just as the `delivery_examples` were."""
-    is_open = F.col("order_status").isin(*OPEN_STATUSES) & F.isnull(DELIVERED)
+    is_open = ~F.col("order_status").isin(*FINAL_STATUSES) & F.isnull(DELIVERED)
     described, _ = purchase_features(tables, tables[ORDERS].where(is_open | scope.covers()), cutoff)
     return described.where(is_open)
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.changes.feed import latest_updates
 from tallyhouse.concurrency import run_together
 from tallyhouse.customers import rfm
 from tallyhouse.functions.orders import is_late, wait_seconds
@@ -20,6 +21,7 @@ from tallyhouse.operators.joins import spread_join
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.files import replacing_writer
+from tallyhouse.sources.raw import read_updates
 from tallyhouse.sources.scratch import materialize, new_folder
 from tallyhouse.tables import open_tables
 
@@ -69,17 +71,43 @@ def predict_delivery_days(
 def score_open_orders(
     spark: SparkSession,
     data_dir: str,
-    model_dir: str,
+    late_model_dir: str | None = None,
+    days_model_dir: str | None = None,
+    output_dir: str | None = None,
     scope: Scope = REPORTING_PERIOD,
     cutoff: date = CUTOFF,
 ) -> DataFrame:
-    """Apply a saved lateness or delivery time model to the orders that are still on their way.
+    """Apply the saved lateness and delivery time models to the orders still on their way.
 
-    Give the scope and the cutoff that the model was trained with.
+    Give the scope and the cutoff that they were trained with. A model without a folder is first
+    trained and saved. Outcomes that the change feed already knows only serve to judge the scores.
     """
-    orders = features.open_order_features(open_tables(spark, data_dir), scope, cutoff)
-    scored = PipelineModel.load(model_dir).transform(orders)
-    return scored.select("order_id", "order_status", "prediction")
+    folder = output_dir or new_folder(spark, "learning")
+
+    def trained(job: Callable[..., DataFrame], name: str) -> str:
+        job(spark, data_dir, folder, scope, cutoff)
+        return f"{folder}/{name}/model"
+
+    late_model, days_model, orders = run_together(
+        spark,
+        lambda: late_model_dir or trained(predict_late_delivery, "late_delivery"),
+        lambda: days_model_dir or trained(predict_delivery_days, "delivery_days"),
+        lambda: features.open_order_features(open_tables(spark, data_dir), scope, cutoff),
+    )
+    orders = models.with_prediction(orders, late_model, "late_probability")
+    orders = models.with_prediction(orders, days_model, "predicted_days")
+    outcomes = latest_updates(read_updates(spark, data_dir)).select(
+        "order_id",
+        is_late().alias("is_late"),
+        (wait_seconds() / SECONDS_PER_DAY).alias("actual_days"),
+    )
+    scores = orders.select("order_id", "late_probability", "predicted_days")
+    scored = materialize(scores.join(outcomes, "order_id", "left"))
+
+    error = scored.agg(F.avg(F.abs(F.col("predicted_days") - F.col("actual_days")))).scalar()
+    quality = models.area_under_roc(scored, "late_probability", "is_late")
+    write_csv(quality.withColumn("mean_absolute_error", error), f"{folder}/open_orders/quality")
+    return scored
 
 
 def predict_low_review(

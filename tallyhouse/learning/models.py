@@ -13,17 +13,15 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.numbers import ratio
+from tallyhouse.operators.ordered import running_totals
 from tallyhouse.sources.csv_files import write_csv
 
 RIDGE_PENALTY = 0.001
-# A feature is held to this many standard deviations, so that an absurd value cannot steer the fit.
-FEATURE_LIMIT = 8
-_SCORE_LEVELS = 10_000
 
 
 @dataclass(frozen=True)
@@ -58,8 +56,7 @@ def _fit(examples: Examples, family: str, target: str, prediction: str) -> Pipel
 
     # A missing value stands at the mean.
     scaling = [
-        f"greatest(least(coalesce(({name} - {mean or 0.0!r}D) / {spread or 1.0!r}D, 0),"
-        f" {FEATURE_LIMIT}), -{FEATURE_LIMIT}) AS {name}_scaled"
+        f"coalesce(({name} - {mean or 0.0!r}D) / {spread or 1.0!r}D, 0) AS {name}_scaled"
         for name, mean, spread in zip(examples.features, summary.means, summary.spreads)
     ]
     scaled = [f"{name}_scaled" for name in examples.features]
@@ -81,22 +78,25 @@ def fit_duration(examples: Examples) -> PipelineModel:
     return _fit(examples, "gaussian", f"log1p({examples.label})", "greatest(expm1(fitted), 0)")
 
 
-def ranking_quality(scored: DataFrame, examples: Examples) -> DataFrame:
-    """One row: the scored rows, the positive ones, and the area under the ROC curve."""
-    label = F.col(examples.label)
-    levels = scored.groupBy(F.floor(F.col("prediction") * _SCORE_LEVELS).alias("level")).agg(
-        F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives")
+def area_under_roc(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """One row: the labelled rows, the positive ones, and the exact area under the ROC curve."""
+    levels = scored.groupBy(score).agg(
+        F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
-    # The window sees one row per score level. A tie counts as half.
-    beaten = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
+    # A tie counts as half.
+    wins = F.sum(F.col("positives") * (F.col("negatives_before") + F.col("negatives") / 2))
     positives, negatives = F.sum("positives"), F.sum("negatives")
-    return levels.withColumn("wins", F.col("positives") * beaten).agg(
+    return running_totals(levels, [], [score], ["negatives"]).agg(
         F.zeroifnull(positives + negatives).alias("scored_rows"),
         F.zeroifnull(positives).alias("positive_rows"),
-        ratio(F.sum("wins"), positives.cast("double") * negatives).alias("area_under_roc"),
+        ratio(wins, positives.cast("double") * negatives).alias("area_under_roc"),
     )
 
 
+def ranking_quality(scored: DataFrame, examples: Examples) -> DataFrame:
+    return area_under_roc(scored, "prediction", examples.label)
+
+
 def error_quality(scored: DataFrame, examples: Examples) -> DataFrame:
     """One row: the mean absolute error, and that of always predicting the training median."""
     label = F.col(examples.label)
@@ -108,6 +108,12 @@ def error_quality(scored: DataFrame, examples: Examples) -> DataFrame:
     )
 
 
+def with_prediction(rows: DataFrame, model_dir: str, name: str) -> DataFrame:
+    """The rows with one more column, which holds what a saved model predicts for them."""
+    scored = PipelineModel.load(model_dir).transform(rows)
+    return scored.select(*rows.columns, F.col("prediction").alias(name))
+
+
 def score_and_save(
     model: PipelineModel,
     examples: Examples,

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 
 from tallyhouse import Scope, model
 from tallyhouse.concurrency import map_together
+from tallyhouse.definitions import sql_definition
 from tallyhouse.learning import jobs, models, recommending
 from tallyhouse.learning.clustering import Clustering, fit_clusters
 from tallyhouse.model import PERSON
@@ -150,13 +151,32 @@ def test_an_open_order_gets_the_score_that_it_would_get_in_hindsight(
     reopened = {"raw_orders": {"order_status": "'shipped'", model.DELIVERED: "NULL"}}
     data = with_changed_orders(sample, hindsight, reopened, tmp_path)
 
-    scored = jobs.score_open_orders(spark, data, str(folders[job] / "late_delivery" / "model"))
-
-    risks = dict(rows_of(scored, "order_id", "prediction"))
+    late_model = folders[job] / "late_delivery/model"
+    days_model = folders[jobs.predict_delivery_days] / "delivery_days/model"
+    scored = jobs.score_open_orders(spark, data, str(late_model), str(days_model), str(tmp_path))
+
+    outcomes = f"""
+        SELECT order_id, now.{model.DELIVERED} > now.{model.ESTIMATED},
+               epoch(now.{model.DELIVERED} - now.{model.PURCHASED}) / 86400
+        FROM ({sql_definition("clean_orders")}) AS open
+        JOIN ({sql_definition("upsert_orders")}) AS now USING (order_id)
+        WHERE open.{model.DELIVERED} IS NULL
+          AND open.order_status NOT IN ('delivered', 'canceled', 'unavailable')"""
+    wanted = run_sql(data, outcomes).fetchall()
+    assert_rows(rows_of(scored, "order_id", "is_late", "actual_days"), wanted)
+    assert all(days >= 0 for (days,) in rows_of(scored, "predicted_days"))
+    assert float(csv_rows(tmp_path / "open_orders/quality")[0]["mean_absolute_error"]) > 0
+    risks = dict(rows_of(scored, "order_id", "late_probability"))
     assert {order_id: risks[order_id] for order_id in hindsight} == pytest.approx(hindsight)
     assert all(0 <= risk <= 1 for risk in risks.values())
 
 
+def test_the_area_under_the_curve_is_exact_for_tiny_probabilities_and_ties(scattered):
+    scores = [(1e-9, False), (2e-9, False), (2e-9, True), (3e-9, True), (4e-9, None)]
+    scored = scattered.createDataFrame(scores, "risk double, label boolean")
+    assert rows_of(models.area_under_roc(scored, "risk", "label")) == [(4, 2, 3.5 / 4)]
+
+
 def test_one_outcome_gives_a_constant(spark):
     rows = spark.createDataFrame([(1.0, True), (2.0, True)], "size double, label boolean")
     model = models.fit_probability(models.Examples(rows, rows, ["size"], "label"))
