@@ -17,8 +17,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import ascii_lower, broadcast_if_small, lookup, text_or_empty
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.llm.frames import ascii_lower, lookup, text_or_empty
+from tallyhouse.operators.joins import broadcast_if_small, spread_join
 from tallyhouse.sources.scratch import materialize
 
 _IDENTITY = ("digest", "n_bytes", "checksum")

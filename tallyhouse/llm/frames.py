@@ -8,14 +8,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tallyhouse.operators.joins import spread_join, unused_name
 from tallyhouse.session import overridden
 from tallyhouse.sources.scratch import scratch_block
 
-BROADCAST_BYTES = 64 << 20
-
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -70,24 +67,6 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield keep
 
 
-def _width(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return 8 + F.zeroifnull(F.octet_length(field.name))
-    if isinstance(field.dataType, ArrayType | MapType | StructType):
-        return 8 + F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return F.lit(8)
-
-
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast if its rows take at most `limit` bytes.
-
-    This spares the other side of a join, usually whole texts, its shuffle. A larger table is
-    returned as it is, and joined by shuffling.
-    """
-    size = table.agg(F.sum(sum(map(_width, table.schema), F.lit(8)))).first()[0]
-    return F.broadcast(table) if (size or 0) <= limit else table
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: Mapping[str, Column], how: str = "left"
 ) -> DataFrame:

@@ -69,7 +69,7 @@ class _Level:
         going, width = np.flatnonzero(common < most), 1
         while len(going):
             steps = common[going] + np.arange(width)[:, None]
-            left, right = (self.text.take(side[going] + steps, mode="clip") for side in (one, other))
+            left, right = (self.text.take(at[going] + steps, mode="clip") for at in (one, other))
             gained = np.logical_and.accumulate(left == right).sum(axis=0)
             common[going] += gained
             going = going[gained == width]
@@ -99,7 +99,9 @@ class _Level:
         rise = self.text[starts - 1].astype(np.int64) - self.text[starts]
         return np.flatnonzero((way * rise >= is_seed) & (starts > 0))
 
-    def _settle(self, way: int, block: Suffixes, is_seed: np.ndarray) -> tuple[Suffixes, np.ndarray]:
+    def _settle(
+        self, way: int, block: Suffixes, is_seed: np.ndarray
+    ) -> tuple[Suffixes, np.ndarray]:
         """Order a range's tuples together with all that they induce inside the range.
 
         An induced suffix sorts by its symbol and then as its inducer does. Following those links
@@ -216,7 +218,7 @@ class _Level:
         yield np.array([len(self.text) - 1])
 
     def named_stretches(self, valleys: np.ndarray) -> tuple[_Level, bool]:
-        """The text of names, in order, for the stretches between valleys; and whether all differ."""
+        """The text of ordered names for the stretches between valleys, and if all differ."""
         space, count = self.space, len(valleys)
         kind = np.min_scalar_type(count)
         numbers, names = space.zeros(len(self.text), kind), space.zeros(count, kind)
@@ -264,11 +266,14 @@ class _Level:
         for numbers, common_names in ascending:
             starts = valleys[numbers]
             known = valleys[numbers + common_names] - starts
-            yield Suffixes(starts, self.compare(np.append(last, starts[:-1]), starts, known, self.cap))
+            before = np.append(last, starts[:-1])
+            yield Suffixes(starts, self.compare(before, starts, known, self.cap))
             last = starts[-1]
 
 
-def sorted_suffixes(text: np.ndarray, cap: int, space: Workspace = Workspace()) -> Iterator[Suffixes]:
+def sorted_suffixes(
+    text: np.ndarray, cap: int, space: Workspace = Workspace()
+) -> Iterator[Suffixes]:
     """The suffixes of a text in descending order, with common prefixes counted up to `cap`.
 
     The text has a small alphabet of unsigned numbers, and its last symbol is its only 0.

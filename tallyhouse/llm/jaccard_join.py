@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import broadcast_if_small, digest_of, lookup, utf8, working_tables
+from tallyhouse.llm.frames import digest_of, lookup, utf8, working_tables
 from tallyhouse.llm.partenum import Sets, shingle_sets, signatures
 from tallyhouse.operators.components import smallest_connected
-from tallyhouse.operators.joins import spread_join, unused_name
+from tallyhouse.operators.joins import broadcast_if_small, spread_join, unused_name
 from tallyhouse.sources.scratch import materialize
 
 _TASK_KEYS = 2_000_000
@@ -149,7 +149,8 @@ def _groups(texts: DataFrame, rows: DataFrame, rule: Similarity) -> DataFrame:
         counted = spread_join(shared, shared.groupBy("key").count(), "key")
         place = F.dense_rank().over(Window.partitionBy("holder").orderBy(F.desc("count"), "key"))
         ranked = counted.withColumn("place", place).join(spares, "holder")
-        rare = materialize(ranked.where("place > spare").selectExpr("key", "holder & -2 AS text_id"))
+        unspared = ranked.where("place > spare")
+        rare = materialize(unspared.selectExpr("key", "holder & -2 AS text_id"))
 
         buckets = rare.groupBy("key").agg(F.min("text_id").alias("pivot"), F.count("*").alias("n"))
         members = spread_join(rare, buckets.where("n > 1"), "key").select("pivot", "text_id")
@@ -286,7 +287,8 @@ def _stray_links(
 
 def _candidates(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A description of each row, the members of each group, and those members' texts."""
-    texts = docs.select("doc_id", digest_of(utf8("text")).alias("digest"), utf8("text").alias("text"))
+    texts = docs.select("doc_id", digest_of(utf8("text")), utf8("text"))
+    texts = texts.toDF("doc_id", "digest", "text")
     schema = StructType(texts.schema.fields[:2])
     for name in ("text_id", "n_shingles", "n_signatures", "spare", "spare_below"):
         schema.add(name, "long")

@@ -230,7 +230,8 @@ def train(
             lower = shorter.selectExpr("key AS suffix", "probability AS lower")
             joined = spread_join(spread_join(claims, contexts, "prefix"), lower, "suffix")
             shorter = materialize(_interpolated(joined))
-            terms += [shorter.drop("probability"), contexts.selectExpr("prefix", "0", "ln(backoff)")]
+            terms.append(shorter.drop("probability"))
+            terms.append(contexts.selectExpr("prefix AS key", "0 AS count", "ln(backoff)"))
 
         weights = reduce(DataFrame.union, terms).groupBy("key")
         weight = F.round(F.sum("weight") * _UNIT).cast("long").alias("weight")

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import broadcast_if_small, lookup, text_or_empty, working_tables
-from tallyhouse.operators.joins import unused_name
+from tallyhouse.llm.frames import lookup, text_or_empty, working_tables
+from tallyhouse.operators.joins import broadcast_if_small, unused_name
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.sources.scratch import materialize
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import broadcast_if_small, digest_of, lookup, utf8, working_tables
+from tallyhouse.llm.frames import digest_of, lookup, utf8, working_tables
 from tallyhouse.llm.kneser_ney import NgramModel, perplexities
-from tallyhouse.operators.joins import unused_name
+from tallyhouse.operators.joins import broadcast_if_small, unused_name
 from tallyhouse.sources.scratch import materialize
 
 # Quantiles are exact for perplexities rounded up to this many steps per factor of e.

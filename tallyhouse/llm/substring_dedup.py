@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import (
-    broadcast_if_small,
     bytes_between,
     digest_of,
     let,
@@ -35,7 +34,7 @@ from tallyhouse.llm.frames import (
 )
 from tallyhouse.llm.induced_sorting import MAX_COMMON, sorted_suffixes
 from tallyhouse.llm.spill import Spool, Workspace
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.joins import broadcast_if_small, spread_join
 from tallyhouse.sources.scratch import materialize
 
 _STRINGS_AT_A_TIME = 1 << 15
@@ -152,7 +151,7 @@ def _sort_shards(segments: DataFrame, size: int, length: int, sharding: Sharding
     # Sorting costs much more per byte than Spark assumes when it merges small partitions.
     tasks = min(2 * shards, 4 * shuffle_partitions(segments.sparkSession))
     return (
-        segments.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "digest", "text")
+        segments.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .repartition(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(sort, "digest binary, start long, end long")
@@ -230,7 +229,8 @@ def _repeated_spans(texts: DataFrame, length: int, choices: int, sharding: Shard
             distinct = open_segments.dropDuplicates(["digest"])
             if hot:
                 again = materialize(distinct.drop("anchor"))
-                found = found.union(_repeated_spans(again, length, 1 + (choices - 1) // 4, sharding))
+                fewer = 1 + (choices - 1) // 4
+                found = found.union(_repeated_spans(again, length, fewer, sharding))
             else:
                 found = found.union(_sort_shards(distinct, size, length, sharding))
 
@@ -241,7 +241,9 @@ def _repeated_spans(texts: DataFrame, length: int, choices: int, sharding: Shard
         return keep(_merged(in_texts.union(copied_texts.selectExpr("digest", "0L", "size"))))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, sharding: Sharding = Sharding()
+) -> DataFrame:
     """Add the `repeats` of each text, as `start` and `end` in UTF-8 bytes, and what is `remaining`.
 
     A byte is removed if it lies in a string of `length` bytes that also starts anywhere else, in

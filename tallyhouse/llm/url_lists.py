@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import broadcast_if_small, let, lookup
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.llm.frames import let, lookup
+from tallyhouse.operators.joins import broadcast_if_small, spread_join
 from tallyhouse.operators.ordered import runs
 from tallyhouse.operators.quantiles import bucket
 from tallyhouse.sources.scratch import materialize

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.frames import broadcast_if_small, lookup, shuffle_partitions, utf8
+from tallyhouse.llm.frames import lookup, shuffle_partitions, utf8
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.files import qualified
 from tallyhouse.sources.scratch import materialize, scratch_block
 

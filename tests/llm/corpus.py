@@ -24,7 +24,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     return table(spark, padded, DOCUMENTS, partitions)
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], schema: str, partitions: int = 2) -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[tuple], schema: str, partitions: int = 2
+) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.parallelize(list(rows), partitions), schema)
 
 

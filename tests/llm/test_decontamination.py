@@ -58,7 +58,7 @@ def test_hits_match_brute_force_in_one_part_or_many(spark, part_bytes):
 
 
 def test_a_hash_collision_marks_nothing(monkeypatch):
-    monkeypatch.setattr(arrays.Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
+    monkeypatch.setattr(arrays.Words, "hashes", lambda words: np.zeros(len(words.ends), np.uint64))
     items = pa.table({"item_id": ["1", "2"], "text": [b"red green", b"green blue"]})
     index = decontamination._build_index(items, window=2)
     texts = pa.array([b"green red black", b"pale green blue"])

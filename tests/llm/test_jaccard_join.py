@@ -53,7 +53,7 @@ def hard_corpus():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
+@pytest.mark.parametrize("threshold", list(map(Fraction, ["1/2", "4/5", "17/20", "1"])))
 def test_sets_at_the_threshold_share_a_signature_that_neither_spares(threshold):
     draw = np.random.default_rng(6)
 

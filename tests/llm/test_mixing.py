@@ -29,7 +29,8 @@ def test_weights_go_round_in_code_point_order_with_null_last(docs):
 def test_the_excess_of_full_sources_is_shared_until_none_is_over(spark):
     # The shares of 1000 are 500, 300, 100 and 100. With a full at 30, b's 582 exceeds its 450.
     sizes = [("a", 10), ("b", 150), ("c", 700), (None, 100), ("unweighted", 40)]
-    weights = table(spark, [("a", 5.0), ("b", 3.0), ("c", 1.0), (None, 1.0), ("absent", 9.0)], WEIGHTS)
+    given = [("a", 5.0), ("b", 3.0), ("c", 1.0), (None, 1.0), ("absent", 9.0)]
+    weights = table(spark, given, WEIGHTS)
     measured = table(spark, sizes, "source string, size long")
     targets = dict(rows_of(mixing.source_targets(measured, weights, 1, 3), "source", "target"))
     assert targets == {"a": 30, "b": 450, "c": 260, None: 260, "unweighted": 0}
@@ -38,12 +39,14 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_over(spark):
 @pytest.mark.parametrize("bucket_bits", [3, 12])
 def test_thresholds_take_what_sorting_by_hash_would(docs, bucket_bits):
     measured = mixing.measure(docs)
-    plan = mixing.plan_mix(measured, mixing.cycled_weights(docs, [5, 2, 1]), bucket_bits=bucket_bits)
+    weights = mixing.cycled_weights(docs, [5, 2, 1])
+    plan = mixing.plan_mix(measured, weights, bucket_bits=bucket_bits)
     rows = mixing.count_copies(measured, plan).collect()
     assert sum(target for (target,) in rows_of(plan, "target")) == pytest.approx(
         sum(row["size"] for row in rows)
     )
-    for source, size, target in rows_of(plan.where("source_size > 0"), "source", "source_size", "target"):
+    targets = rows_of(plan.where("source_size > 0"), "source", "source_size", "target")
+    for source, size, target in targets:
         own = [row for row in rows if row.source == source and row["size"]]
         epochs, wanted = divmod(target, size)
         for row in own:
@@ -52,7 +55,8 @@ def test_thresholds_take_what_sorting_by_hash_would(docs, bucket_bits):
             assert row.copies == epochs + (before + tied / 2 <= wanted) <= 3
 
     mixed = mixing.apply_mix(with_clashing_columns(docs), plan)
-    assert_rows(rows_of(mixed, "doc_id"), [(row.doc_id,) for row in rows for _ in range(row.copies)])
+    taken = [(row.doc_id,) for row in rows for _ in range(row.copies)]
+    assert_rows(rows_of(mixed, "doc_id"), taken)
     assert mixed.columns == with_clashing_columns(docs).columns and has_clashing_columns(mixed)
 
 

@@ -44,7 +44,8 @@ class Textbook:
         return list(zip(*(tokens[at:] for at in range(self.order))))
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / (len(self.following[()]) + 1)
+        uniform = 1 / (len(self.following[()]) + 1)
+        lower = self.probability(context[1:], word) if context else uniform
         counts = self.following.get(context)
         if not counts:
             return lower
@@ -78,7 +79,8 @@ def test_sharded_perplexities_equal_the_textbook_s(spark, order, min_count):
 
     book = Textbook(trusted, order, min_count)
     everything = [*book.following[()], "unknown"]
-    assert sum(book.probability(("wörd1",) * (order - 1), w) for w in everything) == pytest.approx(1)
+    context = ("wörd1",) * (order - 1)
+    assert sum(book.probability(context, word) for word in everything) == pytest.approx(1)
     scored = docs.join(scores, digest_of(utf8("text")) == F.col("digest"))
     found = rows_of(scored, "text", "perplexity")
     assert len(found) == len(texts) + 2

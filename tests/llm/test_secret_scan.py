@@ -38,7 +38,7 @@ def test_known_shapes_are_placed_by_code_point(spark):
 
 def test_shapes_match_python_s_regular_expressions(spark):
     draw = random.Random(9)
-    parts = ["Token", "passwd", "apikey", " ", "=", ":", '"', "é🙂", "AKIA", "Z9" * 3, "ab12" * 4, "\n"]
+    parts = ["Token", "passwd", "apikey", *' =:"', "é🙂", "AKIA", "Z9" * 3, "ab12" * 4, "\n"]
     texts = ["".join(draw.choices(parts, k=size)) for size in [*range(1, 120), 60_000]]
 
     def expected(text):
@@ -66,14 +66,16 @@ def test_sliding_entropy_equals_that_of_each_window_counted_afresh(spark, charac
     def entropy(text):
         return -sum(n / window * math.log2(n / window) for n in Counter(text).values())
 
-    peaks = documents(spark, enumerate(runs)).select("text", peak_entropy(F.col("text"), characters))
+    docs = documents(spark, enumerate(runs))
+    peaks = docs.select("text", peak_entropy(F.col("text"), characters))
     for run, peak in rows_of(peaks):
         best = max(entropy(run[at : at + window]) for at in range(len(run) - window + 1))
         assert peak == pytest.approx(best, abs=1e-8)
 
 
 def test_a_key_is_found_in_padding_unless_the_allow_list_clears_it(spark):
-    texts = [f"é {'A' * 200}{RANDOM_KEY}{'A' * 200}.", f"{RANDOM_KEY}EXAMPLE", "blowzy-night-frumps-vexd-jack"]
+    padded = f"é {'A' * 200}{RANDOM_KEY}{'A' * 200}."
+    texts = [padded, f"{RANDOM_KEY}EXAMPLE", "blowzy-night-frumps-vexd-jack"]
     assert findings(spark, texts) == [[("entropy_base64", 2, 426)], [], []]
     assert list(map(len, findings(spark, texts, allow_list=[]))) == [1, 1, 1]
     assert findings(spark, ["secret=EXAMPLE123"]) == [[("assign", 7, 17)]]

@@ -18,7 +18,8 @@ def shards_under(spark, *layouts):
 
 def test_shards_fill_by_their_weights(spark):
     sizes = Counter(shard for (shard,) in shards_under(spark, [1, 0, 3, 6]))
-    assert [sizes[shard] / KEYS for shard in range(4)] == pytest.approx([0.1, 0, 0.3, 0.6], abs=0.01)
+    shares = [sizes[shard] / KEYS for shard in range(4)]
+    assert shares == pytest.approx([0.1, 0, 0.3, 0.6], abs=0.01)
     assert not sizes[1]
 
 
@@ -35,7 +36,8 @@ def test_slots_are_gapless_and_the_same_under_any_partitioning(spark, scattered)
     rows += [(1, "text 1"), (2, None), (3, ""), (4, "long " * 200_000)]
 
     def place(session, partitions):
-        docs = with_clashing_columns(documents(session, rows, partitions)).withColumn("slot", F.lit("x"))
+        docs = documents(session, rows, partitions).withColumn("slot", F.lit("x"))
+        docs = with_clashing_columns(docs)
         return assign_shards(docs, 4, tie_break=["text"])
 
     placed = rows_of(place(spark, 1), "doc_id", "text", "shard", "slot")

@@ -22,9 +22,9 @@ def dated(spark, rows, schema):
 
 
 def test_a_log_becomes_intervals(spark):
-    log = [("A.example.", "block", 1), ("https://a.example/", "BLOCK", 2), ("a.example", "remove", 5)]
+    log = [("A.example.", "block", 1), ("//a.example/", "BLOCK", 2), ("a.example", "remove", 5)]
     log += [("a.example", "allow", 7), ("a.example", "remove", 7), ("a.example", "allow", 7)]
-    log += [(None, "block", 1), ("b.example", None, 1), ("b.example", "block", None), ("/", "block", 1)]
+    log += [(None, "block", 1), ("/", "block", 1), ("b", None, 1), ("b", "block", None)]
     wanted = [("a.example", "block", day(1), day(5)), ("a.example", "allow", day(7), None)]
     assert_rows(rows_of(validity_intervals(dated(spark, log, ENTRIES))), wanted)
 
