@@ -223,8 +223,9 @@ def _components(links: DataFrame) -> DataFrame:
     """Each linked `digest` but the first of its component, with that first one as `root`.
 
     Contracting a bounded share of the links in each task saves most passes over all of them.
+    Links lead from `one` text to a centre, so that end spreads them evenly.
     """
-    share = F.pmod(F.xxhash64("other"), F.lit(1 + links.count() // _TASK_LINKS))
+    share = F.pmod(F.xxhash64("one"), F.lit(1 + links.count() // _TASK_LINKS))
     contracted = links.withColumn("share", share).groupBy("share").applyInArrow(_contract, _LINKS)
     return smallest_connected(contracted).toDF("digest", "root")
 
