@@ -106,11 +106,17 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
-    """The highest entropy, in bits per character, of any window of a run of the class."""
+def peak_entropy(candidate: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
+    """The highest entropy, in bits per character, of any window of a run of the class.
+
+    Sliding stops at the first window that has `enough`.
+    """
     window = characters.window
     terms = F.lit([round(n * math.log2(n or 1) * _UNIT) for n in range(window + 1)])
 
+    def bits(total: Column) -> Column:
+        return math.log2(window) - total / (window * _UNIT)
+
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
@@ -128,7 +134,8 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             swap = change(entering, 1) + F.when(at >= window, change(leaving, -1)).otherwise(0)
             total = last["total"] + F.when(entering == leaving, 0).otherwise(swap)
             least = F.when(at >= window - 1, F.least(last["least"], total))
-            return state(F.transform(counts, recount), total, least)
+            moved = state(F.transform(counts, recount), total, least)
+            return F.when(bits(last["least"]) >= enough, last).otherwise(moved)
 
         zeros = F.array_repeat(F.lit(0), len(characters.alphabet))
         empty = state(zeros, F.lit(0).cast("long"), F.lit(None).cast("long"))
@@ -136,7 +143,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
     alphabet = F.lit(characters.alphabet)
     symbols = F.transform(F.split(candidate, ""), lambda letter: F.position(letter, alphabet) - 1)
-    return math.log2(window) - let(symbols, least_total) / (window * _UNIT)
+    return bits(let(symbols, least_total))
 
 
 def _known(text: Column, shape: Shape) -> Column:
@@ -151,7 +158,8 @@ def _random_looking(text: Column, characters: CharacterClass, allow_list: Sequen
     def is_secret(match: Column) -> Column:
         value = match["value"]
         allowed = reduce(lambda one, other: one | other, map(value.rlike, allow_list), F.lit(False))
-        return ~allowed & (peak_entropy(value, characters) >= characters.min_bits)
+        peak = peak_entropy(value, characters, enough=characters.min_bits)
+        return ~allowed & (peak >= characters.min_bits)
 
     run = f"[{re.escape(characters.alphabet)}]"
     return F.filter(_matches(text, f"(?<!{run}){run}{{{characters.window},}}"), is_secret)
