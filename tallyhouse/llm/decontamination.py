@@ -121,7 +121,8 @@ def _scan(texts: pa.Array, earlier: pa.StructArray, index: _Index) -> pa.StructA
                 is_hit[at + step] = True
             known = _Windows(*index.by_length[length])
             text, which = np.divmod(np.unique(text_of[at] << 32 | which), 1 << 32)
-            first, count = known.item_offsets[which], np.diff(known.item_offsets)[which]
+            first = known.item_offsets[which]
+            count = known.item_offsets[which + 1] - first
             pairs = np.repeat(text, count) << 32 | known.items[arrays.ranges(first, count)]
             for text, item in zip(*np.divmod(np.unique(pairs), 1 << 32)):
                 found[text].add(index.item_ids[item])
