@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -25,6 +25,7 @@ _OPTIONS = {
     "top": {"type": int, "help": "length of the list"},
     "batches": {"type": int, "help": "number of batches to cut the feed into"},
     "buckets": {"type": int, "help": "bucket the warehouse's order tables by order id"},
+    "shards": {"type": int, "help": "number of shards"},
     "seed": {"type": int, "help": "seed for the random choices"},
     "cutoff": {"type": date.fromisoformat, "help": "the day that divides past from present"},
     "sql": {"help": "a query over the nine warehouse tables"},
@@ -51,7 +52,7 @@ def _or_any(parse: Callable[[str], object]) -> Callable[[str], object]:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("data_dir", help="folder of raw tables, or a loaded warehouse")
+    command.add_argument("data_dir", help="folder of input tables, or a loaded warehouse")
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "scope":
             day = _or_any(date.fromisoformat)
@@ -73,11 +74,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--show", type=int, default=20, help="rows of the result to print")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One command for each job, with the job's parameters as its options."""
     parser = argparse.ArgumentParser("tallyhouse", description="Marketplace analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -85,9 +86,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job, and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    """Run one of the jobs, by default the marketplace's, and print or save its result."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     if "status" in options:
         options["scope"] = Scope(*(options.pop(name) for name in ("status", "start", "end")))

@@ -2,9 +2,9 @@
 
 from datetime import datetime
 
-from tallyhouse import model, open_tables
+from tallyhouse import enrichment, model, open_tables
 from tallyhouse.changes import jobs
-from tallyhouse.changes.merging import OrderStore
+from tallyhouse.changes.merging import MonthlyMart, OrderStore
 from tallyhouse.model import DELIVERED, PURCHASED
 from tallyhouse.sources.raw import read_updates
 from tallyhouse.sources.warehouse import Warehouse
@@ -112,3 +112,15 @@ def test_two_feeds_give_the_same_mart_as_their_union(spark, tmp_path):
     assert rows_of(mart, "total_revenue") == [(165,), (308,)]
     union = shop_with_updates(tmp_path / "union", canceled, moved)
     assert_rows(rows_of(mart), expected(union, "refresh_monthly_revenue"))
+
+
+def test_a_month_is_recomputed_from_its_own_items_only(spark, shop, tmp_path, monkeypatch):
+    totals, seen = enrichment.item_totals, []
+    monkeypatch.setattr(enrichment, "item_totals", lambda rows: seen.append(rows) or totals(rows))
+    tables = open_tables(spark, shop)
+    april = spark.sql("SELECT TIMESTAMP_NTZ '2017-04-01' AS order_month")
+
+    figures = MonthlyMart(spark, str(tmp_path)).figures(tables, tables[model.ORDERS], april)
+
+    assert rows_of(figures, "total_revenue") == [(88,)]
+    assert [rows_of(items, "order_id") for items in seen] == [[("o4",)]]

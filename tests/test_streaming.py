@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.concurrency import map_together
 from tallyhouse.model import DELIVERED, PERSON, PURCHASED, UPDATES_NAME, UPDATES_SCHEMA
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.raw import read_updates
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.feeds import landing_stream
@@ -108,7 +109,11 @@ def test_an_items_earlier_copy_takes_back_what_was_counted(spark, shop, tmp_path
     assert sorted(months) == [("s1", 4, 1, None), ("s2", 1, 3, 81)]
 
 
-def test_an_orders_earlier_copy_moves_recency_and_can_remove_a_person(spark, shop, tmp_path):
+def test_an_orders_earlier_copy_moves_recency_and_can_remove_a_person(
+    spark, shop, tmp_path, monkeypatch
+):
+    read, read_whole = KeyedTable.read, set()
+    monkeypatch.setattr(KeyedTable, "read", lambda t: read_whole.add(t.folder) or read(t))
     jobs.stream_rfm_metrics(spark, shop, str(tmp_path), batches=1)
     canceled = {"order_status": "canceled", PURCHASED: "2017-06-01 00:00:00"}
     copies = [
@@ -122,6 +127,7 @@ def test_an_orders_earlier_copy_moves_recency_and_can_remove_a_person(spark, sho
 
     people = rows_of(metrics, PERSON, "recency", "frequency", "monetary")
     assert sorted(people) == [("u1", 20, 1, 165), ("u2", 1, 1, 33)]
+    assert read_whole == {str(tmp_path / "customer_metrics/table")}
 
 
 def test_one_order_s_reviews_are_spread_over_the_state(spark, tmp_path):
