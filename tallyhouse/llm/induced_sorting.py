@@ -8,7 +8,8 @@ the suffixes of the string of names in the same way.
 
 A queued tuple carries its suffix's common prefix with the tuple before it: one more than the least
 value between the two suffixes that induced them. Only where there is no such tuple are symbols
-compared. Tuples move in blocks, and the queue and all arrays spill to disk as the workspace says.
+compared. Tuples move in blocks. Beyond the workspace's memory, the queue spills to a file and the
+arrays are mapped from files. Unlike the paper's, a tuple looks up the symbol before it in the text.
 """
 
 from __future__ import annotations

@@ -128,3 +128,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
     )
+
+
+JOBS = (
+    archive_pages,
+    benchmark_overlap,
+    document_quality,
+    secret_findings,
+    near_duplicates,
+    shard_documents,
+    exact_copies,
+    source_mix,
+    repeated_passages,
+)

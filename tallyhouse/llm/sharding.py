@@ -57,7 +57,7 @@ def assign_shards(
     Rows with the same key, or a null one, share a shard and get a slot each; the `tie_break`
     columns scatter them over it. No task sorts a whole shard. Each is cut into slices by hash,
     and a row's slot is its rank in its slice plus the sizes of the slices before it. The rows
-    are read twice, the first time for their keys alone.
+    are read twice, the first time for those columns alone.
     """
     weights = _checked(shards)
     tasks_per_shard = shuffle_partitions(rows.sparkSession) * max(weights) / sum(weights)
@@ -80,3 +80,9 @@ def assign_shards(
         .withColumn("slot", F.col(offset) + rank - 1)
         .drop(order, part, offset)
     )
+
+
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write a new folder with one `shard=<n>` each, whose files by name hold its slots in order."""
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(folder, partitionBy="shard")

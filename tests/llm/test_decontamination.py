@@ -1,7 +1,6 @@
 """Finding and removing benchmark passages, against brute force."""
 
 import random
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,38 +8,13 @@ import pytest
 
 from tallyhouse.llm import arrays, decontamination
 from tallyhouse.llm.decontamination import decontaminate, find_contamination
-from tests.llm.corpus import (
-    documents,
-    has_clashing_columns,
-    lower,
-    prose,
-    table,
-    with_clashing_columns,
-)
+from tests.llm.brute_force import benchmark_hits
+from tests.llm.corpus import documents, has_clashing_columns, prose, table, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
 ITEMS = "item_id long, text string"
 
 
-def brute_force(rows, items, window):
-    def words_in(text):
-        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
-
-    owners = {}
-    for item_id, text in items:
-        words = words_in(text)
-        for at in range(max(len(words) - window + 1, bool(words))):
-            owners.setdefault(tuple(words[at : at + window]), set()).add(item_id)
-    for doc_id, text in rows:
-        words, hit, found = words_in(text), set(), set()
-        for length in range(1, window + 1):
-            for at in range(len(words) - length + 1):
-                if ids := owners.get(tuple(words[at : at + length])):
-                    hit.update(range(at, at + length))
-                    found |= ids
-        yield doc_id, len(words), len(hit), sorted(map(str, found - {None}))
-
-
 @pytest.mark.parametrize("part_bytes", [decontamination.PART_BYTES, 500])
 def test_hits_match_brute_force_in_one_part_or_many(spark, part_bytes):
     draw = random.Random(8)
@@ -54,7 +28,7 @@ def test_hits_match_brute_force_in_one_part_or_many(spark, part_bytes):
     docs, benchmark = documents(spark, rows), table(spark, items, ITEMS)
     found = find_contamination(docs, benchmark, part_bytes=part_bytes)
     columns = "doc_id", "n_words", "n_hit", "item_ids"
-    assert_rows(rows_of(found, *columns), brute_force(rows, items, 10))
+    assert_rows(rows_of(found, *columns), benchmark_hits(rows, items, 10))
 
 
 def test_a_hash_collision_marks_nothing(monkeypatch):

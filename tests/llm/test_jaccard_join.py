@@ -2,7 +2,6 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,30 +13,11 @@ from tallyhouse.llm.jaccard_join import (
     similarity_classes,
 )
 from tallyhouse.llm.partenum import Sets, signatures
-from tests.llm.corpus import (
-    documents,
-    edited,
-    has_clashing_columns,
-    prose,
-    with_clashing_columns,
-    words_of,
-)
+from tests.llm.brute_force import all_links, shingles
+from tests.llm.corpus import documents, edited, has_clashing_columns, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of, smallest_in_component
 
 
-def shingles(text, width):
-    words = words_of(text)
-    starts = range(max(len(words) - width + 1, bool(words)))
-    return {tuple(words[at : at + width]) for at in starts}
-
-
-def all_links(rows, rule):
-    sets = [(doc_id, shingles(text, rule.width)) for doc_id, text in rows]
-    for (one, a), (other, b) in combinations(sets, 2):
-        if a and b and len(a & b) >= rule.ratio * len(a | b):
-            yield one, other, len(a & b) / len(a | b)
-
-
 def hard_corpus():
     """Chains and crowds of near copies of all sizes, and texts that only quote one passage."""
     draw = random.Random(5)

@@ -15,24 +15,12 @@ from tallyhouse.definitions import sql_definition
 from tallyhouse.llm import jobs
 from tallyhouse.llm.jaccard_join import Similarity
 from tallyhouse.sources.scratch import materialize
-from tests.llm import test_decontamination, test_jaccard_join, test_substring_dedup
+from tests.llm.brute_force import all_links, benchmark_hits, repeated_spans
 from tests.llm.corpus import has_clashing_columns, with_clashing_columns, words_of
 from tests.support import assert_rows, rows_of, smallest_in_component
 from tests.test_recovery import lose_shuffle_files
 
 TABLES = ("documents", "pages", "benchmark", "labels")
-JOBS = [
-    corpus_pipeline.run,
-    jobs.archive_pages,
-    jobs.benchmark_overlap,
-    jobs.document_quality,
-    jobs.secret_findings,
-    jobs.near_duplicates,
-    jobs.shard_documents,
-    jobs.exact_copies,
-    jobs.source_mix,
-    jobs.repeated_passages,
-]
 
 
 def run_all(spark, data_dir, some_jobs):
@@ -51,7 +39,7 @@ def sha256(content):
 
 @pytest.fixture(scope="module")
 def results(spark, sample):
-    return run_all(spark, sample, JOBS[1:])
+    return run_all(spark, sample, jobs.JOBS)
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +51,7 @@ def test_empty_tables_give_empty_results(spark, sample, tmp_path):
     for name in TABLES:
         schema = pq.read_schema(f"{sample}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
-    assert not any(run_all(spark, str(tmp_path), JOBS).values())
+    assert not any(run_all(spark, str(tmp_path), [corpus_pipeline.run, *jobs.JOBS]).values())
 
 
 @pytest.mark.parametrize("job", [jobs.archive_pages, jobs.exact_copies])
@@ -77,7 +65,7 @@ def test_job_matches_its_sql(results, sample, job):
 
 
 def test_benchmark_overlap_matches_brute_force(results, texts, sample):
-    found = test_decontamination.brute_force(texts, pairs_of(sample, "benchmark"), 10)
+    found = benchmark_hits(texts, pairs_of(sample, "benchmark"), 10)
     wanted = [
         (doc_id, n_words, n_hit, len(ids), sha256(",".join(ids).encode()), n_hit > 0)
         for doc_id, n_words, n_hit, ids in found
@@ -86,7 +74,7 @@ def test_benchmark_overlap_matches_brute_force(results, texts, sample):
 
 
 def test_near_duplicates_match_brute_force(results, texts):
-    links = test_jaccard_join.all_links(texts, Similarity(4, 0.85))
+    links = all_links(texts, Similarity(4, 0.85))
     roots = smallest_in_component(link[:2] for link in links)
     found = [(row.doc_id, row.component_id) for row in results[jobs.near_duplicates]]
     assert_rows(found, [(doc_id, roots.get(doc_id, doc_id)) for doc_id, _ in texts])
@@ -96,7 +84,7 @@ def test_repeated_passages_match_brute_force(results, texts):
     sizes = {doc_id: len(text.encode()) for doc_id, text in texts}
     wanted = [
         (doc_id, sizes[doc_id], sizes[doc_id] - len(rest), len(spans), sha256(rest))
-        for doc_id, spans, rest in test_substring_dedup.brute_force(texts, 400)
+        for doc_id, spans, rest in repeated_spans(texts, 400)
     ]
     assert_rows(results[jobs.repeated_passages], wanted)
 
@@ -143,10 +131,10 @@ def test_each_stage_s_decisions_take_effect(spark, results, sample):
     _, good, distinct, clean, mixed, sharded = (rows_of(s, "doc_id", "text") for s in stages)
 
     assert dict(good).keys() == {row.doc_id for row in results[jobs.document_quality] if row.kept}
-    links = test_jaccard_join.all_links(good, Similarity(5, 0.8))
+    links = all_links(good, Similarity(5, 0.8))
     roots = smallest_in_component(link[:2] for link in links)
     assert_rows(distinct, [row for row in good if roots.get(row[0], row[0]) == row[0]])
-    overlaps = test_decontamination.brute_force(distinct, pairs_of(sample, "benchmark"), 10)
+    overlaps = benchmark_hits(distinct, pairs_of(sample, "benchmark"), 10)
     assert_rows(clean, [row for row, found in zip(distinct, overlaps) if not found[2]])
     assert set(mixed) < set(clean) and max(Counter(mixed).values()) in (2, 3)
     assert_rows(sharded, mixed)

@@ -2,10 +2,11 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.sharding import assign_shards, rendezvous_shard
+from tallyhouse.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from tests.llm.corpus import documents, has_clashing_columns, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -51,6 +52,13 @@ def test_slots_are_gapless_and_the_same_under_any_partitioning(spark, scattered)
     assert has_clashing_columns(place(spark, 1))
 
 
+def test_a_shard_s_files_hold_its_slots_in_order(scattered, tmp_path):
+    write_shards(assign_shards(scattered.range(100), 1, key="id"), str(tmp_path / "out"))
+    files = sorted(tmp_path.glob("out/shard=0/*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(100))
+
+
 @pytest.mark.parametrize("shards", [0, [], [0, 0], [1, -1], [float("nan")]])
 def test_unusable_weights_are_refused(spark, shards):
     with pytest.raises(ValueError, match="weights"):

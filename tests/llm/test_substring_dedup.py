@@ -3,7 +3,6 @@
 import os
 import random
 import tracemalloc
-from collections import Counter
 from contextlib import closing
 
 import numpy as np
@@ -12,6 +11,7 @@ import pytest
 from tallyhouse.llm.induced_sorting import range_minima, sorted_suffixes
 from tallyhouse.llm.spill import PriorityQueue, Workspace
 from tallyhouse.llm.substring_dedup import Sharding, remove_repeats
+from tests.llm.brute_force import repeated_spans
 from tests.llm.corpus import documents, edited, has_clashing_columns, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -67,19 +67,6 @@ def test_range_minima():
     assert range_minima(values, first, last).tolist() == wanted
 
 
-def brute_force(rows, length):
-    contents = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    seen = Counter(c[at : at + length] for _, c in contents for at in range(len(c) - length + 1))
-    for doc_id, content in contents:
-        spans = []
-        for at in range(len(content) - length + 1):
-            if seen[content[at : at + length]] > 1:
-                start = spans.pop()[0] if spans and spans[-1][1] >= at else at
-                spans.append((start, at + length))
-        edges = [0, *(edge for span in spans for edge in span), len(content)]
-        yield doc_id, spans, b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2]))
-
-
 def outcome(result):
     rows = result.select("doc_id", "repeats", "remaining").collect()
     return [(doc_id, [tuple(span) for span in spans], rest) for doc_id, spans, rest in rows]
@@ -102,14 +89,15 @@ def test_repeats_match_brute_force(spark, length):
     rows = odd_corpus()
     docs = with_clashing_columns(documents(spark, rows))
     result = remove_repeats(docs, length, Sharding(shard_bytes=100_000))
-    assert_rows(outcome(result), brute_force(rows, length))
+    assert_rows(outcome(result), repeated_spans(rows, length))
     assert has_clashing_columns(result)
 
 
 def test_an_anchor_too_hot_for_one_task_is_split_without_loss(spark):
     rows = odd_corpus()
     tight = Sharding(30_000, anchor_bytes=2_000, workspace=Workspace(4096, 16 << 10))
-    assert_rows(outcome(remove_repeats(documents(spark, rows), 60, tight)), brute_force(rows, 60))
+    result = remove_repeats(documents(spark, rows), 60, tight)
+    assert_rows(outcome(result), repeated_spans(rows, 60))
 
 
 def test_an_empty_table_has_no_repeats(spark):
