@@ -3,18 +3,23 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder, which
 has the labels and the benchmark. All but the last return the columns that they were given, extra
 ones included. An empty table passes through every stage as an empty table.
+
+Run `python corpus_pipeline.py <data_dir> <output_dir>` to write the shards.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import build_session
 from tallyhouse.llm import mixing, quality
 from tallyhouse.llm.decontamination import decontaminate
 from tallyhouse.llm.frames import working_tables
 from tallyhouse.llm.jaccard_join import Similarity, drop_near_duplicates
 from tallyhouse.llm.jobs import SHARDS, SOURCE_WEIGHTS, judge_quality, read_table
-from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.sharding import assign_shards, write_shards
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with working_tables(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data_dir), options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
