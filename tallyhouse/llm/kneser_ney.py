@@ -37,6 +37,10 @@ _UNIT = 2**24
 _BOUNDARY = np.uint64(0xB0DA_B0DA_B0DA_B0DA)
 _BYTES_PER_WORD = 6
 _BYTES_PER_NGRAM = 16
+# A part of a text's score, and the number of packed n-grams that are still to be added to it.
+_TALLY = np.dtype([("digest", "u8", 2), ("n_keys", "i8"), ("n_tokens", "i8"), ("weight", "i8")])
+_TALLY_BLOCKS = "shard long, tallies binary"
+_SCORES = "digest binary, perplexity double"
 
 
 @dataclass(frozen=True)
@@ -250,61 +254,100 @@ def _frequent_ngrams(model: NgramModel, slots: int) -> tuple[np.ndarray, np.ndar
     return keys.view(np.uint64), weights
 
 
+def _model_blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, weights = batch["key"].to_numpy().view(np.uint64), batch["weight"].to_numpy()
+        shard = arrays.share_of(keys, shards)
+        yield pa.record_batch(arrays.blocks_by_shard(shard, keys=keys, weights=weights))
+
+
+def _tallies(digests: np.ndarray, **figures: np.ndarray) -> np.ndarray:
+    tallies = np.zeros(len(digests), _TALLY)
+    for name, values in {"digest": digests, **figures}.items():
+        tallies[name] = values
+    return tallies
+
+
+def _counts_by_shard(keys: np.ndarray, text: np.ndarray, digests: np.ndarray, shards: int) -> dict:
+    """A packed row for each shard, with each text's distinct keys there and their counts."""
+    cells = arrays.share_of(keys, shards) * len(digests) + text
+    bits = max(0, 62 - (len(digests) * shards).bit_length() - len(keys).bit_length())
+    by_cell = arrays.stable_order(cells << bits | keys.view(np.int64) & ((1 << bits) - 1))
+    cells, keys = cells[by_cell], keys[by_cell]
+    distinct = arrays.run_bounds(cells, keys)
+    cells, keys = cells[distinct[:-1]], keys[distinct[:-1]]
+
+    runs = arrays.run_bounds(cells)
+    shard, text = np.divmod(cells[runs[:-1]], len(digests))
+    rows = arrays.run_bounds(shard)
+    return {
+        "shard": shard[rows[:-1]],
+        "tallies": arrays.pack(_tallies(digests[text], n_keys=np.diff(runs)), rows),
+        "keys": arrays.pack(keys, runs[rows]),
+        "counts": arrays.pack(np.diff(distinct).astype(np.uint32), runs[rows]),
+    }
+
+
 def _requests(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int, frequent: Broadcast
+    batches: Iterator[pa.RecordBatch], order: int, shards: int, lanes: int, frequent: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """A row per text and shard with the counts to be weighed there, and one with what is known."""
+    """Weigh each piece's frequent n-grams here, and send the others to their shards."""
     known_keys, known_weights = frequent.value
     for piece in arrays.pieces(batches):
-        n_tokens, by_length = _ngrams(piece["text"], order)
+        digests, firsts = np.unique(arrays.unpack(piece["digest"], "V16")[0], return_index=True)
+        digests = digests.view(np.uint64).reshape(-1, 2)
+        n_tokens, by_length = _ngrams(piece["text"].take(firsts), order)
         keys = np.stack([keys for keys, _, _ in by_length])
         slots = arrays.share_of(keys, len(known_keys))
-        is_known = known_keys[slots] == keys
-        known = (known_weights[slots] * is_known).sum(axis=0)
-
-        cells = np.broadcast_to(arrays.owners_of(n_tokens) * shards, keys.shape)[~is_known]
-        keys = keys[~is_known]
-        cells += arrays.share_of(keys, shards)
-        bits = 62 - (len(piece) * shards).bit_length()
-        by_cell = np.argsort(cells << bits | keys.view(np.int64) & ((1 << bits) - 1))
-        cells, keys = cells[by_cell], keys[by_cell]
-        distinct = arrays.run_bounds(cells, keys)
-        cells, keys = cells[distinct[:-1]], keys[distinct[:-1]]
-
-        rows, every_text = arrays.run_bounds(cells), np.arange(len(piece))
-        text, shard = np.divmod(cells[rows[:-1]], shards)
-        text, shard = np.append(every_text, text), np.append(every_text % shards, shard)
-        offsets, unknown = np.pad(rows, (len(piece), 0)), (0, len(rows) - 1)
-        yield pa.record_batch(
-            {
-                "digest": piece["digest"].take(text),
-                "lane": piece["lane"].take(text),
-                "shard": shard,
-                "keys": arrays.pack(keys, offsets),
-                "counts": arrays.pack(np.diff(distinct).astype(np.uint32), offsets),
-                "n_tokens": np.pad(n_tokens, unknown),
-                "weight": np.pad(arrays.sums_between(known, arrays.offsets_of(n_tokens)), unknown),
-            }
-        )
-
+        is_known = known_keys.take(slots) == keys
+        known = (known_weights.take(slots) * is_known).sum(axis=0)
 
-def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """Join the requests' counts with one shard of the model, and add up each row's weights."""
-    answers = requests.select(["digest", "n_tokens", "weight"])
-    if not (len(requests) and len(shard)):
-        return answers
-    shard = shard.sort_by("key")
-    known_keys, known_weights = shard["key"].to_numpy(), shard["weight"].to_numpy()
-    keys, offsets = arrays.unpack(requests["keys"], np.int64)
-    # Most keys are not in the model, and a look at a bit map tells so faster than a search.
-    occupied = np.zeros(8 << len(shard).bit_length(), bool)
-    occupied[known_keys & (len(occupied) - 1)] = True
-    asked = np.flatnonzero(occupied[keys & (len(occupied) - 1)])
-    at = np.searchsorted(known_keys, keys[asked]) % len(shard)
-    counts = arrays.unpack(requests["counts"], np.uint32)[0][asked]
-    weights = known_weights[at] * counts * (known_keys[at] == keys[asked])
-    sums = arrays.sums_between(weights, np.searchsorted(asked, offsets))
-    return answers.set_column(2, "weight", pa.array(requests["weight"].to_numpy() + sums))
+        weight = arrays.sums_between(known, arrays.offsets_of(n_tokens))
+        settled = arrays.blocks_by_shard(
+            arrays.share_of(digests[:, 0], shards),
+            tallies=_tallies(digests, n_tokens=n_tokens, weight=weight),
+        )
+        settled |= dict.fromkeys(["keys", "counts"], pa.repeat(b"", len(settled["shard"])))
+        rest = np.flatnonzero(~is_known)
+        text = np.tile(arrays.owners_of(n_tokens), order)[rest]
+        lane = int(digests[:, 1].sum()) % lanes
+        for blocks in settled, _counts_by_shard(keys.take(rest), text, digests, shards):
+            yield pa.record_batch({"lane": np.full(len(blocks["shard"]), lane), **blocks})
+
+
+def _by_text(tallies: np.ndarray) -> np.ndarray:
+    return tallies[np.lexsort((tallies["n_keys"], *tallies["digest"].T))]
+
+
+def _answer(requests: pa.Table, shard: pa.Table, buckets: int) -> pa.Table:
+    """Join the requests with one shard of the model. Copies of a text are answered once."""
+    tallies = arrays.unpack(requests["tallies"], _TALLY)[0].copy()
+    if len(shard):
+        known_keys, known_weights = (arrays.unpack(shard[c], "i8")[0] for c in ("keys", "weights"))
+        by_key, keys = np.argsort(known_keys), arrays.unpack(requests["keys"], "i8")[0]
+        # Most keys are not in the model, and a look at a bit map tells so faster than a search.
+        occupied = np.zeros(8 << len(by_key).bit_length(), bool)
+        occupied[known_keys & (len(occupied) - 1)] = True
+        asked = np.flatnonzero(occupied[keys & (len(occupied) - 1)])
+        at = by_key.take(np.searchsorted(known_keys[by_key], keys[asked]), mode="clip")
+        counts = arrays.unpack(requests["counts"], np.uint32)[0][asked]
+        weights = known_weights[at] * counts * (known_keys[at] == keys[asked])
+        bounds = np.searchsorted(asked, arrays.offsets_of(tallies["n_keys"]))
+        tallies["weight"] += arrays.sums_between(weights, bounds)
+    tallies = _by_text(tallies)
+    tallies = tallies[arrays.run_bounds(tallies["n_keys"], *tallies["digest"].T)[:-1]]
+    bucket = arrays.share_of(tallies["digest"][:, 1], buckets)
+    return pa.table(arrays.blocks_by_shard(bucket, tallies=tallies))
+
+
+def _add_up(answers: pa.Table, base: int) -> pa.Table:
+    """A text with copies in several lanes has all its tallies that often, which cancels out."""
+    tallies = _by_text(arrays.unpack(answers["tallies"], _TALLY)[0])
+    texts = arrays.run_bounds(*tallies["digest"].T)
+    weight, n_tokens = (arrays.sums_between(tallies[c], texts) for c in ("weight", "n_tokens"))
+    perplexity = np.exp(-(base + weight / np.maximum(n_tokens, 1)) / _UNIT)
+    digests = arrays.pack(tallies["digest"][texts[:-1]].ravel(), 2 * np.arange(len(texts)))
+    return pa.table({"digest": digests, "perplexity": pa.array(perplexity, mask=n_tokens == 0)})
 
 
 def perplexities(docs: DataFrame, model: NgramModel, sizing: Sizing = Sizing()) -> DataFrame:
@@ -314,42 +357,35 @@ def perplexities(docs: DataFrame, model: NgramModel, sizing: Sizing = Sizing())
     Texts are dealt into lanes that each meet their own copy of a shard. A text asks for an n-gram
     once, so even one that all texts share adds no more to a task than its lane has texts.
     """
-    spark = docs.sparkSession
+    spark, base = docs.sparkSession, model.base
     with working_tables(spark) as keep:
-        texts = docs.select("doc_id", utf8("text").alias("text"))
-        expected = _expected_ngrams(texts, model.order)
+        texts = docs.select(utf8("text").alias("text"))
+        n_texts, expected = texts.count(), _expected_ngrams(texts, model.order)
         waves, shards = sizing.waves(expected), 1 + model.weights.count() // sizing.shard_ngrams
-        lanes = 1 + max(expected // shards, texts.count()) // (waves * sizing.task_ngrams)
+        lanes = 1 + max(expected // shards, n_texts) // (waves * sizing.task_ngrams)
+        n_tallies = n_texts + min(n_texts * shards, expected)
+        buckets = 1 + n_tallies // (waves * sizing.task_ngrams // 8)
+
         frequent = spark.sparkContext.broadcast(_frequent_ngrams(model, sizing.replicated_ngrams))
-        replicas = model.weights.select(
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))).alias("lane"),
-            F.shiftright(F.shiftrightunsigned("key", 32) * shards, 32).alias("shard"),
-            "key",
-            "weight",
-        )
-        lane = F.pmod(F.xxhash64("doc_id", "text"), F.lit(waves * lanes))
+        ask = partial(_requests, order=model.order, shards=shards, lanes=lanes, frequent=frequent)
+        replicas = materialize(
+            model.weights.select("key", "weight").mapInArrow(
+                partial(_model_blocks, shards=shards), "shard long, keys binary, weights binary"
+            )
+        ).withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))))
 
         def score(wave: int) -> DataFrame:
-            requests = (
-                texts.select("text", (lane - wave * lanes).alias("lane"))
-                .where(F.col("lane").between(0, lanes - 1))
+            return (
+                texts.where(F.pmod(F.xxhash64("text"), F.lit(waves)) == wave)
                 .withColumn("digest", digest_of(F.col("text")))
-                .mapInArrow(
-                    partial(_requests, order=model.order, shards=shards, frequent=frequent),
-                    "digest binary, lane long, shard long, keys binary, counts binary,"
-                    " n_tokens long, weight long",
-                )
-            )
-            answers = (
-                requests.groupBy("lane", "shard")
+                .mapInArrow(ask, f"lane long, {_TALLY_BLOCKS}, keys binary, counts binary")
+                .groupBy("lane", "shard")
                 .cogroup(replicas.groupBy("lane", "shard"))
-                .applyInArrow(_answer, "digest binary, n_tokens long, weight long")
+                .applyInArrow(lambda asked, shard: _answer(asked, shard, buckets), _TALLY_BLOCKS)
+                .groupBy("shard")
+                .applyInArrow(lambda answers: _add_up(answers, base), _SCORES)
             )
-            # Copies of a text multiply both sums alike.
-            weight, n_tokens = (F.sum(F.col(c).cast("decimal(38)")) for c in ("weight", "n_tokens"))
-            nats = -(model.base + F.try_divide(weight, n_tokens).cast("double")) / _UNIT
-            return answers.groupBy("digest").agg(F.exp(nats).alias("perplexity"))
 
-        scores = reduce(DataFrame.union, (materialize(score(wave)) for wave in range(waves)))
+        scores = reduce(DataFrame.union, [keep(score(wave)) for wave in range(waves)])
         frequent.destroy()
-        return keep(scores.groupBy("digest").agg(F.max("perplexity").alias("perplexity")))
+        return scores
