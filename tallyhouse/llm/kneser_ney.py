@@ -50,7 +50,7 @@ class Sizing:
     task_ngrams: int = 2_000_000
     shard_ngrams: int = 1 << 17
     replicated_ngrams: int = 1 << 18
-    wave_bytes: int = 256 << 20
+    wave_bytes: int = 512 << 20
     max_waves: int = 6
 
     def waves(self, ngrams: int) -> int:
@@ -125,23 +125,26 @@ def _count_shard(blocks: pa.Table, least: int) -> pa.Table:
     )
 
 
-def _count_ngrams(texts: DataFrame, order: int, least: int, sizing: Sizing) -> DataFrame:
+def _count_ngrams(trusted: DataFrame, order: int, least: int, sizing: Sizing) -> DataFrame:
     """Counts are summed in each piece of text first, so a frequent n-gram burdens no shard."""
-    expected = _expected_ngrams(texts, order)
-    waves = sizing.waves(expected)
-    shards = 1 + expected // ((order - 1) * waves * sizing.task_ngrams // 4)
-
-    def count(wave: int) -> DataFrame:
-        blocks = texts.mapInArrow(
-            partial(_count_pieces, order=order, shards=shards, wave=wave, waves=waves),
-            "length long, shard long, prefixes binary, suffixes binary, counts binary",
-        )
-        return blocks.groupBy("length", "shard").applyInArrow(
-            lambda shard: _count_shard(shard, least),
-            "length long, key long, prefix long, suffix long, count long",
-        )
+    with working_tables(trusted.sparkSession) as keep:
+        # Every wave reads the texts, and picking them out of a corpus may have taken a shuffle.
+        texts = materialize(trusted.select(utf8("text").alias("text")))
+        expected = _expected_ngrams(texts, order)
+        waves = sizing.waves(expected)
+        shards = 1 + expected // ((order - 1) * waves * sizing.task_ngrams // 4)
+
+        def count(wave: int) -> DataFrame:
+            blocks = texts.mapInArrow(
+                partial(_count_pieces, order=order, shards=shards, wave=wave, waves=waves),
+                "length long, shard long, prefixes binary, suffixes binary, counts binary",
+            )
+            return blocks.groupBy("length", "shard").applyInArrow(
+                lambda shard: _count_shard(shard, least),
+                "length long, key long, prefix long, suffix long, count long",
+            )
 
-    return reduce(DataFrame.union, (materialize(count(wave)) for wave in range(waves)))
+        return reduce(DataFrame.union, [keep(count(wave)) for wave in range(waves)])
 
 
 def _adjusted_counts(counts: DataFrame, length: int, order: int) -> DataFrame:
@@ -216,8 +219,7 @@ def train(
     if order < 2 or min_count < 1:
         raise ValueError("order must be at least 2, and min_count at least 1")
     with working_tables(trusted.sparkSession) as keep:
-        texts = trusted.select(utf8("text").alias("text"))
-        counts = _count_ngrams(texts, order, min(min_count, 2), sizing)
+        counts = _count_ngrams(trusted, order, min(min_count, 2), sizing)
 
         words = _adjusted_counts(counts, 1, order)
         claims, vocabulary = _discounted(words, min_count)
