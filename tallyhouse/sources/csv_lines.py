@@ -55,7 +55,8 @@ def _splits(lines: DataFrame, path: str) -> DataFrame:
         F.count("*").alias("lines"),
         *(F.sum(name).alias(name) for name in ("odd", "inside")),
     )
-    in_order = Window.partitionBy(F.isnull("file")).orderBy(file_no, "file", "split")
+    # This window sees one row per scan task.
+    in_order = Window.orderBy(file_no, "file", "split")
     return splits.select(
         "file",
         "split",

@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -31,6 +32,12 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def selected_names(request: pytest.FixtureRequest) -> set[str]:
+    """The `name` parameters of the module's tests that are going to run."""
+    items = (item for item in request.session.items if item.module is request.module)
+    return {item.callspec.params["name"] for item in items if hasattr(item, "callspec")}
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write one input table. Omitted columns are null; line numbers follow the order of `rows`."""
     schema = to_arrow_schema(SCHEMAS[name])
