@@ -11,7 +11,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tallyhouse.session import SKEW_SETTINGS, apply_defaults
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 128 << 20
+# What a row takes in a join's hash table besides its values.
+_ROW_OVERHEAD = 80
 
 
 def unused_name(name: str, *frames: DataFrame) -> str:
@@ -36,7 +38,7 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     This spares the other side of a join its shuffle. A larger table is returned as it is,
     and joined by shuffling.
     """
-    size = table.agg(F.sum(sum(map(_width, table.schema), F.lit(8)))).first()[0]
+    size = table.agg(F.sum(sum(map(_width, table.schema), F.lit(_ROW_OVERHEAD)))).first()[0]
     return F.broadcast(table) if (size or 0) <= limit else table
 
 
