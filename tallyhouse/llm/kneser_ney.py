@@ -50,7 +50,7 @@ class Sizing:
     task_ngrams: int = 2_000_000
     shard_ngrams: int = 1 << 17
     replicated_ngrams: int = 1 << 18
-    wave_bytes: int = 512 << 20
+    wave_bytes: int = 384 << 20
     max_waves: int = 6
 
     def waves(self, ngrams: int) -> int:
