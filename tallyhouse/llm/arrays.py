@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -11,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Tasks work on about this much text at a time, or on one text if it is longer.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
@@ -106,9 +108,24 @@ def piece_bounds(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int]]
     return ((a, b - a) for a, b in pairwise(run_bounds(unpack(texts)[1][:-1] // PIECE_BYTES)))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def released(result: pa.Table) -> pa.Table:
+    """The result for a large group, once the memory that it took to compute is handed back."""
+    release_memory()
+    return result
+
+
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their `text`, which bounds a task's working memory."""
-    return (batch.slice(*rows) for batch in batches for rows in piece_bounds(batch["text"]))
+    for batch in batches:
+        yield from (batch.slice(*rows) for rows in piece_bounds(batch["text"]))
+    release_memory()
 
 
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import bytes_between, utf8
+from tallyhouse.llm.frames import SMALL_BATCHES, bytes_between, utf8
 from tallyhouse.operators.joins import unused_name
 from tallyhouse.operators.ordered import running_totals
+from tallyhouse.session import apply_defaults
 from tallyhouse.sources.scratch import materialize
 
 # The text of one broadcast part; its index takes about six times as much.
@@ -184,6 +185,7 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
+    apply_defaults(docs.sparkSession, SMALL_BATCHES)
     name = unused_name("_findings", docs)
     marked, shared = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS))), None
     for part in _parts(benchmark, part_bytes):

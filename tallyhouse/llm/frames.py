@@ -13,11 +13,10 @@ from tallyhouse.operators.joins import spread_join, unused_name
 from tallyhouse.session import overridden
 from tallyhouse.sources.scratch import scratch_block
 
-_WORKING_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Tasks work on small pieces of text, so a larger batch would only take memory outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# Tasks work on small pieces of text, so a larger batch would only take memory outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def text_or_empty(column: Column | str) -> Column:
@@ -67,7 +66,7 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
     The disk then holds the largest step of an operator, not the sum of its steps.
     """
-    with overridden(spark, _WORKING_SETTINGS), scratch_block(spark) as keep:
+    with overridden(spark, _RELEASE_SHUFFLES | SMALL_BATCHES), scratch_block(spark) as keep:
         yield keep
 
 

@@ -31,7 +31,7 @@ from tallyhouse.operators.components import smallest_connected
 from tallyhouse.operators.joins import broadcast_if_small, spread_join, unused_name
 from tallyhouse.sources.scratch import materialize
 
-_TASK_KEYS = 2_000_000
+_TASK_KEYS = 1_000_000
 _TASK_LINKS = 500_000
 _MATRIX_CELLS = 1 << 22
 _LINKS = "one binary, other binary"
@@ -129,7 +129,9 @@ def _shared_keys(texts: DataFrame, held: Callable, n_keys: int) -> DataFrame:
         partial(_deal_keys, held=held, shards=1 + n_keys // _TASK_KEYS),
         "proven boolean, shard long, keys binary, holders binary",
     )
-    return blocks.groupBy("proven", "shard").applyInArrow(_keep_shared, "key long, holder long")
+    return blocks.groupBy("proven", "shard").applyInArrow(
+        lambda shard: arrays.released(_keep_shared(shard)), "key long, holder long"
+    )
 
 
 def _total(rows: DataFrame, column: str) -> int:

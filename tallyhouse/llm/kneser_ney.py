@@ -47,7 +47,7 @@ _SCORES = "digest binary, perplexity double"
 class Sizing:
     """How the work is cut up. None of it changes a result."""
 
-    task_ngrams: int = 2_000_000
+    task_ngrams: int = 1_000_000
     shard_ngrams: int = 1 << 17
     replicated_ngrams: int = 1 << 18
     wave_bytes: int = 384 << 20
@@ -132,7 +132,7 @@ def _count_ngrams(trusted: DataFrame, order: int, least: int, sizing: Sizing) ->
         texts = materialize(trusted.select(utf8("text").alias("text")))
         expected = _expected_ngrams(texts, order)
         waves = sizing.waves(expected)
-        shards = 1 + expected // ((order - 1) * waves * sizing.task_ngrams // 4)
+        shards = 1 + expected // ((order - 1) * waves * sizing.task_ngrams // 2)
 
         def count(wave: int) -> DataFrame:
             blocks = texts.mapInArrow(
@@ -140,7 +140,7 @@ def _count_ngrams(trusted: DataFrame, order: int, least: int, sizing: Sizing) ->
                 "length long, shard long, prefixes binary, suffixes binary, counts binary",
             )
             return blocks.groupBy("length", "shard").applyInArrow(
-                lambda shard: _count_shard(shard, least),
+                lambda shard: arrays.released(_count_shard(shard, least)),
                 "length long, key long, prefix long, suffix long, count long",
             )
 
@@ -376,6 +376,9 @@ def perplexities(docs: DataFrame, model: NgramModel, sizing: Sizing = Sizing())
             )
         ).withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))))
 
+        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            return arrays.released(_answer(asked, shard, buckets))
+
         def score(wave: int) -> DataFrame:
             return (
                 texts.where(F.pmod(F.xxhash64("text"), F.lit(waves)) == wave)
@@ -383,7 +386,7 @@ def perplexities(docs: DataFrame, model: NgramModel, sizing: Sizing = Sizing())
                 .mapInArrow(ask, f"lane long, {_TALLY_BLOCKS}, keys binary, counts binary")
                 .groupBy("lane", "shard")
                 .cogroup(replicas.groupBy("lane", "shard"))
-                .applyInArrow(lambda asked, shard: _answer(asked, shard, buckets), _TALLY_BLOCKS)
+                .applyInArrow(answer, _TALLY_BLOCKS)
                 .groupBy("shard")
                 .applyInArrow(lambda answers: _add_up(answers, base), _SCORES)
             )
