@@ -290,8 +290,22 @@ def _counts_by_shard(keys: np.ndarray, text: np.ndarray, digests: np.ndarray, sh
     }
 
 
+def _in_loop(ngrams: np.ndarray, text: np.ndarray, loop_words: int) -> np.ndarray:
+    """Which n-grams come for the third time in their text, at equal steps of few enough words."""
+    looping = np.zeros(len(ngrams), bool)
+    for step in range(1, loop_words + 1):
+        again = (ngrams[step:] == ngrams[:-step]) & (text[step:] == text[:-step])
+        looping[2 * step :] |= again[step:] & again[:-step]
+    return looping
+
+
 def _requests(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int, lanes: int, frequent: Broadcast
+    batches: Iterator[pa.RecordBatch],
+    order: int,
+    loop_words: int,
+    shards: int,
+    lanes: int,
+    frequent: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
     """Weigh each piece's frequent n-grams here, and send the others to their shards."""
     known_keys, known_weights = frequent.value
@@ -300,9 +314,11 @@ def _requests(
         digests = digests.view(np.uint64).reshape(-1, 2)
         n_tokens, by_length = _ngrams(piece["text"].take(firsts), order)
         keys = np.stack([keys for keys, _, _ in by_length])
+        text_of = arrays.owners_of(n_tokens)
+        earns = ~_in_loop(keys[-1], text_of, loop_words)
         slots = arrays.share_of(keys, len(known_keys))
         is_known = known_keys.take(slots) == keys
-        known = (known_weights.take(slots) * is_known).sum(axis=0)
+        known = (known_weights.take(slots) * is_known).sum(axis=0) * earns
 
         weight = arrays.sums_between(known, arrays.offsets_of(n_tokens))
         settled = arrays.blocks_by_shard(
@@ -310,8 +326,8 @@ def _requests(
             tallies=_tallies(digests, n_tokens=n_tokens, weight=weight),
         )
         settled |= dict.fromkeys(["keys", "counts"], pa.repeat(b"", len(settled["shard"])))
-        rest = np.flatnonzero(~is_known)
-        text = np.tile(arrays.owners_of(n_tokens), order)[rest]
+        rest = np.flatnonzero(~is_known & earns)
+        text = np.tile(text_of, order)[rest]
         lane = int(digests[:, 1].sum()) % lanes
         for blocks in settled, _counts_by_shard(keys.take(rest), text, digests, shards):
             yield pa.record_batch({"lane": np.full(len(blocks["shard"]), lane), **blocks})
@@ -352,9 +368,14 @@ def _add_up(answers: pa.Table, base: int) -> pa.Table:
     return pa.table({"digest": digests, "perplexity": pa.array(perplexity, mask=n_tokens == 0)})
 
 
-def perplexities(docs: DataFrame, model: NgramModel, sizing: Sizing = Sizing()) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: NgramModel, sizing: Sizing = Sizing(), loop_words: int = 0
+) -> DataFrame:
     """The `perplexity` per token of each distinct text, by `digest`; null if it has no words.
 
+    The model remembers too little to notice a text that goes round in circles. So from its third
+    turn on, a loop of at most `loop_words` words earns no weights, and costs what unknown words do.
+
     The model's most frequent n-grams go to every task, and the rest are joined shard by shard.
     Texts are dealt into lanes that each meet their own copy of a shard. A text asks for an n-gram
     once, so even one that all texts share adds no more to a task than its lane has texts.
@@ -369,7 +390,8 @@ def perplexities(docs: DataFrame, model: NgramModel, sizing: Sizing = Sizing())
         buckets = 1 + n_tallies // (waves * sizing.task_ngrams // 8)
 
         frequent = spark.sparkContext.broadcast(_frequent_ngrams(model, sizing.replicated_ngrams))
-        ask = partial(_requests, order=model.order, shards=shards, lanes=lanes, frequent=frequent)
+        layout = {"shards": shards, "lanes": lanes, "frequent": frequent}
+        ask = partial(_requests, order=model.order, loop_words=loop_words, **layout)
         replicas = materialize(
             model.weights.select("key", "weight").mapInArrow(
                 partial(_model_blocks, shards=shards), "shard long, keys binary, weights binary"

@@ -42,7 +42,11 @@ def _text_key() -> dict[str, Column]:
 
 
 def classify(
-    docs: DataFrame, model: NgramModel, quantile: float = 0.75, tolerance: float = 4.0
+    docs: DataFrame,
+    model: NgramModel,
+    quantile: float = 0.75,
+    tolerance: float = 4.0,
+    loop_words: int = 4,
 ) -> DataFrame:
     """For each row: `doc_id`, `lang`, the text's `digest`, `perplexity`, `threshold` and `kept`.
 
@@ -50,12 +54,15 @@ def classify(
     language, so documents that tie fare alike. A tolerance of 1 keeps just that share; a larger
     one rejects outliers only, and none from a corpus that has none. Null is a language like any
     other, and repeated rows each count. A text without words has no perplexity and is not kept.
+    A phrase of up to `loop_words` words that is said over and over counts as unknown words; with
+    0, the perplexity is the model's plain one.
     """
-    if not 0 <= quantile <= 1 or tolerance <= 0:
-        raise ValueError("quantile must lie between 0 and 1, and tolerance above 0")
+    if not 0 <= quantile <= 1 or tolerance <= 0 or loop_words < 0:
+        raise ValueError("need quantile from 0 to 1, tolerance > 0 and loop_words >= 0")
     with working_tables(docs.sparkSession) as keep:
         rows = docs.withColumns(_text_key()).select("doc_id", "lang", "digest")
-        scores = materialize(lookup(rows, perplexities(docs, model), {"digest": F.col("digest")}))
+        by_text = perplexities(docs, model, loop_words=loop_words)
+        scores = materialize(lookup(rows, by_text, {"digest": F.col("digest")}))
         thresholds = materialize(language_thresholds(scores, quantile, tolerance))
         judged = lookup(scores, broadcast_if_small(thresholds), {"lang": F.col("lang")})
         return keep(judged.withColumn("kept", F.expr("(perplexity <= threshold) IS TRUE")))

@@ -89,6 +89,32 @@ def test_sharded_perplexities_equal_the_textbook_s(spark, order, min_count):
         assert perplexity == (wanted and pytest.approx(wanted, rel=1e-6))
 
 
+def test_a_loop_costs_what_unknown_words_do_from_its_third_turn(spark):
+    draw = random.Random(5)
+    trusted = [prose(draw, 40, 60) + " buy now" for _ in range(30)]
+    # The places of each text's looping bigrams. The short texts begin alike, yet make no loop.
+    loops = {
+        "now " * 50: range(3, 50),
+        "buy now " * 20 + "buy": range(5, 41),
+        "buy it now " * 20 + "buy": range(7, 61),
+        "do buy it now " * 20: (),
+        "now now now": (),
+        **{f"buy {n}": () for n in range(30)},
+    }
+    model = kneser_ney.train(documents(spark, enumerate(trusted)), order=2)
+    docs = documents(spark, enumerate(loops), partitions=1)
+    book = Textbook(trusted, order=2, min_count=3)
+
+    def wanted(text, looping):
+        grams = [("unknown",) if at in looping else g for at, g in enumerate(book.ngrams(text))]
+        return math.exp(-sum(math.log(book.probability(g[:-1], g[-1])) for g in grams) / len(grams))
+
+    scores = kneser_ney.perplexities(docs, model, loop_words=3)
+    scored = docs.join(scores, digest_of(utf8("text")) == F.col("digest"))
+    found = dict(rows_of(scored, "text", "perplexity"))
+    assert found == pytest.approx({text: wanted(text, looping) for text, looping in loops.items()})
+
+
 def test_each_language_has_its_own_quantile(spark):
     rows = [("en", 10.0 * n) for n in range(1, 9)] + [(None, 500.0)] * 3 + [("de", None)]
     scores = table(spark, rows, "lang string, perplexity double")
@@ -119,4 +145,4 @@ def test_held_out_prose_is_kept_and_most_junk_is_not(spark, sample):
     unseen = labels.where(is_held_out | (F.col("quality") == 0))
     judged = quality.classify(docs, model).join(unseen, "doc_id")
     kept_share = dict(rows_of(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
-    assert kept_share[1] >= 0.98 and kept_share[0] <= 0.5
+    assert kept_share[1] >= 0.98 and kept_share[0] <= 0.15
