@@ -13,7 +13,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -198,3 +198,40 @@ def scan_secrets(
         return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
 
     return docs.withColumn("secrets", F.transform(F.sort_array(spans), without_rank))
+
+
+def _stretches(spans: Column) -> Column:
+    """The `start` and `end` of what the spans cover, with those that overlap or touch made one.
+
+    With starts and ends sorted apart, there is a gap wherever an end lies before the next start.
+    """
+
+    def unite(starts: Column, ends: Column) -> Column:
+        def gap_after(at: Column) -> Column:
+            return F.coalesce(F.get(ends, at) < F.get(starts, at + 1), F.lit(True))
+
+        return F.zip_with(
+            F.filter(starts, lambda _, at: gap_after(at - 1)),
+            F.filter(ends, lambda _, at: gap_after(at)),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+
+    ends = F.sort_array(spans["end"])
+    return let(F.sort_array(spans["start"]), lambda starts: let(ends, partial(unite, starts)))
+
+
+def redact_secrets(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
+    """Put the mask in place of the `secrets` that `scan_secrets` added, and drop that column.
+
+    Findings that overlap or touch get one mask. Filter `secrets` first to spare some kinds. A text
+    without findings, a null one included, stays as it is.
+    """
+    text = F.col("text")
+
+    def masked(hidden: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), hidden["end"])
+        ends = F.concat(hidden["start"], F.array(F.length(text)))
+        return F.array_join(F.zip_with(starts, ends, lambda a, b: text.substr(a + 1, b - a)), mask)
+
+    redacted = F.when(F.size("secrets") > 0, let(_stretches(F.col("secrets")), masked))
+    return scanned.withColumn("text", redacted.otherwise(text)).drop("secrets")

@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.secret_scan import CLASSES, SHAPES, peak_entropy, scan_secrets
+from tallyhouse.llm.secret_scan import CLASSES, SHAPES, peak_entropy, redact_secrets, scan_secrets
 from tests.llm.corpus import documents, has_clashing_columns, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -86,3 +86,19 @@ def test_repeated_rows_null_ids_and_other_columns_pass_through(spark):
     scanned = scan_secrets(with_clashing_columns(documents(spark, rows)))
     assert_rows(rows_of(scanned, "doc_id", F.size("secrets")), [(1, 1), (1, 1), (None, 1)])
     assert has_clashing_columns(scanned)
+
+
+def test_redaction_masks_each_stretch_of_findings_once(spark):
+    masked = {
+        f"🙂 token={'0' * 32}.tail é {RANDOM_KEY}": "🙂 token=# é #",
+        f"AKIA{'A' * 12}{'a' * 32}!": "#!",
+        f"{RANDOM_KEY} " * 500: "# " * 500,
+        "nothing to hide": "nothing to hide",
+        "": "",
+        None: None,
+    }
+    docs = with_clashing_columns(documents(spark, [*enumerate(masked)] * 2))
+    redacted = redact_secrets(scan_secrets(docs), mask="#")
+    assert_rows(rows_of(redacted, "doc_id", "text"), [*enumerate(masked.values())] * 2)
+    assert redacted.columns == docs.columns and has_clashing_columns(redacted)
+    assert redact_secrets(scan_secrets(documents(spark, []))).isEmpty()
