@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import ascii_lower, lookup, text_or_empty
-from tallyhouse.operators.joins import broadcast_if_small, spread_join
+from tallyhouse.operators.joins import broadcast_if_small, spread_join, unused_name
 from tallyhouse.sources.scratch import materialize
 
 _IDENTITY = ("digest", "n_bytes", "checksum")
@@ -97,3 +97,28 @@ def find_copies(
     if compare_texts:
         _verify(texts, grouped)
     return grouped
+
+
+def drop_copies(
+    docs: DataFrame, copies: DataFrame, normalise: Callable[[Column], Column] = ascii_lower
+) -> DataFrame:
+    """One row of each text, the one that `find_copies` kept, with its columns unchanged.
+
+    `normalise` is the one that the copies were found with. Of repeated rows one stays, too; if
+    they differ in other columns, any of them. The join has one entry per text with copies.
+    """
+    keeper = unused_name("_keeper", docs)
+    keepers = materialize(
+        copies.where("kept AND group_size > 1")
+        .groupBy("digest", "doc_id")
+        .agg((F.count("*") > 1).alias("repeated"))
+        .select("digest", F.struct("digest", "doc_id", "repeated").alias(keeper))
+    )
+    digest = _identity(normalise(text_or_empty("text")))[0]
+    judged = lookup(docs, broadcast_if_small(keepers), {"digest": digest})
+    is_keeper = F.col(keeper)["doc_id"].eqNullSafe(F.col("doc_id"))
+    is_repeated = F.col(keeper)["repeated"]
+    kept = judged.where(F.col(keeper).isNull() | is_keeper & ~is_repeated)
+    if not keepers.where(is_repeated).isEmpty():
+        kept = kept.union(judged.where(is_keeper & is_repeated).dropDuplicates([keeper]))
+    return kept.drop(keeper)

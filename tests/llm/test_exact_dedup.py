@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import exact_dedup
-from tallyhouse.llm.exact_dedup import DigestCollision, find_copies
-from tests.llm.corpus import documents, lower, with_clashing_columns
+from tallyhouse.llm.exact_dedup import DigestCollision, drop_copies, find_copies
+from tests.llm.corpus import documents, has_clashing_columns, lower, with_clashing_columns
 from tests.support import assert_rows, final_plan, rows_of
 
 ROWS = [(n, f"Text {n % 7}" if n % 3 else "HOT") for n in range(10, 200)]
@@ -44,3 +44,14 @@ def test_colliding_digests_never_merge_different_texts(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
     with pytest.raises(DigestCollision):
         find_copies(docs)
+
+
+def test_dropping_copies_leaves_one_row_of_each_text(spark):
+    docs = with_clashing_columns(documents(spark, [*ROWS, (None, "ALONE"), (1, "other")]))
+    left = drop_copies(docs, find_copies(docs))
+    firsts = {"hot": 12, "alone": None, "other": 1}
+    for doc_id, text in ROWS:
+        firsts.setdefault(lower(text), doc_id)
+    found = [(lower(text), doc_id) for text, doc_id in rows_of(left, "text", "doc_id")]
+    assert_rows(found, list(firsts.items()))
+    assert left.columns == docs.columns and has_clashing_columns(left)
