@@ -41,6 +41,8 @@ _STRINGS_AT_A_TIME = 1 << 15
 _STRINGS_PER_SEGMENT = 1024
 _PLACE_MASK = np.uint64((1 << 21) - 1)
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
+# The most bytes of a character in UTF-8, and the range of those after its first.
+_CHARACTER_BYTES, _CONTINUATION = 4, (b"\x80", b"\xbf")
 
 
 @dataclass(frozen=True)
@@ -266,3 +268,32 @@ def remove_repeats(
         .withColumn("repeats", F.coalesce("repeats", F.array()))
         .withColumn("remaining", bytes_between(content, F.col("repeats")))
     )
+
+
+def _whole_characters(content: Column, spans: Column) -> Column:
+    """The spans of UTF-8 bytes, widened to the characters that they cut."""
+
+    def border(at: Column, direction: int) -> Column:
+        places = [at + direction * step for step in range(_CHARACTER_BYTES)]
+        inside = [content.substr(place + 1, F.lit(1)).between(*_CONTINUATION) for place in places]
+        return F.coalesce(*(F.when(~cuts, place) for place, cuts in zip(places, inside)))
+
+    def widened(span: Column) -> Column:
+        start, end = border(span["start"], -1), border(span["end"], 1)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    return F.transform(spans, widened)
+
+
+def remaining_texts(marked: DataFrame) -> DataFrame:
+    """Turn the result of `remove_repeats` back into documents, whose `text` is what remains.
+
+    A character that a cut falls in goes as a whole, so the text is valid UTF-8. A text without
+    repeats, a null one included, stays as it is; one that is all repeats becomes empty.
+    """
+
+    def cut(content: Column) -> Column:
+        return bytes_between(content, _whole_characters(content, F.col("repeats"))).cast("string")
+
+    text = F.when(F.size("repeats") > 0, let(utf8("text"), cut)).otherwise(F.col("text"))
+    return marked.withColumn("text", text).drop("repeats", "remaining")

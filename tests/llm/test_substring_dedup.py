@@ -10,10 +10,10 @@ import pytest
 
 from tallyhouse.llm.induced_sorting import range_minima, sorted_suffixes
 from tallyhouse.llm.spill import PriorityQueue, Workspace
-from tallyhouse.llm.substring_dedup import Sharding, remove_repeats
+from tallyhouse.llm.substring_dedup import Sharding, remaining_texts, remove_repeats
 from tests.llm.brute_force import repeated_spans
 from tests.llm.corpus import documents, edited, has_clashing_columns, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def sort_suffixes(symbols, cap, space):
@@ -102,3 +102,21 @@ def test_an_anchor_too_hot_for_one_task_is_split_without_loss(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert outcome(remove_repeats(documents(spark, []))) == []
+
+
+def test_remaining_texts_are_cut_between_characters(spark):
+    # In UTF-8, é and ũ end alike, while é and è begin alike, as do the two faces.
+    left = {
+        "1éshared🙂2": "12",
+        "3ũshared🙃4": "34",
+        "5repeatéagain!6": "56",
+        "7repeatèagain!8": "78",
+        "shared": "",
+        "ünique": "ünique",
+        "": "",
+        None: None,
+    }
+    docs = with_clashing_columns(documents(spark, enumerate(left)))
+    cut = remaining_texts(remove_repeats(docs, length=6))
+    assert_rows(rows_of(cut, "doc_id", "text"), list(enumerate(left.values())))
+    assert cut.columns == docs.columns and has_clashing_columns(cut)
