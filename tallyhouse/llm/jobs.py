@@ -58,8 +58,9 @@ def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
     spark = docs.sparkSession
     with working_tables(spark) as keep:
         labelled, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-        model = kneser_ney.train(quality.trusted_documents(labelled, labels))
-        return keep(quality.classify(docs, model))
+        trusted = quality.trusted_documents(labelled, labels)
+        held_out = quality.held_out_scores(trusted)
+        return keep(quality.classify(docs, kneser_ney.train(trusted), held_out))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,11 @@ class NgramModel:
     base: int
     weights: DataFrame
 
+    @property
+    def unknown_perplexity(self) -> float:
+        """What the perplexity of a text of only unknown words comes to as the text grows."""
+        return math.exp(-self.base / _UNIT)
+
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
     """Each text's number of tokens and, by length, the (key, prefix, suffix) ending at each."""

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import digest_of, lookup, utf8, working_tables
-from tallyhouse.llm.kneser_ney import NgramModel, perplexities
+from tallyhouse.llm.kneser_ney import NgramModel, perplexities, train
 from tallyhouse.operators.joins import broadcast_if_small, unused_name
 from tallyhouse.sources.scratch import materialize
 
 # Quantiles are exact for perplexities rounded up to this many steps per factor of e.
 _STEPS = 1000
+_HELD_OUT_ONE_IN = 5
+# Fewer held-out texts than this say too little about a language's high quantiles.
+_ENOUGH_TEXTS = 20
+# No threshold exceeds this share of the perplexity of unknown words.
+_CEILING = 0.9
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -41,30 +48,71 @@ def _text_key() -> dict[str, Column]:
     return {"lang": F.col("lang"), "digest": digest_of(utf8("text"))}
 
 
+def held_out_scores(
+    trusted: DataFrame, order: int = 3, min_count: int = 3, loop_words: int = 4
+) -> DataFrame:
+    """The `lang` and `perplexity` of a fifth of the trusted texts, under a model of the others.
+
+    A model flatters its own training texts, so this one is made only to show how unseen good text
+    scores. Copies of a text are held out together, and give one row for each language they are in.
+    """
+    is_held_out = F.xxhash64(F.lit("held out"), utf8("text")) % _HELD_OUT_ONE_IN == 0
+    with working_tables(trusted.sparkSession) as keep:
+        model = train(trusted.where(~is_held_out), order, min_count)
+        # A model without n-grams scores all texts alike, which shows nothing.
+        is_scored = is_held_out & F.lit(not model.weights.isEmpty())
+        texts = materialize(trusted.where(is_scored).select("lang", "text"))
+        distinct = texts.withColumns(_text_key()).select("lang", "digest").distinct()
+        by_text = perplexities(texts, model, loop_words=loop_words)
+        return keep(lookup(distinct, by_text, {"digest": F.col("digest")}).drop("digest"))
+
+
+def _thresholds(
+    held_out: DataFrame, model: NgramModel, quantile: float, tolerance: float
+) -> tuple[DataFrame, float]:
+    """The `threshold` of each language with enough held-out texts, and the one for all others."""
+    unknown = math.inf if model.weights.isEmpty() else model.unknown_perplexity
+    usual, ceiling = F.col("threshold"), _CEILING * unknown
+    bounded = F.least(tolerance * usual, F.sqrt(usual * unknown), F.lit(ceiling))
+    thresholds = language_thresholds(held_out, quantile, tolerance=1)
+    thresholds = materialize(thresholds.withColumn("threshold", bounded))
+    loosest = thresholds.agg(F.max("threshold")).first()[0] or ceiling
+    sizes = held_out.dropna(subset="perplexity").groupBy("lang").count()
+    enough = sizes.where(F.col("count") >= _ENOUGH_TEXTS)
+    return materialize(lookup(thresholds, enough, {"lang": F.col("lang")}, "semi")), loosest
+
+
 def classify(
     docs: DataFrame,
     model: NgramModel,
-    quantile: float = 0.75,
-    tolerance: float = 4.0,
+    held_out: DataFrame,
+    quantile: float = 0.95,
+    tolerance: float = 2.0,
     loop_words: int = 4,
 ) -> DataFrame:
     """For each row: `doc_id`, `lang`, the text's `digest`, `perplexity`, `threshold` and `kept`.
 
-    A document is kept if its perplexity is at most `tolerance` times the `quantile` of its
-    language, so documents that tie fare alike. A tolerance of 1 keeps just that share; a larger
-    one rejects outliers only, and none from a corpus that has none. Null is a language like any
-    other, and repeated rows each count. A text without words has no perplexity and is not kept.
-    A phrase of up to `loop_words` words that is said over and over counts as unknown words; with
-    0, the perplexity is the model's plain one.
+    `held_out` has the `held_out_scores` of the model's trusted texts, made with the same settings.
+    A document is kept if its perplexity is at most `tolerance` times their `quantile` in its
+    language, so no verdict depends on the other rows being judged, however many are junk. A
+    threshold goes at most halfway, in logarithms, from that quantile to the perplexity of unknown
+    words, and always stays below the latter. Only a model without n-grams keeps such words.
+
+    Null is a language like any other. One with under 20 held-out texts gets the loosest threshold
+    of any language, so a language whose words the model does not know needs trusted texts to be
+    kept. A text without words has no perplexity and is not kept. A phrase of up to `loop_words`
+    words that is said over and over counts as unknown words; with 0, the perplexity is the model's
+    plain one.
     """
     if not 0 <= quantile <= 1 or tolerance <= 0 or loop_words < 0:
         raise ValueError("need quantile from 0 to 1, tolerance > 0 and loop_words >= 0")
     with working_tables(docs.sparkSession) as keep:
+        thresholds, loosest = _thresholds(held_out, model, quantile, tolerance)
         rows = docs.withColumns(_text_key()).select("doc_id", "lang", "digest")
         by_text = perplexities(docs, model, loop_words=loop_words)
-        scores = materialize(lookup(rows, by_text, {"digest": F.col("digest")}))
-        thresholds = materialize(language_thresholds(scores, quantile, tolerance))
+        scores = lookup(rows, by_text, {"digest": F.col("digest")})
         judged = lookup(scores, broadcast_if_small(thresholds), {"lang": F.col("lang")})
+        judged = judged.withColumn("threshold", F.coalesce("threshold", F.lit(loosest)))
         return keep(judged.withColumn("kept", F.expr("(perplexity <= threshold) IS TRUE")))
 
 

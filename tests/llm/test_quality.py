@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyhouse.llm import kneser_ney, quality
 from tallyhouse.llm.frames import digest_of, utf8
-from tallyhouse.llm.jobs import read_table
+from tallyhouse.llm.jobs import document_quality, judge_quality, read_table
 from tests.llm.corpus import (
     documents,
     has_clashing_columns,
@@ -133,7 +134,8 @@ def test_without_trusted_text_only_wordless_documents_go(spark):
     rows = [(1, "some words"), (1, "some words"), (None, "more", None), (2, None), (3, " ")]
     docs = with_clashing_columns(documents(spark, rows))
     model = kneser_ney.train(documents(spark, []), order=2)
-    kept = quality.drop_rejected(docs, quality.classify(docs, model))
+    held_out = quality.held_out_scores(documents(spark, []), order=2)
+    kept = quality.drop_rejected(docs, quality.classify(docs, model, held_out))
     assert_rows(rows_of(kept, "doc_id"), [(1,), (1,), (None,)])
     assert kept.columns == docs.columns and has_clashing_columns(kept)
 
@@ -141,8 +143,59 @@ def test_without_trusted_text_only_wordless_documents_go(spark):
 def test_held_out_prose_is_kept_and_most_junk_is_not(spark, sample):
     docs, labels = read_table(spark, sample, "documents"), read_table(spark, sample, "labels")
     is_held_out = F.col("doc_id") % 3 == 0
-    model = kneser_ney.train(quality.trusted_documents(docs, labels.where(~is_held_out)))
+    trusted = quality.trusted_documents(docs, labels.where(~is_held_out))
+    model = kneser_ney.train(trusted)
     unseen = labels.where(is_held_out | (F.col("quality") == 0))
-    judged = quality.classify(docs, model).join(unseen, "doc_id")
+    judged = quality.classify(docs, model, quality.held_out_scores(trusted)).join(unseen, "doc_id")
     kept_share = dict(rows_of(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept_share[1] >= 0.98 and kept_share[0] <= 0.15
+
+
+@pytest.fixture(scope="module")
+def verdicts(spark, sample):
+    return document_quality(spark, sample)
+
+
+def with_a_third_of_junk(spark, sample, n_texts):
+    docs = read_table(spark, sample, "documents").drop("n_chars")
+    # The gibberish is made up for the test.
+    junk = [" ".join(f"zq{n % n_texts}x{at}" for at in range(60)) for n in range(docs.count() // 2)]
+    return docs.unionByName(documents(spark, enumerate(junk, 10**9)))
+
+
+def test_copies_of_junk_in_a_third_of_the_rows_move_no_threshold(spark, sample, verdicts):
+    judged = judge_quality(with_a_third_of_junk(spark, sample, n_texts=1), sample)
+    assert judged.where(F.col("kept") & (F.col("doc_id") >= 10**9)).count() == 0
+    others = judged.where(F.col("doc_id") < 10**9)
+    assert_rows(rows_of(others, *verdicts.columns), rows_of(verdicts))
+
+
+def test_the_pipeline_drops_a_source_of_distinct_junk_in_a_third_of_the_rows(
+    spark, sample, verdicts
+):
+    docs = with_a_third_of_junk(spark, sample, n_texts=10**6)
+    kept = corpus_pipeline.filter_quality(spark, docs, sample)
+    assert_rows(rows_of(kept, "doc_id"), rows_of(verdicts.where("kept"), "doc_id"))
+
+
+def test_held_out_texts_are_unseen_and_count_once(spark):
+    texts = [" ".join(f"own{n}word{at}" for at in range(30)) for n in range(40)]
+    scores = rows_of(quality.held_out_scores(documents(spark, enumerate(texts * 50)), order=2))
+    assert 0 < len(scores) < len(texts)
+    assert min(perplexity for _, perplexity in scores) > 500
+
+
+def test_thresholds_stay_below_unknown_words_and_rare_languages_get_the_loosest(spark):
+    draw = random.Random(7)
+    model = kneser_ney.train(documents(spark, [(n, prose(draw, 60, 300)) for n in range(60)]), 2)
+    unknown = model.unknown_perplexity
+    docs = documents(spark, [(1, "wörd1", lang) for lang in ("en", "de", "fr", None)])
+
+    def thresholds(german):
+        rows = [("en", 10.0)] * 20 + [("de", german)] * 20 + [("fr", 2.0)]
+        held_out = table(spark, rows, "lang string, perplexity double")
+        return dict(rows_of(quality.classify(docs, model, held_out), "lang", "threshold"))
+
+    for german, loosest in (30.0, 60), (0.64 * unknown, 0.8 * unknown), (unknown, 0.9 * unknown):
+        wanted = {"en": 20, "de": loosest, "fr": loosest, None: loosest}
+        assert thresholds(german) == pytest.approx(wanted, rel=1e-3)
