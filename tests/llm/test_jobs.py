@@ -16,7 +16,7 @@ from tallyhouse.llm import jobs
 from tallyhouse.llm.jaccard_join import Similarity
 from tallyhouse.sources.scratch import materialize
 from tests.llm.brute_force import all_links, benchmark_hits, repeated_spans
-from tests.llm.corpus import has_clashing_columns, with_clashing_columns, words_of
+from tests.llm.corpus import documents, has_clashing_columns, with_clashing_columns, words_of
 from tests.support import assert_rows, rows_of, smallest_in_component
 from tests.test_recovery import lose_shuffle_files
 
@@ -98,6 +98,15 @@ def test_secret_findings_digest_the_known_shapes_and_list_all(results, texts):
     assert any("entropy" in row.spans and row.n_assign for row in results[jobs.secret_findings])
 
 
+def test_secret_findings_place_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    rows = [(1, f"🙂 API_Key = '{'0' * 32}' passwd=short token:AKIA{'A' * 12}"), (2, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:45,hex:13:45,assign:60:82,access:66:82"
+    wanted = [(1, 2, 1, 1, sha256(spans.encode()), spans), (2, 0, 0, 0, sha256(b""), "")]
+    assert_rows(rows_of(jobs.secret_findings(spark, str(tmp_path))), wanted)
+
+
 def test_sharded_documents_carry_their_size_and_checksum(results, texts):
     rows = results[jobs.shard_documents]
     wanted = [(i, len(text.encode()) + 16, zlib.crc32(text.encode()), "key") for i, text in texts]
