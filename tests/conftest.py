@@ -3,9 +3,10 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse import build_session
+from tests.busy_shop import busy_tables
 from tests.messy_data import messy_tables
 from tests.small_shop import SMALL_SHOP
-from tests.support import sample_dir, write_data
+from tests.support import bytes_moved, folder_bytes, sample_dir, write_data
 
 # Thousands of tiny jobs generate more code than the JVM has room for by default.
 _QUICK_JVM = "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms2g"
@@ -67,6 +68,19 @@ def shop(tmp_path_factory):
     return write_data(tmp_path_factory.mktemp("shop"), **SMALL_SHOP)
 
 
+@pytest.fixture(scope="session")
+def traffic(spark, tmp_path_factory):
+    """Measures the bytes that a job shuffles, spills and writes for each byte of its input."""
+    busy = write_data(tmp_path_factory.mktemp("busy"), **busy_tables())
+
+    def measure(job, *arguments):
+        moved = bytes_moved(spark, lambda: job(spark, busy, *arguments).collect())
+        assert moved > 0
+        return moved / folder_bytes(busy)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def sample():
     return sample_dir("sf0.01")

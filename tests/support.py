@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse import model
@@ -123,6 +124,27 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
 
 
+def bytes_moved(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and add up the bytes that its Spark jobs shuffle, spill and write."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    planned = {stage for job in started for stage in job.stageIds}
+    # Spark soon forgets the stages that it skipped.
+    stages = map(store.lastStageAttempt, filter(tracker.getStageInfo, planned))
+    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+
+
+def folder_bytes(folder: str) -> int:
+    return sum(path.stat().st_size for path in Path(folder).rglob("*") if path.is_file())
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """When each file under a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

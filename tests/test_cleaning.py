@@ -4,12 +4,14 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import model
 from tallyhouse.cleaning import jobs
 from tallyhouse.cleaning.rules import clean
 from tallyhouse.cleaning.staging import StagingArea
 from tallyhouse.model import DELIVERED, PURCHASED
+from tallyhouse.operators import dedup
 from tallyhouse.operators.screening import DataQualityError
 from tallyhouse.sources.raw import open_raw
 from tests.support import assert_rows, csv_rows, expected, rows_of, write_data
@@ -131,3 +133,20 @@ def test_ingested_reviews_are_stored_and_malformed_ones_set_aside(spark, messy,
     malformed = [row[:1] for row in verdicts if row[1:3] == ("order_reviews", "malformed")]
     assert malformed
     assert_rows(rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "line_no"), malformed)
+
+
+@pytest.mark.parametrize("table", [model.ITEMS, model.REVIEWS], ids=repr)
+@pytest.mark.parametrize("trouble", [None, "colliding_hashes", "too_many_repeats"])
+def test_cleaning_in_place_gives_the_same_rows(spark, messy, monkeypatch, table, trouble):
+    if trouble == "colliding_hashes":
+        monkeypatch.setattr(F, "xxhash64", lambda *key: F.hash(*key).cast("long") % 50)
+    if trouble == "too_many_repeats":
+        monkeypatch.setattr(dedup, "broadcast_if_small", lambda hashes: hashes)
+    raw = open_raw(spark, messy)[table]
+    assert_rows(rows_of(clean(table, raw, in_place=True)), rows_of(clean(table, raw)))
+
+
+def test_cleaning_in_place_refuses_a_row_without_a_line_number(spark, tmp_path):
+    raw = open_raw(spark, write_data(tmp_path, raw_sellers=[{"seller_id": "s", "line_no": None}]))
+    with pytest.raises(Exception, match="without a line_no"):
+        clean(model.SELLERS, raw[model.SELLERS], in_place=True).collect()
