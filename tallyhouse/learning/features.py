@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from tallyhouse.model import (
     DELIVERED,
     ESTIMATED,
     HANDED_OVER,
+    ITEMS,
     ORDERS,
     PERSON,
     PRODUCTS,
@@ -48,7 +50,9 @@ def _as_columns(features: Mapping[str, Column]) -> list[Column]:
 
 def _parcels(tables: TableSet, orders: DataFrame, is_past: Column) -> DataFrame:
     """One row per order and seller. `handling` is known for past orders only."""
-    items = spread_join(shipments(tables, orders), tables[PRODUCTS], "product_id", "left")
+    # Items meet their orders last, so that those of a parcel collapse before the next shuffle.
+    weighed = spread_join(tables[ITEMS], tables[PRODUCTS], "product_id", "left")
+    items = shipments(tables.replace(ITEMS, weighed), orders)
     handling = F.when(is_past, _log(_days(PURCHASED, HANDED_OVER)))
     return items.groupBy("order_id", "seller_id").agg(
         F.count("*").alias("items"),
@@ -103,23 +107,43 @@ def purchase_features(
     return described, [*of_parcels, *of_order]
 
 
-def delivery_examples(
-    tables: TableSet, scope: Scope, cutoff: date, label: str, outcome: Column
-) -> Examples:
+def _is_open() -> Column:
+    return ~F.col("order_status").isin(*FINAL_STATUSES) & F.isnull(DELIVERED)
+
+
+@dataclass(frozen=True)
+class DescribedOrders:
+    """The orders in scope and those still on their way, stored with their `purchase_features`.
+
+    An open order is in no seller's record, so its presence changes no other order's features.
+    """
+
+    rows: DataFrame
+    features: list[str]
+    scope: Scope
+    cutoff: date
+
+
+def describe_orders(tables: TableSet, scope: Scope, cutoff: date) -> DescribedOrders:
+    """Compute the features once, for all the delivery models and for scoring."""
+    orders = tables[ORDERS].where(_is_open() | scope.covers())
+    described, features = purchase_features(tables, orders, cutoff)
+    rows = described.select("order_id", "order_status", PURCHASED, DELIVERED, ESTIMATED, *features)
+    return DescribedOrders(materialize(rows), features, scope, cutoff)
+
+
+def delivery_examples(orders: DescribedOrders, label: str, outcome: Column) -> Examples:
     """Learn an outcome from orders delivered before the cutoff; score those bought from it on."""
-    described, features = purchase_features(tables, scope.orders(tables), cutoff)
-    labelled = described.withColumn(label, outcome).dropna(subset=label)
-    rows = materialize(labelled.select("order_id", PURCHASED, DELIVERED, label, *features))
-    split = time_literal(cutoff)
+    labelled = orders.rows.where(orders.scope.covers()).withColumn(label, outcome)
+    rows = labelled.dropna(subset=label).drop("order_status", ESTIMATED)
+    split = time_literal(orders.cutoff)
     past, new = rows.where(F.col(DELIVERED) < split), rows.where(F.col(PURCHASED) >= split)
-    return Examples(past, new, features, label)
+    return Examples(past, new, orders.features, label)
 
 
-def open_order_features(tables: TableSet, scope: Scope, cutoff: date) -> DataFrame:
+def open_order_features(orders: DescribedOrders) -> DataFrame:
     """The orders still on their way, described just as the `delivery_examples` were."""
-    is_open = ~F.col("order_status").isin(*FINAL_STATUSES) & F.isnull(DELIVERED)
-    described, _ = purchase_features(tables, tables[ORDERS].where(is_open | scope.covers()), cutoff)
-    return described.where(is_open)
+    return orders.rows.where(_is_open())
 
 
 def review_examples(tables: TableSet, scope: Scope, cutoff: date) -> Examples:

@@ -16,7 +16,7 @@ from tallyhouse.functions.times import SECONDS_PER_DAY
 from tallyhouse.learning import features, models
 from tallyhouse.learning.clustering import fit_clusters
 from tallyhouse.learning.recommending import Recommender, hit_report, purchases
-from tallyhouse.model import PERSON
+from tallyhouse.model import ITEMS, PERSON
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 from tallyhouse.sources.csv_files import write_csv
@@ -39,6 +39,24 @@ def _probabilities(examples: models.Examples, folder: str, key: str, name: str)
     return scored.select(key, examples.label, F.col("prediction").alias(name))
 
 
+def _described_orders(
+    spark: SparkSession, data_dir: str, scope: Scope, cutoff: date
+) -> features.DescribedOrders:
+    return features.describe_orders(open_tables(spark, data_dir, in_place=[ITEMS]), scope, cutoff)
+
+
+def _learn_lateness(orders: features.DescribedOrders, folder: str) -> DataFrame:
+    examples = features.delivery_examples(orders, "is_late", is_late())
+    return _probabilities(examples, folder, "order_id", "late_probability")
+
+
+def _learn_delivery_days(orders: features.DescribedOrders, folder: str) -> DataFrame:
+    examples = features.delivery_examples(orders, "actual_days", wait_seconds() / SECONDS_PER_DAY)
+    model = models.fit_duration(examples)
+    scored = models.score_and_save(model, examples, models.error_quality, folder)
+    return scored.select("order_id", "actual_days", F.col("prediction").alias("predicted_days"))
+
+
 def predict_late_delivery(
     spark: SparkSession,
     data_dir: str,
@@ -47,10 +65,8 @@ def predict_late_delivery(
     cutoff: date = CUTOFF,
 ) -> DataFrame:
     """Estimate, from what is known at purchase, each order's risk of missing its estimate."""
-    tables = open_tables(spark, data_dir)
-    examples = features.delivery_examples(tables, scope, cutoff, "is_late", is_late())
-    folder = _folder(spark, output_dir, "late_delivery")
-    return _probabilities(examples, folder, "order_id", "late_probability")
+    orders = _described_orders(spark, data_dir, scope, cutoff)
+    return _learn_lateness(orders, _folder(spark, output_dir, "late_delivery"))
 
 
 def predict_delivery_days(
@@ -61,11 +77,8 @@ def predict_delivery_days(
     cutoff: date = CUTOFF,
 ) -> DataFrame:
     """Estimate, from what is known at purchase, how many days each order will take to arrive."""
-    tables, days = open_tables(spark, data_dir), wait_seconds() / SECONDS_PER_DAY
-    examples = features.delivery_examples(tables, scope, cutoff, "actual_days", days)
-    model, folder = models.fit_duration(examples), _folder(spark, output_dir, "delivery_days")
-    scored = models.score_and_save(model, examples, models.error_quality, folder)
-    return scored.select("order_id", "actual_days", F.col("prediction").alias("predicted_days"))
+    orders = _described_orders(spark, data_dir, scope, cutoff)
+    return _learn_delivery_days(orders, _folder(spark, output_dir, "delivery_days"))
 
 
 def score_open_orders(
@@ -83,17 +96,18 @@ def score_open_orders(
     trained and saved. Outcomes that the change feed already knows only serve to judge the scores.
     """
     folder = output_dir or new_folder(spark, "learning")
+    described = _described_orders(spark, data_dir, scope, cutoff)
 
-    def trained(job: Callable[..., DataFrame], name: str) -> str:
-        job(spark, data_dir, folder, scope, cutoff)
+    def trained(learn: Callable[..., DataFrame], name: str) -> str:
+        learn(described, f"{folder}/{name}")
         return f"{folder}/{name}/model"
 
-    late_model, days_model, orders = run_together(
+    late_model, days_model = run_together(
         spark,
-        lambda: late_model_dir or trained(predict_late_delivery, "late_delivery"),
-        lambda: days_model_dir or trained(predict_delivery_days, "delivery_days"),
-        lambda: features.open_order_features(open_tables(spark, data_dir), scope, cutoff),
+        lambda: late_model_dir or trained(_learn_lateness, "late_delivery"),
+        lambda: days_model_dir or trained(_learn_delivery_days, "delivery_days"),
     )
+    orders = features.open_order_features(described)
     orders = models.with_prediction(orders, late_model, "late_probability")
     orders = models.with_prediction(orders, days_model, "predicted_days")
     outcomes = latest_updates(read_updates(spark, data_dir)).select(

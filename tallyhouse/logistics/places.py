@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.orders import is_late, wait_seconds
 from tallyhouse.functions.times import SECONDS_PER_DAY
 from tallyhouse.model import GEOLOCATION, ITEMS, SELLERS, TableSet
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.joins import broadcast_if_small, spread_join
 from tallyhouse.operators.ordered import medians
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 from tallyhouse.sources.scratch import materialize
@@ -41,7 +41,7 @@ def shipments(tables: TableSet, orders: DataFrame) -> DataFrame:
     The distance is null where the seller, the customer or the position of either is unknown.
     """
     locations = materialize(zip_locations(tables[GEOLOCATION]))
-    sellers = _with_position(tables[SELLERS], locations, "seller")
+    sellers = broadcast_if_small(materialize(_with_position(tables[SELLERS], locations, "seller")))
     items = spread_join(tables[ITEMS], sellers, "seller_id", "left")
     ends = map(F.col, ("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
     located = spread_join(items, _with_position(orders, locations, "customer"), "order_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +15,16 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def open_tables(
-    spark: SparkSession, folder: str, reused: Mapping[Table, Sequence[str]] | None = None
+    spark: SparkSession,
+    folder: str,
+    reused: Mapping[Table, Sequence[str]] | None = None,
+    in_place: Collection[Table] = (),
 ) -> TableSet:
     """The tables of a loaded warehouse as they are, or raw tables cleaned as they are read.
 
     A job that reads some tables several times lists the columns it needs of them in `reused`; raw
-    ones are then cleaned once, right away, and stored with just those columns.
+    ones are then cleaned once, right away, and stored with just those columns. Of the tables listed
+    as `in_place`, cleaning shuffles only the rows of repeated keys, also right away.
 
     Cleaning has to see every copy of a key before any filter applies. On a large data set, load
     the warehouse once and analyse that: its scans take the status and period filters directly.
@@ -31,9 +35,9 @@ def open_tables(
     reused = reused or {}
 
     def prepare(table: Table, raw: DataFrame) -> DataFrame:
-        rows = clean(table, raw)
+        rows = clean(table, raw, table in in_place)
         return materialize(rows.select(*reused[table])) if table in reused else rows
 
     tables = open_raw(spark, folder).map(prepare)
-    map_together(spark, tables.__getitem__, reused)
+    map_together(spark, tables.__getitem__, {*reused, *in_place})
     return tables

@@ -1,7 +1,12 @@
 """How many bytes the large jobs shuffle, spill and write for each byte that they are given."""
 
+from tallyhouse.learning import jobs as learning
 from tallyhouse.plans import jobs as plans
 
 
 def test_a_query_over_raw_tables_does_not_shuffle_them_whole(traffic):
     assert traffic(plans.export_query) < 2
+
+
+def test_both_delivery_models_and_the_open_orders_share_their_features(traffic):
+    assert traffic(learning.score_open_orders) < 3
