@@ -10,3 +10,7 @@ def test_a_query_over_raw_tables_does_not_shuffle_them_whole(traffic):
 
 def test_both_delivery_models_and_the_open_orders_share_their_features(traffic):
     assert traffic(learning.score_open_orders) < 3
+
+
+def test_the_marts_share_their_joins(traffic):
+    assert traffic(plans.export_dashboard_marts) < 6.3
