@@ -16,7 +16,7 @@ from tallyhouse.functions.times import SECONDS_PER_DAY
 from tallyhouse.learning import features, models
 from tallyhouse.learning.clustering import fit_clusters
 from tallyhouse.learning.recommending import Recommender, hit_report, purchases
-from tallyhouse.model import ITEMS, PERSON
+from tallyhouse.model import CUSTOMERS, ITEMS, ORDERS, PERSON
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.scope import REPORTING_PERIOD, Scope
 from tallyhouse.sources.csv_files import write_csv
@@ -176,14 +176,15 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend new products to every customer, and count the hits against best sellers'."""
     folder = _folder(spark, output_dir, "recommendations")
-    bought = materialize(purchases(open_tables(spark, data_dir), scope, cutoff))
+    tables = open_tables(spark, data_dir, in_place=[ORDERS, CUSTOMERS, ITEMS])
+    bought = materialize(purchases(tables, scope, cutoff))
     recommender = Recommender.fit(bought.where("is_past"))
     lists = recommender.recommend(top)
     replacing_writer(lists).parquet(f"{folder}/lists")
     lists = spark.read.schema(lists.schema).parquet(f"{folder}/lists")
 
     customers = recommender.owned.select(PERSON).distinct()
-    later = spread_join(bought.where(~F.col("is_past")), customers, PERSON, "left_semi")
+    later = materialize(spread_join(bought.where("NOT is_past"), customers, PERSON, "left_semi"))
     baseline = recommender.best_sellers_for(later.select(PERSON).distinct()).recommend(top)
     write_csv(hit_report(lists, baseline, later), f"{folder}/quality")
     return lists

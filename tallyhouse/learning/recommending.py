@@ -6,7 +6,8 @@ products that they own or, for the catalogue, a constant.
 
 The top few are found exactly, without scoring every product for everyone. Someone who owns k
 products of a shelf finds the n best that they lack among its first k + n, so the work grows with
-the purchase history alone.
+the purchase history alone. What they own at the front of a shelf is noted in the bits of one number,
+so offers from there are checked against it without a join.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.enrichment import with_person
 from tallyhouse.functions.times import time_literal
 from tallyhouse.model import ITEMS, PERSON, PURCHASED, TableSet
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.joins import broadcast_if_small, spread_join
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.reports import stack
 from tallyhouse.scope import Scope
@@ -29,7 +30,7 @@ from tallyhouse.sources.scratch import materialize
 # The pull of the whole catalogue, as if the person owned this many of its products.
 CATALOGUE_PULL = 3
 
-# Nearly everyone's catalogue offers are among this many best sellers, which need no join.
+# Nearly all offers are from this many first places of a shelf. Each takes one bit of a long.
 _FRONT_PLACES = 64
 _PLACES_PER_BLOCK = 4096
 _OWNERSHIP = [PERSON, "product_id"]
@@ -79,58 +80,70 @@ class Recommender:
         owned = spread_join(self.owned, people, PERSON, "left_semi")
         return Recommender(owned, self.shelves.where(F.isnull("shelf")))
 
-    def _catalogue_visits(self, count: int) -> DataFrame:
-        """Each person's `pull` toward the catalogue, and how deep into it they must look."""
-        return self.owned.groupBy(PERSON).agg(
-            F.lit(CATALOGUE_PULL).alias("pull"), (F.count("*") + count).alias("depth")
-        )
+    def _visits(self, count: int) -> DataFrame:
+        """A row for each person and shelf that they own something from.
 
-    def _seller_visits(self, count: int) -> DataFrame:
-        """The same for each seller's shelf that a person owns something from."""
+        It has their `pull`, how deep into the shelf they must look, and the front places `taken`.
+        """
+        place, owned = F.col("place"), F.count("*")
+        bit = F.when(place <= _FRONT_PLACES, F.expr("shiftleft(1L, int(place) - 1)")).otherwise(0)
         return (
-            spread_join(self.owned, self.shelves.dropna(subset="shelf"), "product_id")
+            spread_join(self.owned, self.shelves, "product_id")
             .groupBy(PERSON, "shelf")
-            .agg(F.count("*").alias("pull"), (F.count("*") + count).alias("depth"))
+            .agg(
+                F.when(F.isnull("shelf"), CATALOGUE_PULL).otherwise(owned).alias("pull"),
+                (owned + count).alias("depth"),
+                F.bit_or(bit).alias("taken"),
+            )
         )
 
-    def _front_offers(self, count: int) -> DataFrame:
-        """Offers from the catalogue's first places, which everyone wants and every task gets."""
-        front = self.shelves.where(F.isnull("shelf") & (F.col("place") <= _FRONT_PLACES)).agg(
-            F.sort_array(F.collect_list(F.struct("place", "product_id", "share")))
-        )
-        reach = F.least("depth", F.lit(_FRONT_PLACES)).cast("int")
-        return (
-            self._catalogue_visits(count)
-            .withColumn("offers", F.slice(front.scalar(), 1, reach))
-            .select(PERSON, "pull", F.inline("offers"))
+    def _front_offers(self, visits: DataFrame, count: int) -> DataFrame:
+        """Each visit's best offers from the front of its shelf. Every task gets the catalogue's."""
+        fronts = (
+            self.shelves.where(F.col("place") <= _FRONT_PLACES)
+            .groupBy("shelf")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "product_id", "share"))))
+            .toDF("shelf", "front")
         )
-
-    def _other_offers(self, count: int) -> DataFrame:
+        is_catalogue = F.isnull("shelf")
+        best_sellers = fronts.where(is_catalogue).select("front").scalar()
+        at_catalogue = visits.where(is_catalogue).withColumn("front", best_sellers)
+        at_sellers = spread_join(visits, fronts, "shelf")
+        seen = F.slice("front", 1, F.least("depth", F.lit(_FRONT_PLACES)).cast("int"))
+        lacking = F.filter(seen, lambda _, at: F.getbit("taken", at) == 0)
+        offers = F.inline(F.slice(lacking, 1, count))
+        return stack([at_catalogue, at_sellers]).select(PERSON, "pull", offers)
+
+    def _other_offers(self, visits: DataFrame) -> DataFrame:
         """Offers from all other places, listed in blocks so that a reseller's span many tasks."""
         place, depth = F.col("place"), F.col("depth")
-        at_sellers = self._seller_visits(count).withColumn("place", F.lit(1))
-        past_front = self._catalogue_visits(count).withColumn("place", F.lit(_FRONT_PLACES + 1))
+        block_starts = F.sequence(F.lit(_FRONT_PLACES + 1), depth, F.lit(_PLACES_PER_BLOCK))
         block_end = F.least(place + _PLACES_PER_BLOCK - 1, depth)
+        deep = visits.where(depth > _FRONT_PLACES)
         wanted = (
-            at_sellers.unionByName(past_front.where(depth >= place), allowMissingColumns=True)
-            .withColumn("place", F.explode(F.sequence(place, depth, F.lit(_PLACES_PER_BLOCK))))
+            deep.withColumn("place", F.explode(block_starts))
             .repartition(PERSON, "shelf", "place")
             .withColumn("place", F.explode(F.sequence(place, block_end)))
         )
-        return spread_join(wanted, self.shelves, ["shelf", "place"], match_nulls=True)
+        offers = spread_join(wanted, self.shelves, ["shelf", "place"], match_nulls=True)
+        visitors = broadcast_if_small(deep.select(PERSON))
+        owned = spread_join(self.owned, visitors, PERSON, "left_semi")
+        return spread_join(offers, owned, _OWNERSHIP, "left_anti")
 
     def recommend(self, count: int) -> DataFrame:
         """Each person's best `count` products that they do not own; fewer only if fewer exist."""
         score = (F.col("pull") * F.col("share")).alias("score")
-        offers = self._front_offers(count), self._other_offers(count)
+        visits = materialize(self._visits(count))
+        offers = self._front_offers(visits, count), self._other_offers(visits)
         best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id")
         position = F.row_number().over(best_first).alias("position")
         return (
             stack(rows.select(*_OWNERSHIP, score) for rows in offers)
-            .unionByName(self.owned, allowMissingColumns=True)
+            # A product is offered at most twice: by its seller and by the catalogue.
+            .select("*", position)
+            .where(F.col("position") <= 2 * count)
             .groupBy(*_OWNERSHIP)
-            .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-            .where(~F.col("is_owned"))
+            .agg(F.max("score").alias("score"))
             .select(PERSON, position, "product_id", "score")
             .where(F.col("position") <= count)
         )

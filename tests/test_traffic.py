@@ -14,3 +14,7 @@ def test_both_delivery_models_and_the_open_orders_share_their_features(traffic):
 
 def test_the_marts_share_their_joins(traffic):
     assert traffic(plans.export_dashboard_marts) < 6.3
+
+
+def test_recommending_shuffles_only_the_offers_that_can_be_listed(traffic):
+    assert traffic(learning.recommend_products) < 4
