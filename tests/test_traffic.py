@@ -18,3 +18,7 @@ def test_the_marts_share_their_joins(traffic):
 
 def test_recommending_shuffles_only_the_offers_that_can_be_listed(traffic):
     assert traffic(learning.recommend_products) < 4
+
+
+def test_a_refresh_stages_its_tables_without_shuffling_them_whole(traffic, tmp_path):
+    assert traffic(plans.full_refresh, str(tmp_path)) < 10.7
