@@ -1,7 +1,9 @@
 """How many bytes the large jobs shuffle, spill and write for each byte that they are given."""
 
+from tallyhouse import enrichment
 from tallyhouse.learning import jobs as learning
 from tallyhouse.plans import jobs as plans
+from tallyhouse.session import overridden
 
 
 def test_a_query_over_raw_tables_does_not_shuffle_them_whole(traffic):
@@ -16,6 +18,14 @@ def test_the_marts_share_their_joins(traffic):
     assert traffic(plans.export_dashboard_marts) < 6.3
 
 
+def test_the_marts_stay_lean_when_products_and_sellers_are_too_many_to_broadcast(
+    spark, traffic, monkeypatch
+):
+    monkeypatch.setattr(enrichment, "broadcast_if_small", lambda table: table)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert traffic(plans.export_dashboard_marts) < 9.3
+
+
 def test_recommending_shuffles_only_the_offers_that_can_be_listed(traffic):
     assert traffic(learning.recommend_products) < 4
 
