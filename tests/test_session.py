@@ -1,6 +1,12 @@
 """The session's defaults."""
 
+import pytest
+
 from tallyhouse import build_session
+from tallyhouse.session import FILE_BYTES_PER_PARTITION, shuffles_sized_for
+
+PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def test_defaults_apply_but_yield_to_what_was_set(spark):
@@ -9,3 +15,19 @@ def test_defaults_apply_but_yield_to_what_was_set(spark):
     assert build_session().conf.get(factor) == "7"
     spark.conf.unset(factor)
     assert build_session().conf.get(factor) == "2"
+
+
+@pytest.mark.parametrize(
+    "settings, wanted",
+    [
+        ({PARTITIONS: "2"}, "30"),
+        ({PARTITIONS: "40"}, None),
+        ({PARTITIONS: "40", INITIAL: "5"}, "30"),
+        ({PARTITIONS: "2", INITIAL: "50"}, "50"),
+    ],
+)
+def test_sizing_only_adds_partitions_and_only_for_its_block(session_with, settings, wanted):
+    session = session_with(settings)
+    with shuffles_sized_for(session, 30 * FILE_BYTES_PER_PARTITION):
+        assert session.conf.get(INITIAL, None) == wanted
+    assert session.conf.get(INITIAL, None) == settings.get(INITIAL)

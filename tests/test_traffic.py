@@ -1,9 +1,14 @@
 """How many bytes the large jobs shuffle, spill and write for each byte that they are given."""
 
-from tallyhouse import enrichment
+import pytest
+
+from tallyhouse import enrichment, session
 from tallyhouse.learning import jobs as learning
+from tallyhouse.model import PURCHASED
 from tallyhouse.plans import jobs as plans
 from tallyhouse.session import overridden
+from tests.busy_shop import busy_tables
+from tests.support import csv_rows, expected, write_data
 
 
 def test_a_query_over_raw_tables_does_not_shuffle_them_whole(traffic):
@@ -26,6 +31,31 @@ def test_the_marts_stay_lean_when_products_and_sellers_are_too_many_to_broadcast
         assert traffic(plans.export_dashboard_marts) < 9.3
 
 
+@pytest.mark.parametrize(
+    "job, export",
+    [(plans.export_dashboard_marts, "orders_fact"), (plans.full_refresh, "exports/orders_fact")],
+)
+def test_sales_that_outgrow_the_partitions_of_a_session_get_more_tasks(
+    session_with, tmp_path, monkeypatch, job, export
+):
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", 16 << 10)
+    narrow = session_with(
+        {
+            "spark.sql.shuffle.partitions": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    data, output = write_data(tmp_path / "data", **busy_tables(300)), tmp_path / "output"
+    job(narrow, data, str(output))
+
+    written = [(row[PURCHASED], row["order_id"]) for row in csv_rows(output / export)]
+    sales = expected(data, "orders_fact")
+    assert written == sorted((str(purchased), order_id) for order_id, purchased, *_ in sales)
+    parts = (output / export).glob("part-*.csv")
+    assert max(len(part.read_text().splitlines()) for part in parts) < len(sales) / 2
+
+
 def test_recommending_shuffles_only_the_offers_that_can_be_listed(traffic):
     assert traffic(learning.recommend_products) < 4
 
